@@ -9,6 +9,7 @@ suffix when a column needs several draws) so that different columns are independ
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import math
 from fractions import Fraction
@@ -92,22 +93,48 @@ def integer_weights(weights: Sequence[float]) -> list[int]:
     return [i // g for i in ints]
 
 
+# Largest ticket table kept as one array literal; larger weight totals use a comparison chain.
+MAX_TICKETS = 1 << 16
+
+
+@functools.lru_cache(maxsize=64)
+def _int_array_expr(values: tuple) -> Column:
+    return F.expr("array(" + ",".join(str(v) for v in values) + ")")
+
+
+def literal_array(values: list) -> Column:
+    """An array literal; long integer tables are passed as one SQL expression (one call, folded once)."""
+    if len(values) > 256 and all(isinstance(v, int) and not isinstance(v, bool) for v in values):
+        return _int_array_expr(tuple(values))
+    return F.array(*[F.lit(v) for v in values])
+
+
+def _ticket_lookup(hashed: Column, table: list) -> Column:
+    """``table[h mod len(table)]``: one hash, one array access (the array is a plan literal)."""
+    return F.element_at(literal_array(table), (F.pmod(hashed, F.lit(len(table))) + 1).cast("int"))
+
+
 def weighted_choice(key, values: Sequence, weights: Sequence[float], tag: str, seed: int = 42) -> Column:
-    """Categorical draw; weights are normalised, a repeated value adds its weights, weight 0 never occurs."""
+    """Categorical draw; weights are normalised, a repeated value adds its weights, weight 0 never occurs.
+
+    Weights are scaled to the smallest integers with the same ratios; each value fills that
+    many slots of a ticket table and the row's hash picks a slot.  The hash is computed once.
+    """
     if len(values) != len(weights) or not values:
         raise ValueError("values and weights must be non-empty and of equal length")
     ints = integer_weights(weights)
     total = sum(ints)
-    t = F.pmod(hash52(key, tag, seed), F.lit(total))
-    expr = None
-    cum = 0
-    for v, w in zip(values, ints):
-        if w == 0:
-            continue
+    h = hash52(key, tag, seed)
+    if total <= MAX_TICKETS:
+        return _ticket_lookup(h, [v for v, w in zip(values, ints) for _ in range(w)])
+    # very fine-grained weights: cumulative bounds, searched by comparison on the same ticket
+    bounds, cum = [], 0
+    for w in ints:
         cum += w
-        cond = t < F.lit(cum)
-        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-    return expr
+        bounds.append(cum)
+    t = F.pmod(h, F.lit(total))
+    idx = F.size(F.filter(literal_array(bounds), lambda b: b <= t))
+    return F.element_at(literal_array(list(values)), (idx + 1).cast("int"))
 
 
 def normal(key, tag: str, seed: int = 42) -> Column:
@@ -159,22 +186,26 @@ def seasonal_segments(start: dt.date, end: dt.date, month_weights: Sequence[floa
     return segs, cum
 
 
+def seasonal_day_table(start: dt.date, end: dt.date, month_weights: Sequence[float]) -> list[int]:
+    """Day offsets from ``start``, each repeated by its month's integer weight (the ticket table)."""
+    segs, _ = seasonal_segments(start, end, month_weights)
+    table = []
+    for off, days, w, _ in segs:
+        for d in range(days):
+            table.extend([off + d] * w)
+    return table
+
+
 def seasonal_date(key, start: dt.date, end: dt.date, month_weights: Sequence[float], tag: str, seed: int = 42) -> Column:
     """Day in ``[start, end)`` with each day's probability proportional to its month's weight.
 
-    Inverse CDF over integer tickets: ``t = h mod total``; the calendar month is found by
-    cumulative tickets and the day inside it by ``(t - before) div tickets_per_day``.
+    Each day holds as many tickets as its month's integer weight (18,273 for 2020-2024 with
+    the default weights); the row's hash picks a ticket from the table, a plan literal.
     """
-    segs, total = seasonal_segments(start, end, month_weights)
-    t = F.pmod(hash52(key, tag, seed), F.lit(total))
-    expr = None
-    for off, days, w, before in segs:
-        if w == 0:
-            continue
-        cond = t < F.lit(before + days * w)
-        val = F.lit(off) + F.floor((t - F.lit(before)) / F.lit(w)).cast("long")
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return F.date_add(F.lit(start), expr.cast("int"))
+    table = seasonal_day_table(start, end, month_weights)
+    if len(table) > 4 * MAX_TICKETS:
+        raise ValueError("period and weights give too large a ticket table; use coarser weights")
+    return F.date_add(F.lit(start), _ticket_lookup(hash52(key, tag, seed), table))
 
 
 def date_between(key, lo, hi, tag: str, seed: int = 42) -> Column:
@@ -217,7 +248,7 @@ def sample_positions(key, n, k: int, tag: str, seed: int = 42) -> Column:
         r = F.pmod(hash52(key, f"{tag}#{j}", seed), top + 1)
         pick = F.when(F.array_contains(chosen, r), top).otherwise(r)
         chosen = F.when(F.lit(j) < kk, F.array_union(chosen, F.array(pick))).otherwise(chosen)
-    return F.array_sort(chosen)
+    return F.sort_array(chosen)
 
 
 def optional_value(present: Column, value: Column, absent) -> Column:

@@ -19,6 +19,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1`` rows)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, small: bool | None) -> DataFrame:
+    """Broadcast when the caller has checked that ``df`` (or the table it is derived from and no
+    larger than) is small; with ``None`` the size is checked here."""
+    if small is None:
+        return bounded_broadcast(df)
+    return F.broadcast(df) if small else df
+
+
 def join_fact_dim(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Equi-join of a large table to a dimension, broadcasting the dimension when it is small."""

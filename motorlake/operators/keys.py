@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.sampling import uniform_index, uniform_int
-from motorlake.operators.joins import bounded_broadcast
+from motorlake.operators.joins import maybe_broadcast
 from motorlake.operators.numbering import dense_rank_index
 
 
@@ -24,12 +24,16 @@ def fk_dense(key, parent_rows: int, tag: str, seed: int = 42) -> Column:
 
 
 def fk_subset(df: DataFrame, key: str, pool: DataFrame, pool_key: str, out: str, tag: str,
-              seed: int = 42) -> DataFrame:
-    """Add ``out``: a uniform id from ``pool`` (a filtered parent table, e.g. workshop sites only)."""
-    indexed = dense_rank_index(pool.select(pool_key).distinct(), pool_key, "__pidx")
+              seed: int = 42, small: bool | None = None) -> DataFrame:
+    """Add ``out``: a uniform id from ``pool`` (a filtered parent table, e.g. workshop sites only).
+
+    ``small=True`` states that the pool is known to be small (it is broadcast unchecked);
+    ``None`` checks its size.
+    """
+    indexed = dense_rank_index(pool.select(pool_key).distinct(), pool_key, "__pidx", small=small)
     n = pool.select(pool_key).distinct().select(F.count(F.lit(1))).scalar()
     picked = df.withColumn("__pidx", uniform_index(key, n, tag, seed))
-    lookup = bounded_broadcast(indexed.select("__pidx", F.col(pool_key).alias(out)))
+    lookup = maybe_broadcast(indexed.select("__pidx", F.col(pool_key).alias(out)), small)
     return picked.join(lookup, "__pidx", "left").drop("__pidx")
 
 
@@ -40,22 +44,23 @@ def index_within_group(pool: DataFrame, group: str, member: str, idx: str = "__g
 
 
 def fk_correlated(df: DataFrame, key: str, group: str, pool: DataFrame, member: str, out: str,
-                  fallback: DataFrame, tag: str, seed: int = 42) -> DataFrame:
+                  fallback: DataFrame, tag: str, seed: int = 42, small: bool | None = None) -> DataFrame:
     """Add ``out``: a uniform member of the row's own group (e.g. an employee of the row's site).
 
     ``pool`` has columns ``(group, member)``.  Rows whose group has no member (including
     groups that do not exist) draw uniformly from ``fallback`` (one column, ``member``).
+    ``small=True`` states that the pool is known to be small.
     """
     indexed = index_within_group(pool, group, member)
     sizes = indexed.groupBy(group).agg(F.count(F.lit(1)).alias("__gn"))
-    fb = dense_rank_index(fallback.select(member).distinct(), member, "__fidx")
+    fb = dense_rank_index(fallback.select(member).distinct(), member, "__fidx", small=small)
     fb_n = fallback.select(member).distinct().select(F.count(F.lit(1))).scalar()
 
-    d = df.join(bounded_broadcast(sizes), group, "left")
+    d = df.join(maybe_broadcast(sizes, small), group, "left")
     d = d.withColumn("__gidx", uniform_index(key, F.col("__gn"), tag, seed))
     d = d.withColumn("__fidx", uniform_index(key, fb_n, tag + "#fallback", seed))
-    d = d.join(bounded_broadcast(indexed.withColumnRenamed(member, "__own")), [group, "__gidx"], "left")
-    d = d.join(bounded_broadcast(fb.withColumnRenamed(member, "__fb")), "__fidx", "left")
+    d = d.join(maybe_broadcast(indexed.withColumnRenamed(member, "__own"), small), [group, "__gidx"], "left")
+    d = d.join(maybe_broadcast(fb.withColumnRenamed(member, "__fb"), small), "__fidx", "left")
     return d.withColumn(out, F.coalesce(F.col("__own"), F.col("__fb"))).drop(
         "__gn", "__gidx", "__fidx", "__own", "__fb"
     )

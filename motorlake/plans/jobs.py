@@ -6,9 +6,12 @@ signature ``job(spark, root) -> DataFrame`` and is lazy until the caller acts on
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlake.plans import analytics, audits, checks
+from motorlake.config import BASE_ROWS, GenConfig
+from motorlake.plans import analytics, audits, checks, generate, samplers
 from motorlake.sources.readers import TableSet
 from motorlake.sources.schemas import CORE_FACTS, CORE_TABLES, FOREIGN_KEYS
 
@@ -202,3 +205,124 @@ def sales_hour_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def seasonality_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.seasonality_audit(_t(spark, root)["fact_work_orders"])
+
+
+# ---- samplers and key operators -------------------------------------------------------------
+
+def seeded_uniform(spark: SparkSession, root: str) -> DataFrame:
+    return samplers.uniform_pair(_t(spark, root)["fact_sales_items"], "sales_item_id")
+
+
+def seasonal_date_sampler(spark: SparkSession, root: str) -> DataFrame:
+    return samplers.seasonal_days(_t(spark, root)["fact_work_orders"], "work_order_id")
+
+
+def weighted_choice_sampler(spark: SparkSession, root: str) -> DataFrame:
+    return samplers.weighted_values(_t(spark, root)["fact_invoices"], "invoice_id")
+
+
+def clipped_lognormal_sampler(spark: SparkSession, root: str) -> DataFrame:
+    return samplers.lognormal_amounts(_t(spark, root)["fact_invoices"], "invoice_id")
+
+
+def sample_distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return samplers.sample_products_per_site(t["dim_locations"], t["dim_products"])
+
+
+def fan_out_children(spark: SparkSession, root: str) -> DataFrame:
+    return samplers.service_bays(_t(spark, root)["dim_locations"])
+
+
+def staff_pools_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return samplers.staff_pools(_t(spark, root)["dim_employees"])
+
+
+def assign_site_staff(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return samplers.assign_mechanics(t["fact_work_orders"], t["dim_employees"])
+
+
+def synthetic_identity_columns(spark: SparkSession, root: str) -> DataFrame:
+    return samplers.identity_columns(_t(spark, root)["dim_customers"])
+
+
+# ---- generators -----------------------------------------------------------------------------
+
+def scale_of(tables: TableSet) -> GenConfig:
+    """The generator scale of a stored warehouse: its distinct customers over the 500,000 per unit."""
+    n = tables["dim_customers"].select("customer_id").distinct().count()
+    return GenConfig(scale=float(Fraction(n, BASE_ROWS["dim_customers"])))
+
+
+def generate_locations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_locations(t["dim_locations"], GenConfig())
+
+
+def generate_employees(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_employees(_t(spark, root)["dim_locations"], GenConfig())
+
+
+def generate_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_customers(spark, t["dim_locations"], scale_of(t))
+
+
+def generate_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_suppliers(spark, _t(spark, root)["dim_locations"], GenConfig())
+
+
+def generate_work_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_work_orders(spark, t["dim_locations"], t["dim_employees"], scale_of(t))
+
+
+def generate_work_order_items(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_work_order_items(spark, t["dim_services"], t["dim_products"], scale_of(t))
+
+
+def generate_sales_transactions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_sales_transactions(spark, t["dim_locations"], t["dim_employees"], scale_of(t))
+
+
+def generate_sales_items(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_sales_items(spark, t["dim_products"], scale_of(t))
+
+
+def generate_invoices(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_invoices(spark, t["dim_locations"], scale_of(t))
+
+
+def generate_inventory_movements(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_inventory_movements(spark, t["dim_products"], t["dim_locations"], scale_of(t))
+
+
+def generate_appointments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_appointments(spark, t["dim_locations"], t["dim_services"], scale_of(t))
+
+
+def generate_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_purchase_orders(spark, t["dim_locations"], scale_of(t))
+
+
+def generate_purchase_order_items(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_purchase_order_items(spark, t["dim_products"], scale_of(t))
+
+
+def generate_customer_feedback(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_customer_feedback(spark, t["dim_locations"], scale_of(t))
+
+
+def generate_employee_schedules(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_employee_schedules(spark, t["dim_employees"], scale_of(t))
