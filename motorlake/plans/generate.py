@@ -26,7 +26,7 @@ from motorlake.functions.sampling import (
     time_of_day, uniform_cents, uniform_choice, uniform_date, uniform_index, uniform_int, uniform_real,
     weighted_choice,
 )
-from motorlake.operators.joins import bounded_broadcast
+from motorlake.operators.joins import is_small, maybe_broadcast
 from motorlake.operators.keys import fk_correlated, fk_dense, fk_subset
 from motorlake.operators.numbering import dense_rank_index, fan_out
 from motorlake.plans.checks import DEFAULT_BAND, LITRE_KEYWORDS, PRICE_BANDS
@@ -67,6 +67,12 @@ def _staff_pool(employees: DataFrame, roles) -> DataFrame:
     return employees.where(F.col("stanowisko").isin(*roles)).select("location_id", "employee_id")
 
 
+def _small(*parents: DataFrame) -> bool:
+    """One size check per parent table; pools derived from them (filtered, indexed or
+    aggregated) are never larger, so they are broadcast without further checks."""
+    return all(is_small(p) for p in parents)
+
+
 def _first_staff(employees: DataFrame, roles, n: int) -> DataFrame:
     """The ``n`` employees of the role group with the smallest ids (fallback pool; a bounded top-n)."""
     return employees.where(F.col("stanowisko").isin(*roles)).select("employee_id").orderBy("employee_id").limit(n)
@@ -77,7 +83,8 @@ def _first_staff(employees: DataFrame, roles, n: int) -> DataFrame:
 def generate_locations(towns: DataFrame, cfg: GenConfig, order_col: str = "location_id") -> DataFrame:
     """One site per town of ``towns`` (miasto, wojewodztwo, latitude, longitude) in ``order_col`` order."""
     k = "location_id"
-    t = dense_rank_index(towns.select(order_col, "miasto", "wojewodztwo", "latitude", "longitude"), order_col, "__i")
+    t = dense_rank_index(towns.select(order_col, "miasto", "wojewodztwo", "latitude", "longitude"), order_col, "__i",
+                         small=_small(towns))
     t = t.select((F.col("__i") + 1).alias(k), "miasto", "wojewodztwo", "latitude", "longitude")
     typ = _wc(k, vocab.SITE_TYPES, "loc.typ", cfg)
     s = cfg.seed
@@ -112,9 +119,10 @@ def generate_employees(locations: DataFrame, cfg: GenConfig) -> DataFrame:
     n_ws = F.when(F.col("typ").isin(*WORKSHOP_SITE_TYPES), uniform_int("location_id", 5, 9, "emp.n_ws", s)).otherwise(0)
     n_shop = F.when(F.col("typ").isin(*SHOP_SITE_TYPES), uniform_int("location_id", 3, 6, "emp.n_shop", s)).otherwise(0)
     counts = sites.select("location_id", n_ws.alias("n_ws"), n_shop.alias("n_shop"))
+    small = _small(locations)
     rows = fan_out(counts.select("location_id", (3 + F.col("n_ws") + F.col("n_shop")).alias("n")),
-                   "location_id", "n", "employee_id", "nr")
-    rows = rows.join(bounded_broadcast(sites.join(counts, "location_id")), "location_id")
+                   "location_id", "n", "employee_id", "nr", small=small)
+    rows = rows.join(maybe_broadcast(sites.join(counts, "location_id"), small), "location_id")
     k = "employee_id"
     grp = F.when(F.col("nr") <= 3, F.lit("m")).when(F.col("nr") <= 3 + F.col("n_ws"), F.lit("w")).otherwise(F.lit("s"))
     rows = rows.withColumn("__g", grp)
@@ -152,10 +160,11 @@ def generate_employees(locations: DataFrame, cfg: GenConfig) -> DataFrame:
     return _conform(df, "dim_employees")
 
 
-def _town_pick(df: DataFrame, key: str, locations: DataFrame, out: str, tag: str, cfg: GenConfig) -> DataFrame:
+def _town_pick(df: DataFrame, key: str, locations: DataFrame, out: str, tag: str, cfg: GenConfig,
+               small: bool | None = None) -> DataFrame:
     """Uniform town of the site list (towns indexed by site id)."""
-    with_site = fk_subset(df, key, locations.select("location_id"), "location_id", "__site", tag, cfg.seed)
-    towns = bounded_broadcast(locations.select(F.col("location_id").alias("__site"), F.col("miasto").alias(out)))
+    with_site = fk_subset(df, key, locations.select("location_id"), "location_id", "__site", tag, cfg.seed, small)
+    towns = maybe_broadcast(locations.select(F.col("location_id").alias("__site"), F.col("miasto").alias(out)), small)
     return with_site.join(towns, "__site", "left").drop("__site")
 
 
@@ -163,9 +172,10 @@ def generate_customers(spark: SparkSession, locations: DataFrame, cfg: GenConfig
     """``floor(500,000 * scale)`` persons (70 %) and firms (30 %) with contacts, town, day and preferred site."""
     s, k = cfg.seed, "customer_id"
     base = _range(spark, cfg, cfg.rows("dim_customers"), k)
-    base = _town_pick(base, k, locations, "miasto", "cus.miasto", cfg)
+    small = _small(locations)
+    base = _town_pick(base, k, locations, "miasto", "cus.miasto", cfg, small)
     base = fk_subset(base, k, locations.select("location_id"), "location_id", "preferowana_lokalizacja_id",
-                     "cus.pref", s)
+                     "cus.pref", s, small)
     typ = _wc(k, vocab.CUSTOMER_TYPES, "cus.typ", cfg)
     firm = typ == "firma"
     df = base.select(
@@ -219,7 +229,7 @@ def product_catalogue(products: DataFrame) -> tuple[DataFrame, DataFrame]:
         products.select(base_name("nazwa").alias("nazwa_bazowa"), "kategoria", "product_id")
         .groupBy("nazwa_bazowa", "kategoria").agg(F.min("product_id").alias("__first"))
     )
-    base = dense_rank_index(base, "__first", "base_id").drop("__first")
+    base = dense_rank_index(base, "__first", "base_id", small=_small(products)).drop("__first")
     # the maker list is a small catalogue, so one ordered window over it is bounded
     makers = products.select("producent").where(F.col("producent").isNotNull()).distinct()
     makers = makers.select("producent", (F.dense_rank().over(Window.orderBy("producent")) - 1).alias("maker_id"))
@@ -231,11 +241,12 @@ def generate_products(base: DataFrame, makers: DataFrame, cfg: GenConfig) -> Dat
     s = cfg.seed
     n_makers = makers.count()  # a single number; the sampler needs it as a literal
     b = base.select("base_id", "nazwa_bazowa", "kategoria", uniform_int("base_id", 2, 6, "prd.n", s).alias("n"))
-    rows = fan_out(b.select("base_id", "n"), "base_id", "n", "product_id", "nr")
+    small = _small(base, makers)
+    rows = fan_out(b.select("base_id", "n"), "base_id", "n", "product_id", "nr", small=small)
     picks = b.select("base_id", sample_positions("base_id", n_makers, 6, "prd.makers", s).alias("__pos"))
-    rows = rows.join(bounded_broadcast(b), "base_id").join(bounded_broadcast(picks), "base_id")
+    rows = rows.join(maybe_broadcast(b, small), "base_id").join(maybe_broadcast(picks, small), "base_id")
     rows = rows.withColumn("maker_id", F.element_at(F.col("__pos"), F.col("nr")))
-    rows = rows.join(bounded_broadcast(makers), "maker_id", "left")
+    rows = rows.join(maybe_broadcast(makers, small), "maker_id", "left")
     k = "product_id"
     lo = keyword_rule("nazwa_bazowa", [(w, b_[0]) for w, b_ in PRICE_BANDS], DEFAULT_BAND[0])
     hi = keyword_rule("nazwa_bazowa", [(w, b_[1]) for w, b_ in PRICE_BANDS], DEFAULT_BAND[1])
@@ -270,7 +281,7 @@ def generate_suppliers(spark: SparkSession, locations: DataFrame, cfg: GenConfig
     """300 suppliers with company identity, contact, payment terms and minimum order value."""
     s, k = cfg.seed, "supplier_id"
     base = spark.range(1, SUPPLIER_ROWS + 1, 1, 1).withColumnRenamed("id", k)
-    base = _town_pick(base, k, locations, "miasto", "sup.miasto", cfg)
+    base = _town_pick(base, k, locations, "miasto", "sup.miasto", cfg, _small(locations))
     df = base.select(
         k, format_code("SUP-", k, 4).alias("supplier_code"), idn.company_name(k, "sup.nazwa", s).alias("nazwa"),
         idn.nip(k, "sup.nip", s).alias("nip"), "miasto", idn.street_address(k, "sup.adres", s).alias("adres"),
@@ -290,9 +301,11 @@ def generate_work_orders(spark: SparkSession, locations: DataFrame, employees: D
     """Seasonal work orders at workshop sites, each with a workshop employee of its own site."""
     s, k = cfg.seed, "work_order_id"
     base = _range(spark, cfg, cfg.rows("fact_work_orders"), k)
-    base = fk_subset(base, k, _sites_of(locations, WORKSHOP_SITE_TYPES), "location_id", "location_id", "wo.site", s)
+    small = _small(locations, employees)
+    base = fk_subset(base, k, _sites_of(locations, WORKSHOP_SITE_TYPES), "location_id", "location_id", "wo.site", s,
+                     small)
     base = fk_correlated(base, k, "location_id", _staff_pool(employees, WORKSHOP_ROLES), "employee_id", "mechanic_id",
-                         _first_staff(employees, WORKSHOP_ROLES, 5), "wo.mechanic", s)
+                         _first_staff(employees, WORKSHOP_ROLES, 5), "wo.mechanic", s, small)
     day = _seasonal(k, "wo.przyjecie", cfg)
     base = base.withColumn("data_przyjecia", day)
     df = base.select(
@@ -313,8 +326,9 @@ def generate_work_order_items(spark: SparkSession, services: DataFrame, products
     """Service (40 %) and part (60 %) lines; the stored discount is not applied."""
     s, k = cfg.seed, "wo_item_id"
     base = _range(spark, cfg, cfg.rows("fact_work_order_items"), k)
-    base = fk_subset(base, k, services.select("service_id"), "service_id", "__srv", "woi.service", s)
-    base = fk_subset(base, k, products.select("product_id"), "product_id", "__prd", "woi.product", s)
+    small = _small(services, products)
+    base = fk_subset(base, k, services.select("service_id"), "service_id", "__srv", "woi.service", s, small)
+    base = fk_subset(base, k, products.select("product_id"), "product_id", "__prd", "woi.product", s, small)
     service = _wc(k, vocab.LINE_TYPES, "woi.typ", cfg) == "usluga"
     qty = F.when(service, F.lit(1)).otherwise(uniform_int(k, 1, 4, "woi.ilosc", s))
     price = F.when(service, uniform_cents(k, 30, 2000, "woi.cena_u", s)).otherwise(uniform_cents(k, 5, 500, "woi.cena_c", s))
@@ -340,9 +354,10 @@ def generate_sales_transactions(spark: SparkSession, locations: DataFrame, emplo
     """Shop sales: shop site, one of its shop staff, 30 % walk-ins, seasonal time in opening hours."""
     s, k = cfg.seed, "transaction_id"
     base = _range(spark, cfg, cfg.rows("fact_sales_transactions"), k)
-    base = fk_subset(base, k, _sites_of(locations, SHOP_SITE_TYPES), "location_id", "location_id", "tx.site", s)
+    small = _small(locations, employees)
+    base = fk_subset(base, k, _sites_of(locations, SHOP_SITE_TYPES), "location_id", "location_id", "tx.site", s, small)
     base = fk_correlated(base, k, "location_id", _staff_pool(employees, SHOP_ROLES), "employee_id", "employee_id",
-                         _first_staff(employees, SHOP_ROLES, 3), "tx.seller", s)
+                         _first_staff(employees, SHOP_ROLES, 3), "tx.seller", s, small)
     day = _seasonal(k, "tx.dzien", cfg)
     ts = time_of_day(k, day, vocab.SALES_HOURS, vocab.SALES_HOUR_WEIGHTS, "tx.czas", s, minutes=True)
     base = base.withColumn("data_transakcji", ts)
@@ -361,7 +376,8 @@ def generate_sales_items(spark: SparkSession, products: DataFrame, cfg: GenConfi
     """Shop sale lines with an applied discount: net and gross rounded half up to cents."""
     s, k = cfg.seed, "sales_item_id"
     base = _range(spark, cfg, cfg.rows("fact_sales_items"), k)
-    base = fk_subset(base, k, products.select("product_id"), "product_id", "product_id", "si.product", s)
+    base = fk_subset(base, k, products.select("product_id"), "product_id", "product_id", "si.product", s,
+                     _small(products))
     base = base.select(
         k, fk_dense(k, cfg.rows("fact_sales_transactions"), "si.tx", s).alias("transaction_id"), "product_id",
         uniform_choice(k, vocab.SALE_QUANTITIES, "si.ilosc", s).alias("ilosc"),
@@ -381,7 +397,8 @@ def generate_invoices(spark: SparkSession, locations: DataFrame, cfg: GenConfig)
     """Invoices for work orders (15 %) or sales (85 %) with log-normal net amounts."""
     s, k = cfg.seed, "invoice_id"
     base = _range(spark, cfg, cfg.rows("fact_invoices"), k)
-    base = fk_subset(base, k, locations.select("location_id"), "location_id", "location_id", "inv.site", s)
+    base = fk_subset(base, k, locations.select("location_id"), "location_id", "location_id", "inv.site", s,
+                     _small(locations))
     kind = _wc(k, vocab.SOURCE_TYPES, "inv.source_type", cfg)
     source = F.when(kind == "work_order", fk_dense(k, cfg.rows("fact_work_orders"), "inv.wo", s)).otherwise(
         fk_dense(k, cfg.rows("fact_sales_transactions"), "inv.tx", s))
@@ -428,8 +445,9 @@ def generate_inventory_movements(spark: SparkSession, products: DataFrame, locat
     """Stock movements with signed quantities (outbound types negative) and value from |qty| x price."""
     s, k = cfg.seed, "movement_id"
     base = _range(spark, cfg, cfg.rows("fact_inventory_movements"), k)
-    base = fk_subset(base, k, products.select("product_id"), "product_id", "product_id", "mov.product", s)
-    base = fk_subset(base, k, locations.select("location_id"), "location_id", "location_id", "mov.site", s)
+    small = _small(products, locations)
+    base = fk_subset(base, k, products.select("product_id"), "product_id", "product_id", "mov.product", s, small)
+    base = fk_subset(base, k, locations.select("location_id"), "location_id", "location_id", "mov.site", s, small)
     kind = _wc(k, vocab.MOVEMENT_TYPES, "mov.typ", cfg)
     qty = uniform_int(k, 1, 19, "mov.ilosc", s)
     unit = uniform_real(k, 5, 500, "mov.cena", s)
@@ -449,8 +467,10 @@ def generate_appointments(spark: SparkSession, locations: DataFrame, services: D
     """Workshop bookings: seasonal visit on a whole hour 7..16, booked 1..13 days before."""
     s, k = cfg.seed, "appointment_id"
     base = _range(spark, cfg, cfg.rows("fact_appointments"), k)
-    base = fk_subset(base, k, _sites_of(locations, WORKSHOP_SITE_TYPES), "location_id", "location_id", "apt.site", s)
-    base = fk_subset(base, k, services.select("service_id"), "service_id", "service_id", "apt.service", s)
+    small = _small(locations, services)
+    base = fk_subset(base, k, _sites_of(locations, WORKSHOP_SITE_TYPES), "location_id", "location_id", "apt.site", s,
+                     small)
+    base = fk_subset(base, k, services.select("service_id"), "service_id", "service_id", "apt.service", s, small)
     day = _seasonal(k, "apt.dzien", cfg)
     visit = time_of_day(k, day, list(range(7, 17)), None, "apt.godzina", s, minutes=False)
     df = base.select(
@@ -468,7 +488,8 @@ def generate_purchase_orders(spark: SparkSession, locations: DataFrame, cfg: Gen
     """Purchase orders to suppliers with planned and actual delivery and a log-normal value."""
     s, k = cfg.seed, "po_id"
     base = _range(spark, cfg, cfg.rows("fact_purchase_orders"), k)
-    base = fk_subset(base, k, locations.select("location_id"), "location_id", "location_id", "po.site", s)
+    base = fk_subset(base, k, locations.select("location_id"), "location_id", "location_id", "po.site", s,
+                     _small(locations))
     ordered = _uniform_day(k, "po.zamowienie", cfg)
     net = clipped_lognormal_cents(k, 7.0, 0.8, 200, 100_000, "po.netto", s)
     df = base.select(
@@ -486,7 +507,8 @@ def generate_purchase_order_items(spark: SparkSession, products: DataFrame, cfg:
     """Purchase-order lines: ordered 1..49, delivered ordered minus 0..2 (clamped), net = price x ordered."""
     s, k = cfg.seed, "po_item_id"
     base = _range(spark, cfg, cfg.rows("fact_purchase_order_items"), k)
-    base = fk_subset(base, k, products.select("product_id"), "product_id", "product_id", "poi.product", s)
+    base = fk_subset(base, k, products.select("product_id"), "product_id", "product_id", "poi.product", s,
+                     _small(products))
     ordered = uniform_int(k, 1, 49, "poi.ilosc", s)
     price = uniform_cents(k, 5, 500, "poi.cena", s)
     df = base.select(
@@ -502,7 +524,8 @@ def generate_customer_feedback(spark: SparkSession, locations: DataFrame, cfg: G
     """Ratings 1..5 with comments, categories and channels, unrelated to the rated order's customer."""
     s, k = cfg.seed, "feedback_id"
     base = _range(spark, cfg, cfg.rows("fact_customer_feedback"), k)
-    base = fk_subset(base, k, locations.select("location_id"), "location_id", "location_id", "fb.site", s)
+    base = fk_subset(base, k, locations.select("location_id"), "location_id", "location_id", "fb.site", s,
+                     _small(locations))
     df = base.select(
         k, fk_dense(k, cfg.rows("dim_customers"), "fb.customer", s).alias("customer_id"), "location_id",
         fk_dense(k, cfg.rows("fact_work_orders"), "fb.order", s).alias("work_order_id"),
@@ -534,7 +557,8 @@ def generate_employee_schedules(spark: SparkSession, employees: DataFrame, cfg:
     """Shifts: weighted start hour and length (unclamped, up to hour 26), type, overtime and attendance."""
     s, k = cfg.seed, "schedule_id"
     base = _range(spark, cfg, cfg.rows("fact_employee_schedules"), k)
-    base = fk_subset(base, k, employees.select("employee_id"), "employee_id", "employee_id", "sch.employee", s)
+    base = fk_subset(base, k, employees.select("employee_id"), "employee_id", "employee_id", "sch.employee", s,
+                     _small(employees))
     start = _wc(k, vocab.SHIFT_STARTS, "sch.start", cfg)
     df = base.select(
         k, "employee_id", _uniform_day(k, "sch.dzien", cfg).alias("data"), start.alias("godzina_start"),
