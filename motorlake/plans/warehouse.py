@@ -9,6 +9,7 @@ figures differ are rewritten; a manifest row per finished table records its row
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,13 @@ from motorlake.sources.writers import write_parquet, write_partitioned
 
 MANIFEST = "_manifest"
 
+# Build order: each wave reads only tables of earlier waves.
+BUILD_WAVES = (
+    ("dim_locations", "dim_services", "dim_products", "dim_vehicles"),
+    ("dim_employees", "dim_customers", "dim_suppliers"),
+    tuple(t for t in ALL_TABLES if t.startswith("fact_")),
+)
+
 
 @dataclass(frozen=True)
 class Catalogues:
@@ -149,24 +157,37 @@ def complete_table(spark: SparkSession, root: str, table: str, expected: DataFra
     return read_table(spark, path, table).count(), True
 
 
-def resume_build(spark: SparkSession, root: str, cfg: GenConfig, cat: Catalogues, tables=ALL_TABLES) -> DataFrame:
+def resume_build(spark: SparkSession, root: str, cfg: GenConfig, cat: Catalogues, tables=ALL_TABLES,
+                 parallel_tables: int = 4) -> DataFrame:
     """Complete (or start) a build under ``root``: ``(tabela, wiersze, stan)`` per table.
 
     A table recorded in the manifest for this config is 'kept' without reading it; any other
     table is checked against the generator and completed ('rebuilt' when something was
     written, 'kept' when the stored files already matched).  Rerunning reports every table
     'kept' with the same row counts.
+
+    Tables are completed in dependency waves (``BUILD_WAVES``: tables of a wave read only
+    tables of earlier waves back from ``root``); within a wave up to ``parallel_tables``
+    tables are completed as concurrent Spark jobs, which keeps executors busy between small
+    jobs.
     """
     done = _manifest_entries(spark, root, cfg)
     builders = table_builders(spark, cfg, cat, root)
-    report = []
-    for table in tables:
+    status: dict[str, tuple[int, str]] = {}
+
+    def finish(table: str) -> None:
         if table in done:
-            report.append((table, done[table], "kept"))
-            continue
+            status[table] = (done[table], "kept")
+            return
         rows, wrote = complete_table(spark, root, table, builders[table]())
         _record(spark, root, table, rows, cfg)
-        report.append((table, rows, "rebuilt" if wrote else "kept"))
+        status[table] = (rows, "rebuilt" if wrote else "kept")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        for wave in BUILD_WAVES:
+            for fut in [pool.submit(finish, t) for t in wave if t in tables]:
+                fut.result()
+    report = [(t, status[t][0], status[t][1]) for t in tables]
     return spark.createDataFrame(report, "tabela string, wiersze bigint, stan string")
 
 
