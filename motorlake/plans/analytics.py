@@ -9,7 +9,7 @@ views named like the tables) that states the same result for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.rules import from_cents, ratio_half_up, to_cents
@@ -519,11 +519,12 @@ def heavy_hitter_products(sales_items: DataFrame, min_share: float = 0.01) -> Da
     """Products holding at least ``min_share`` of distinct sale lines, with their share.
 
     Counts per product come from a partially aggregated group-by (exact, and a hot product
-    is combined map-side); the line total is a scalar subquery over the same lines.
+    is combined map-side); the line total is a scalar subquery summing those counts.
     """
     lines = distinct_by_key(sales_items.select("sales_item_id", "product_id"), "sales_item_id")
-    total = lines.select(F.count(F.lit(1))).scalar()
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("c"))
+    # the total is summed from the per-product counts, so the lines are read and shuffled once
+    total = per_product.select(F.sum("c")).scalar()
     return (
         per_product.where(F.col("c") >= F.lit(min_share) * total)
         .select("product_id", (F.col("c") / total).alias("udzial"))

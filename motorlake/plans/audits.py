@@ -35,7 +35,7 @@ def share_audit(df: DataFrame, key: str, value: Column, expected: dict) -> DataF
     total_w = float(sum(expected.values()))
     rows = distinct_by_key(df.select(key, value.cast("string").alias("wartosc")), key)
     observed = rows.groupBy("wartosc").agg(F.count(F.lit(1)).alias("wiersze"))
-    total = rows.select(F.count(F.lit(1))).scalar()
+    total = observed.select(F.sum("wiersze")).scalar()
     exp = spark.createDataFrame(
         [(str(k), w / total_w) for k, w in expected.items()], "wartosc string, oczekiwany double"
     )
@@ -104,13 +104,26 @@ def seasonality_audit(work_orders: DataFrame) -> DataFrame:
     """Share of work orders received in each calendar month (all years) against the seasonal weights."""
     spark = work_orders.sparkSession
     orders = distinct_by_key(work_orders.select("work_order_id", "data_przyjecia"), "work_order_id")
-    total = orders.select(F.count(F.lit(1))).scalar()
-    observed = (
-        orders.where(F.col("data_przyjecia").isNotNull())
-        .groupBy(F.month("data_przyjecia").alias("miesiac")).agg(F.count(F.lit(1)).alias("wiersze"))
-    )
+    per_month = orders.groupBy(F.month("data_przyjecia").alias("miesiac")).agg(F.count(F.lit(1)).alias("wiersze"))
+    total = per_month.select(F.sum("wiersze")).scalar()  # all distinct orders, undated ones included
+    observed = per_month.where(F.col("miesiac").isNotNull())
     exp = spark.createDataFrame(list(expected_month_shares().items()), "miesiac int, oczekiwany double")
     n = F.coalesce(F.col("wiersze"), F.lit(0)).cast("long")
     return exp.join(observed, "miesiac", "left").select(
         F.col("miesiac").cast("int"), n.alias("wiersze"), F.try_divide(n, total).alias("udzial"), "oczekiwany"
     )
+
+
+def _seasonality_sql() -> str:
+    values = ", ".join(f"({m}, {share!r}::DOUBLE)" for m, share in expected_month_shares().items())
+    return f"""
+WITH w AS (SELECT DISTINCT work_order_id, data_przyjecia FROM fact_work_orders),
+     o AS (SELECT month(data_przyjecia) AS miesiac, COUNT(*) AS n FROM w GROUP BY 1),
+     e(miesiac, oczekiwany) AS (VALUES {values})
+SELECT e.miesiac::INTEGER AS miesiac, COALESCE(o.n, 0)::BIGINT AS wiersze,
+       COALESCE(o.n, 0) / (SELECT COUNT(*) FROM w) AS udzial, e.oczekiwany
+FROM e LEFT JOIN o ON e.miesiac = o.miesiac
+"""
+
+
+SEASONALITY_AUDIT_SQL = _seasonality_sql()

@@ -18,7 +18,9 @@ from motorlake.functions.rules import (
 from motorlake.operators.dedup import distinct_by_key
 from motorlake.operators.joins import bounded_broadcast
 from motorlake.operators.numbering import exclusive_prefix
-from motorlake.sources.schemas import SHOP_ROLES, WORKSHOP_ROLES, ForeignKey, key_of
+from motorlake.sources.schemas import (
+    CORE_FACTS, CORE_TABLES, FOREIGN_KEYS, SHOP_ROLES, WORKSHOP_ROLES, ForeignKey, key_of,
+)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -115,6 +117,31 @@ def line_amount_check(order_items: DataFrame, sales_items: DataFrame) -> DataFra
     ])
 
 
+LINE_AMOUNT_CHECK_SQL = """
+WITH w AS (SELECT DISTINCT * FROM fact_work_order_items),
+     s AS (SELECT DISTINCT * FROM fact_sales_items),
+     wc AS (SELECT ROUND(cena_jednostkowa_netto * 100)::BIGINT * ilosc AS exp_net,
+                   ROUND(wartosc_netto * 100)::BIGINT AS net, ROUND(wartosc_brutto * 100)::BIGINT AS gross,
+                   cena_jednostkowa_netto IS NOT NULL AND ilosc IS NOT NULL AS ins FROM w),
+     sc AS (SELECT floor((2 * ROUND(cena_jednostkowa_netto * 100)::BIGINT * ilosc * (100 - rabat_procent) + 100)
+                         / 200.0)::BIGINT AS exp_net,
+                   ROUND(wartosc_netto * 100)::BIGINT AS net, ROUND(wartosc_brutto * 100)::BIGINT AS gross,
+                   cena_jednostkowa_netto IS NOT NULL AND ilosc IS NOT NULL AND rabat_procent IS NOT NULL AS ins
+            FROM s)
+SELECT 'fact_work_order_items' AS tabela, 'netto' AS regula,
+       COUNT(*) FILTER (WHERE ins AND net IS NOT NULL)::BIGINT AS sprawdzone,
+       COUNT(*) FILTER (WHERE ins AND net IS NOT NULL AND abs(net - exp_net) > 1)::BIGINT AS bledne FROM wc
+UNION ALL SELECT 'fact_work_order_items', 'brutto', COUNT(*) FILTER (WHERE ins AND gross IS NOT NULL),
+       COUNT(*) FILTER (WHERE ins AND gross IS NOT NULL
+                        AND abs(gross - floor((2 * exp_net * 123 + 100) / 200.0)::BIGINT) > 1) FROM wc
+UNION ALL SELECT 'fact_sales_items', 'netto', COUNT(*) FILTER (WHERE ins AND net IS NOT NULL),
+       COUNT(*) FILTER (WHERE ins AND net IS NOT NULL AND abs(net - exp_net) > 1) FROM sc
+UNION ALL SELECT 'fact_sales_items', 'brutto', COUNT(*) FILTER (WHERE net IS NOT NULL AND gross IS NOT NULL),
+       COUNT(*) FILTER (WHERE net IS NOT NULL AND gross IS NOT NULL
+                        AND abs(gross - floor((2 * net * 123 + 100) / 200.0)::BIGINT) > 1) FROM sc
+"""
+
+
 # ---- product price rules -------------------------------------------------------------------
 
 # Cost bands in whole currency units, chosen by the first keyword found in the base name.
@@ -142,7 +169,7 @@ def product_price_rules_check(products: DataFrame) -> DataFrame:
     hi = keyword_rule("__base", [(w, b[1]) for w, b in PRICE_BANDS], DEFAULT_BAND[1])
     cost = F.col("cena_zakupu_netto")
     unit = F.when(reduce(lambda a, b: a | b, [F.instr("__base", w) > 0 for w in LITRE_KEYWORDS]), "L").otherwise("szt")
-    markup = F.col("cena_sprzedazy_netto") / cost
+    markup = F.try_divide(F.col("cena_sprzedazy_netto"), cost)
     everything = F.lit(True)
     return _rules(p, "dim_products", [
         ("pasmo", everything, ~((cost >= lo) & (cost <= hi))),
@@ -151,6 +178,31 @@ def product_price_rules_check(products: DataFrame) -> DataFrame:
     ])
 
 
+def _price_rules_sql() -> str:
+    def band(i: int) -> str:
+        whens = " ".join(f"WHEN contains(base, '{w}') THEN {b[i]}" for w, b in PRICE_BANDS)
+        return f"CASE {whens} ELSE {DEFAULT_BAND[i]} END"
+
+    litre = " OR ".join(f"contains(base, '{w}')" for w in LITRE_KEYWORDS)
+    return f"""
+WITH p AS (SELECT DISTINCT * FROM dim_products),
+     b AS (SELECT *, CASE WHEN instr(nazwa, ' ') > 0 THEN regexp_replace(nazwa, ' [^ ]*$', '') ELSE '' END AS base
+           FROM p),
+     r AS (SELECT COALESCE(cena_zakupu_netto BETWEEN {band(0)} AND {band(1)}, FALSE) AS ok_band,
+                  COALESCE(cena_sprzedazy_netto / NULLIF(cena_zakupu_netto, 0) BETWEEN {MARKUP_RANGE[0]}
+                           AND {MARKUP_RANGE[1]}, FALSE) AS ok_markup,
+                  COALESCE(jednostka = CASE WHEN {litre} THEN 'L' ELSE 'szt' END, FALSE) AS ok_unit
+           FROM b)
+SELECT 'dim_products' AS tabela, 'pasmo' AS regula, COUNT(*)::BIGINT AS sprawdzone,
+       COUNT(*) FILTER (WHERE NOT ok_band)::BIGINT AS bledne FROM r
+UNION ALL SELECT 'dim_products', 'marza', COUNT(*), COUNT(*) FILTER (WHERE NOT ok_markup) FROM r
+UNION ALL SELECT 'dim_products', 'jednostka', COUNT(*), COUNT(*) FILTER (WHERE NOT ok_unit) FROM r
+"""
+
+
+PRODUCT_PRICE_RULES_CHECK_SQL = _price_rules_sql()
+
+
 # ---- code formats --------------------------------------------------------------------------
 
 def code_format_check(locations: DataFrame, employees: DataFrame, customers: DataFrame,
@@ -511,3 +563,50 @@ def fk_audit(tables: dict[str, DataFrame], keys: tuple[ForeignKey, ...]) -> Data
         "tabela", "kolumna", "rodzic",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("sprawdzone", "brak", "sieroty")],
     )
+
+
+def _row_counts_sql(tables=CORE_TABLES) -> str:
+    parts = [f"SELECT '{t}' AS tabela, COUNT(*)::BIGINT AS wiersze, COUNT(DISTINCT {key_of(t)})::BIGINT AS klucze "
+             f"FROM {t}" for t in tables]
+    return "\nUNION ALL ".join(parts)
+
+
+ROW_COUNTS_SQL = _row_counts_sql()
+
+
+def _duplicate_rows_sql(tables=CORE_FACTS) -> str:
+    parts = []
+    for t in tables:
+        k = key_of(t)
+        parts.append(
+            f"SELECT '{t}' AS tabela, (SELECT COUNT(*) FROM {t})::BIGINT AS wiersze, "
+            f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS unikalne, "
+            f"((SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS powtorzenia, "
+            f"(SELECT COUNT(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k} "
+            f"HAVING COUNT(*) >= 2))::BIGINT AS konflikty")
+    return "\nUNION ALL ".join(parts)
+
+
+DUPLICATE_ROWS_REPORT_SQL = _duplicate_rows_sql()
+
+
+def _fk_audit_sql(keys=FOREIGN_KEYS, tables=CORE_TABLES) -> str:
+    parts = []
+    for fk in keys:
+        if fk.child not in tables or fk.parent not in tables:
+            continue
+        k = key_of(fk.child)
+        extra = f", {fk.when_column}" if fk.when_column else ""
+        where = f" WHERE {fk.when_column} = '{fk.when_value}'" if fk.when_column else ""
+        absent = f"(c.{fk.column} IS NULL" + (f" OR c.{fk.column} = 0)" if fk.zero_absent else ")")
+        parts.append(
+            f"SELECT '{fk.child}' AS tabela, '{fk.column}' AS kolumna, '{fk.parent}' AS rodzic, "
+            f"COUNT(*) FILTER (WHERE NOT {absent})::BIGINT AS sprawdzone, "
+            f"COUNT(*) FILTER (WHERE {absent})::BIGINT AS brak, "
+            f"COUNT(*) FILTER (WHERE NOT {absent} AND p.k IS NULL)::BIGINT AS sieroty "
+            f"FROM (SELECT DISTINCT {k}, {fk.column}{extra} FROM {fk.child}{where}) c "
+            f"LEFT JOIN (SELECT DISTINCT {key_of(fk.parent)} AS k FROM {fk.parent}) p ON c.{fk.column} = p.k")
+    return "\nUNION ALL ".join(parts)
+
+
+FK_AUDIT_SQL = _fk_audit_sql()

@@ -37,6 +37,12 @@ PAIRS = {
     "payment_method_audit": (jobs.payment_method_audit, audits.PAYMENT_METHOD_AUDIT_SQL),
     "rating_share_audit": (jobs.rating_share_audit, audits.RATING_SHARE_AUDIT_SQL),
     "sales_hour_audit": (jobs.sales_hour_audit, audits.SALES_HOUR_AUDIT_SQL),
+    "seasonality_audit": (jobs.seasonality_audit, audits.SEASONALITY_AUDIT_SQL),
+    "line_amount_check": (jobs.line_amount_check, checks.LINE_AMOUNT_CHECK_SQL),
+    "product_price_rules_check": (jobs.product_price_rules_check, checks.PRODUCT_PRICE_RULES_CHECK_SQL),
+    "row_counts": (jobs.row_counts, checks.ROW_COUNTS_SQL),
+    "duplicate_rows_report": (jobs.duplicate_rows_report, checks.DUPLICATE_ROWS_REPORT_SQL),
+    "fk_audit": (jobs.fk_audit, checks.FK_AUDIT_SQL),
 }
 
 
