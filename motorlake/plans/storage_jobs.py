@@ -6,7 +6,6 @@ folder (``spark.checkpoint.dir``) and return what they stored, read back.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from motorlake.plans import loads, warehouse
 from motorlake.plans.jobs import scale_of
 from motorlake.session import new_run_dir
 from motorlake.sources import catalog, layout
-from motorlake.sources.readers import TableSet, read_partition, read_table
+from motorlake.sources.readers import TableSet, read_partition
 from motorlake.sources.schemas import CORE_TABLES, DIMENSIONS, PARTITION_COLS, PARTITIONED, SCHEMAS
 from motorlake.sources.writers import read_csv, write_csv, write_table
 

@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from motorlake.config import GenConfig
