@@ -19,7 +19,7 @@ from motorlake.config import GenConfig
 from motorlake.plans import generate as g
 from motorlake.sources.readers import read_table
 from motorlake.sources.schemas import ALL_TABLES, PARTITION_COLS, PARTITIONED, key_of
-from motorlake.sources.writers import write_parquet, write_partitioned
+from motorlake.sources.writers import SUPPORTED_FORMATS, read_csv, write_csv, write_parquet, write_partitioned
 
 MANIFEST = "_manifest"
 
@@ -40,14 +40,15 @@ class Catalogues:
     products: DataFrame
 
 
-def table_builders(spark: SparkSession, cfg: GenConfig, cat: Catalogues, root: str):
+def table_builders(spark: SparkSession, cfg: GenConfig, cat: Catalogues, root: str, fmt: str = "parquet"):
     """``{table: () -> DataFrame}`` in build order.
 
     Facts read their parent dimensions back from ``root`` (already written earlier in the
     order), which cuts the lineage and keeps every fact plan to a range scan plus broadcasts.
     """
     def stored(name):
-        return read_table(spark, f"{root}/{name}", name)
+        path = f"{root}/{name}"
+        return read_csv(spark, path, name) if fmt == "csv" else read_table(spark, path, name)
 
     base, makers = g.product_catalogue(cat.products)
     return {
@@ -84,46 +85,57 @@ def _fingerprint(df: DataFrame, key: str, by=()) -> DataFrame:
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
-def _manifest_entries(spark: SparkSession, root: str, cfg: GenConfig) -> dict[str, int]:
+def _manifest_entries(spark: SparkSession, root: str, cfg: GenConfig, fmt: str = "parquet") -> dict[str, int]:
     """Finished tables recorded for this config (a missing manifest means none)."""
     try:
         rows = (spark.read.schema("tabela string, wiersze bigint, config string")
                 .option("recursiveFileLookup", "true").json(f"{root}/{MANIFEST}").collect())
     except Exception:
         return {}
-    fp = _config_id(cfg)
+    fp = _config_id(cfg, fmt)
     return {r["tabela"]: r["wiersze"] for r in rows if r["config"] == fp}
 
 
-def _config_id(cfg: GenConfig) -> str:
+def _config_id(cfg: GenConfig, fmt: str = "parquet") -> str:
     return json.dumps({"scale": str(cfg.scale), "seed": cfg.seed, "start": str(cfg.start), "end": str(cfg.end),
-                       "weights": list(cfg.month_weights)}, sort_keys=True)
+                       "weights": list(cfg.month_weights), "format": fmt}, sort_keys=True)
 
 
-def _record(spark: SparkSession, root: str, table: str, rows: int, cfg: GenConfig) -> None:
+def _record(spark: SparkSession, root: str, table: str, rows: int, cfg: GenConfig, fmt: str = "parquet") -> None:
     """Write one manifest entry as its own small file (a table's entry is replaced on rewrite)."""
-    spark.createDataFrame([(table, rows, _config_id(cfg))], "tabela string, wiersze bigint, config string") \
+    spark.createDataFrame([(table, rows, _config_id(cfg, fmt))], "tabela string, wiersze bigint, config string") \
         .coalesce(1).write.mode("overwrite").json(f"{root}/{MANIFEST}/{table}")
 
 
-def _stored_or_none(spark: SparkSession, path: str, table: str) -> DataFrame | None:
+def _stored_or_none(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame | None:
     try:
-        df = read_table(spark, path, table)
+        df = read_csv(spark, path, table) if fmt == "csv" else read_table(spark, path, table)
         df.limit(1).collect()
         return df
     except Exception:
         return None
 
 
-def complete_table(spark: SparkSession, root: str, table: str, expected: DataFrame) -> tuple[int, bool]:
+def complete_table(spark: SparkSession, root: str, table: str, expected: DataFrame,
+                   fmt: str = "parquet") -> tuple[int, bool]:
     """Make ``root/table`` equal to ``expected``; returns (stored rows, whether anything was written).
 
-    Partitioned tables compare per-partition fingerprints and rewrite only differing
-    partitions (dynamic partition overwrite); other tables are rewritten whole on mismatch.
+    Partitioned Parquet tables compare per-partition fingerprints and rewrite only differing
+    partitions (dynamic partition overwrite); other tables, and every CSV table (one folder of
+    part files with ``rok``/``miesiac`` as ordinary columns), are rewritten whole on mismatch.
     """
+    if fmt not in SUPPORTED_FORMATS:
+        raise ValueError(f"unknown format {fmt!r}; use one of {SUPPORTED_FORMATS}")
     path = f"{root}/{table}"
     key = key_of(table)
-    stored = _stored_or_none(spark, path, table)
+    stored = _stored_or_none(spark, path, table, fmt)
+    if fmt == "csv":
+        if stored is not None:
+            same = _fingerprint(expected, key).join(_fingerprint(stored, key), ["__n", "__sum"], "left_semi").count()
+            if same == 1:
+                return stored.count(), False
+        write_csv(expected, path)
+        return read_csv(spark, path, table).count(), True
     if table in PARTITIONED:
         cols = list(PARTITION_COLS)
         want = _fingerprint(expected, key, cols)
@@ -158,7 +170,7 @@ def complete_table(spark: SparkSession, root: str, table: str, expected: DataFra
 
 
 def resume_build(spark: SparkSession, root: str, cfg: GenConfig, cat: Catalogues, tables=ALL_TABLES,
-                 parallel_tables: int = 4) -> DataFrame:
+                 parallel_tables: int = 4, fmt: str = "parquet") -> DataFrame:
     """Complete (or start) a build under ``root``: ``(tabela, wiersze, stan)`` per table.
 
     A table recorded in the manifest for this config is 'kept' without reading it; any other
@@ -171,16 +183,16 @@ def resume_build(spark: SparkSession, root: str, cfg: GenConfig, cat: Catalogues
     tables are completed as concurrent Spark jobs, which keeps executors busy between small
     jobs.
     """
-    done = _manifest_entries(spark, root, cfg)
-    builders = table_builders(spark, cfg, cat, root)
+    done = _manifest_entries(spark, root, cfg, fmt)
+    builders = table_builders(spark, cfg, cat, root, fmt)
     status: dict[str, tuple[int, str]] = {}
 
     def finish(table: str) -> None:
         if table in done:
             status[table] = (done[table], "kept")
             return
-        rows, wrote = complete_table(spark, root, table, builders[table]())
-        _record(spark, root, table, rows, cfg)
+        rows, wrote = complete_table(spark, root, table, builders[table](), fmt)
+        _record(spark, root, table, rows, cfg, fmt)
         status[table] = (rows, "rebuilt" if wrote else "kept")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
@@ -191,10 +203,11 @@ def resume_build(spark: SparkSession, root: str, cfg: GenConfig, cat: Catalogues
     return spark.createDataFrame(report, "tabela string, wiersze bigint, stan string")
 
 
-def build_warehouse(spark: SparkSession, root: str, cfg: GenConfig, cat: Catalogues) -> DataFrame:
-    """Generate and write all twenty tables under ``root`` (dated facts by ``rok``/``miesiac``).
+def build_warehouse(spark: SparkSession, root: str, cfg: GenConfig, cat: Catalogues, fmt: str = "parquet") -> DataFrame:
+    """Generate and write all twenty tables under ``root`` as Parquet (dated facts by
+    ``rok``/``miesiac``) or CSV.
 
     Returns ``(tabela, wiersze, sciezka)``: rows stored per table and its folder.
     """
-    status = resume_build(spark, root, cfg, cat)
+    status = resume_build(spark, root, cfg, cat, fmt=fmt)
     return status.select("tabela", "wiersze", F.concat(F.lit(root + "/"), F.col("tabela")).alias("sciezka"))

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from motorlake.config import GenConfig
@@ -162,3 +163,18 @@ def test_resume_completes_an_interrupted_build(spark, sf001):
     rerun = warehouse.resume_build(spark, part, cfg, cat, tables).collect()
     assert all(r.stan == "kept" for r in rerun)
     assert {r.tabela: r.wiersze for r in rerun} == {k: v[0] for k, v in status.items()}
+
+
+def test_csv_build_round_trips_and_rejects_unknown_formats(spark, sf0001):
+    t = TableSet(spark, sf0001)
+    cat = warehouse.Catalogues(t["dim_locations"], t["dim_services"], t["dim_products"])
+    cfg = GenConfig(scale=0.0001)
+    tables = ("dim_locations", "dim_services", "dim_products", "dim_employees", "fact_work_orders")
+    root = _tmp()
+    first = {r.tabela: r.wiersze for r in warehouse.resume_build(spark, root, cfg, cat, tables, fmt="csv").collect()}
+    assert first["fact_work_orders"] == cfg.rows("fact_work_orders")
+    back = read_csv(spark, f"{root}/fact_work_orders", "fact_work_orders")
+    expected = warehouse.table_builders(spark, cfg, cat, root, "csv")["fact_work_orders"]()
+    assert _rows(back) == _rows(expected)
+    with pytest.raises(ValueError):
+        warehouse.complete_table(spark, root, "dim_services", t["dim_services"], fmt="orc")
