@@ -23,8 +23,14 @@ from motorlake.operators.joins import bounded_broadcast
 
 
 def _sale_line_totals(sales_items: DataFrame) -> DataFrame:
-    """Per sale: distinct lines, net and gross cents.  Stays hash-partitioned on transaction_id."""
-    lines = distinct_by_key(sales_items, "sales_item_id", cluster_by="transaction_id")
+    """Per sale: distinct lines, net and gross cents.
+
+    Lines are de-duplicated on their own (uniform) key, then summed per sale with map-side
+    partial aggregation, so a sale holding a large share of all lines is reduced in every
+    task before its partial sums are shuffled; the result is hash-partitioned on
+    transaction_id, ready for the join with the sale headers.
+    """
+    lines = distinct_by_key(sales_items, "sales_item_id")
     return lines.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("linie"),
         F.sum(to_cents("wartosc_netto")).alias("netto_c"),
@@ -142,8 +148,10 @@ GROUP BY 1, 2
 def invoice_source_revenue(invoices: DataFrame, work_orders: DataFrame, sales: DataFrame) -> DataFrame:
     """Invoice totals per source kind and the site of the source document.
 
-    The two-way key (source_type, source_id) is resolved with one equi-join against the
-    union of both source tables tagged by kind; unknown sources get a NULL site.
+    Invoices are first reduced to one row per (source_type, source_id) with their count and
+    gross cents (a source carrying many invoices collapses map-side), then the two-way key
+    is resolved with one equi-join against the union of both source tables tagged by kind;
+    unknown sources get a NULL site.
     """
     sources = (
         distinct_by_key(work_orders.select("work_order_id", "location_id"), "work_order_id")
@@ -154,10 +162,13 @@ def invoice_source_revenue(invoices: DataFrame, work_orders: DataFrame, sales: D
         )
     )
     inv = distinct_by_key(invoices.select("invoice_id", "source_type", "source_id", "wartosc_brutto"), "invoice_id")
+    per_source = inv.groupBy("source_type", "source_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(to_cents("wartosc_brutto")).alias("c")
+    )
     return (
-        inv.join(sources, ["source_type", "source_id"], "left")
+        per_source.join(sources, ["source_type", "source_id"], "left")
         .groupBy("source_type", "location_id")
-        .agg(F.count(F.lit(1)).alias("faktury"), from_cents(F.sum(to_cents("wartosc_brutto"))).alias("brutto"))
+        .agg(F.sum("n").cast("long").alias("faktury"), from_cents(F.sum("c")).alias("brutto"))
     )
 
 
@@ -221,8 +232,9 @@ FROM c ORDER BY zlecenia + transakcje DESC, customer_id LIMIT 10
 
 
 def _order_line_totals(order_items: DataFrame) -> DataFrame:
-    """Per work order: distinct lines and gross cents.  Stays hash-partitioned on work_order_id."""
-    lines = distinct_by_key(order_items, "wo_item_id", cluster_by="work_order_id")
+    """Per work order: distinct lines and gross cents (de-duplicated on the line key, then
+    partially aggregated per order, so a hot order is reduced map-side)."""
+    lines = distinct_by_key(order_items, "wo_item_id")
     return lines.groupBy("work_order_id").agg(
         F.count(F.lit(1)).alias("linie"), F.sum(to_cents("wartosc_brutto")).alias("brutto_c")
     )
@@ -268,7 +280,7 @@ def service_mix_by_make(order_items: DataFrame, work_orders: DataFrame, vehicles
     """Service lines per (vehicle make, service name), reducing to counts before each join."""
     lines = distinct_by_key(
         order_items.where(F.col("typ_pozycji") == "usluga").select("wo_item_id", "work_order_id", "service_id"),
-        "wo_item_id", cluster_by="work_order_id",
+        "wo_item_id",
     )
     per_order = lines.groupBy("work_order_id", "service_id").agg(F.count(F.lit(1)).alias("n"))
     orders = distinct_by_key(work_orders.select("work_order_id", "vehicle_id"), "work_order_id")

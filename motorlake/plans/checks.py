@@ -300,13 +300,20 @@ def staff_site_consistency(work_orders: DataFrame, sales: DataFrame, employees:
 
     def check(df, table, key, col, roles):
         d = distinct_by_key(df.select(key, col, "location_id"), key)
-        j = d.join(staff, d[col] == staff["__emp"], "left")
+        # one row per (employee, site) pair with its row count: a busy employee collapses map-side
+        pairs = d.groupBy(col, "location_id").agg(F.count(F.lit(1)).alias("__n"))
+        j = pairs.join(staff, pairs[col] == staff["__emp"], "left")
         ok = (
             F.col("__emp").isNotNull()
             & (F.col("__site") == F.col("location_id"))
             & F.col("stanowisko").isin(*roles)
         )
-        return _rules(j, table, [(col, F.col(col).isNotNull(), ~ok)])
+        bad = ~F.coalesce(ok, F.lit(False))
+        return j.agg(
+            F.coalesce(F.sum(F.when(F.col(col).isNotNull(), F.col("__n"))), F.lit(0)).cast("long").alias("sprawdzone"),
+            F.coalesce(F.sum(F.when(F.col(col).isNotNull() & bad, F.col("__n"))), F.lit(0)).cast("long")
+            .alias("bledne"),
+        ).select(F.lit(table).alias("tabela"), F.lit(col).alias("regula"), "sprawdzone", "bledne")
 
     return _union([
         check(work_orders, "fact_work_orders", "work_order_id", "mechanic_id", WORKSHOP_ROLES),
@@ -369,7 +376,8 @@ def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
 def orders_without_lines(work_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Work orders with no line item at all (any status)."""
     orders = distinct_by_key(work_orders.select("work_order_id", "status", "rok", "miesiac"), "work_order_id")
-    with_lines = order_items.select("work_order_id").where(F.col("work_order_id").isNotNull())
+    # distinct first: an order with very many lines collapses map-side before the anti join
+    with_lines = order_items.select("work_order_id").where(F.col("work_order_id").isNotNull()).distinct()
     return orders.join(with_lines, "work_order_id", "left_anti").select(
         "work_order_id", "status", F.col("rok").cast("int"), F.col("miesiac").cast("int")
     )
