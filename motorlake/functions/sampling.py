@@ -236,19 +236,26 @@ def time_of_day(key, day, hours: Sequence[int], weights: Sequence[float] | None,
 def sample_positions(key, n, k: int, tag: str, seed: int = 42) -> Column:
     """``min(k, n)`` distinct positions in ``0..n-1`` drawn without replacement (Floyd's algorithm).
 
-    ``n`` may be a column; ``k`` is a small constant.  Returns ``array<long>`` in ascending order.
-    Each k-subset is equally likely.
+    ``n`` is an integer or a column of the row (not a subquery); ``k`` is a small constant.
+    Returns ``array<long>`` in ascending order; each k-subset is equally likely.  The k steps
+    run as one ``aggregate`` over ``0..k-1`` with the chosen positions as accumulator, so each
+    step is evaluated once.
     """
     n = (F.lit(n) if isinstance(n, int) else _col(n)).cast("long")
     kk = F.least(n, F.lit(k))
-    chosen = F.array().cast("array<long>")
-    for j in range(k):
+    salt = F.lit(tag_salt(seed, tag + "#floyd"))
+    keycol = _col(key)
+
+    def step(chosen: Column, j: Column) -> Column:
         # step j draws from 0..n-k+j; a position already taken is replaced by n-k+j
-        top = n - kk + F.lit(j)
-        r = F.pmod(hash52(key, f"{tag}#{j}", seed), top + 1)
+        top = n - kk + j
+        h = F.shiftrightunsigned(F.xxhash64(salt, keycol, j), 12)
+        r = F.pmod(h, top + 1)
         pick = F.when(F.array_contains(chosen, r), top).otherwise(r)
-        chosen = F.when(F.lit(j) < kk, F.array_union(chosen, F.array(pick))).otherwise(chosen)
-    return F.sort_array(chosen)
+        return F.when(j < kk, F.array_union(chosen, F.array(pick))).otherwise(chosen)
+
+    steps = F.sequence(F.lit(0).cast("long"), F.lit(k - 1).cast("long"))
+    return F.sort_array(F.aggregate(steps, F.array().cast("array<long>"), step))
 
 
 def optional_value(present: Column, value: Column, absent) -> Column:

@@ -64,7 +64,7 @@ def sample_products_per_site(locations: DataFrame, products: DataFrame, k: int =
     """
     pool = dense_rank_index(products.select("product_id").where(F.col("product_id").isNotNull()).distinct(),
                             "product_id", "__pos")
-    n = pool.select(F.count(F.lit(1))).scalar()
+    n = pool.count()  # a single number, needed as a literal by the per-site draw
     sites = locations.select("location_id").where(F.col("location_id").isNotNull()).distinct()
     picks = sites.select("location_id", F.explode(sample_positions("location_id", n, k, "sample_distinct", seed))
                          .alias("__pos"))
