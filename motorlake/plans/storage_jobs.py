@@ -6,6 +6,8 @@ folder (``spark.checkpoint.dir``) and return what they stored, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +27,26 @@ def _raw(spark: SparkSession, root: str) -> TableSet:
     return TableSet(spark, root)
 
 
+PARALLEL_TABLES = 4
+
+
+def _each_table(fn, tables) -> None:
+    """Run ``fn(table)`` for independent tables as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+        for fut in [pool.submit(fn, t) for t in tables]:
+            fut.result()
+
+
 def stage_tables(spark: SparkSession, root: str, out: str, tables=CORE_TABLES) -> None:
     """Copy raw tables, rows as stored, into one folder per table (dated facts partitioned)."""
     raw = _raw(spark, root)
-    for table in tables:
-        write_table(raw[table], f"{out}/{table}", table)
+    _each_table(lambda table: write_table(raw[table], f"{out}/{table}", table), tables)
 
 
 def load_all(spark: SparkSession, root: str, out: str) -> None:
     """Load the twelve raw tables into ``out``: facts validated and de-duplicated, dimensions likewise."""
     raw = _raw(spark, root)
-    for table in CORE_TABLES:
-        loads.load_table(spark, raw.path(table), table, out)
+    _each_table(lambda table: loads.load_table(spark, raw.path(table), table, out), CORE_TABLES)
 
 
 # ---- build ----------------------------------------------------------------------------------
