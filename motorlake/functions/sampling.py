@@ -49,9 +49,9 @@ def uniform_int(key, lo: int, hi: int, tag: str, seed: int = 42) -> Column:
 
 
 def uniform_index(key, n, tag: str, seed: int = 42) -> Column:
-    """Integer uniform over ``0..n-1`` where ``n`` may be a column (a pool size)."""
-    n = F.lit(n) if isinstance(n, int) else _col(n)
-    return F.pmod(hash52(key, tag, seed), n.cast("long"))
+    """Integer uniform over ``0..n-1`` where ``n`` may be a column (a pool size); NULL when ``n`` is 0."""
+    n = (F.lit(n) if isinstance(n, int) else _col(n)).cast("long")
+    return F.when(n > 0, F.pmod(hash52(key, tag, seed), F.greatest(n, F.lit(1))))
 
 
 def uniform_real(key, lo: float, hi: float, tag: str, seed: int = 42) -> Column:
