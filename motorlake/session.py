@@ -27,9 +27,13 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that must write intermediate tables or cut lineage put them here, never in a
     machine-local temporary folder.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    d = None
+    try:
+        d = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    except Exception:
+        d = None  # sessions without a local SparkContext (Spark Connect) only expose the conf
     if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
