@@ -178,3 +178,12 @@ def test_csv_build_round_trips_and_rejects_unknown_formats(spark, sf0001):
     assert _rows(back) == _rows(expected)
     with pytest.raises(ValueError):
         warehouse.complete_table(spark, root, "dim_services", t["dim_services"], fmt="orc")
+
+
+def test_sql_on_files_reads_a_parquet_path(spark, sf0001):
+    from motorlake.sources.readers import sql_on_files
+
+    path = os.path.join(sf0001, "fact_work_orders.parquet")
+    got = sql_on_files(spark, path, "COUNT(*) AS n, COUNT(DISTINCT work_order_id) AS k").first()
+    src = TableSet(spark, sf0001)["fact_work_orders"]
+    assert (got.n, got.k) == (src.count(), src.select("work_order_id").distinct().count())
