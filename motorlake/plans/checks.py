@@ -562,11 +562,9 @@ def fk_audit(tables: dict[str, DataFrame], keys: tuple[ForeignKey, ...]) -> Data
         F.sum(F.when(~F.col("__absent") & F.col("__found").isNull(), F.col("__n")).otherwise(0)).alias("sieroty"),
     )
     # keys whose child has no applicable rows still get a row of zeros
-    declared = _union([
-        tables[fk.child].sparkSession.range(1).select(
-            F.lit(fk.child).alias("tabela"), F.lit(fk.column).alias("kolumna"), F.lit(fk.parent).alias("rodzic"))
-        for fk in keys
-    ])
+    declared = tables[keys[0].child].sparkSession.createDataFrame(
+        [(fk.child, fk.column, fk.parent) for fk in keys], "tabela string, kolumna string, rodzic string"
+    )
     return declared.join(counted, ["tabela", "kolumna", "rodzic"], "left").select(
         "tabela", "kolumna", "rodzic",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("sprawdzone", "brak", "sieroty")],
