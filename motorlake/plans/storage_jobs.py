@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from motorlake.plans import loads, warehouse
 from motorlake.plans.jobs import scale_of
-from motorlake.session import new_run_dir
+from motorlake.session import new_run_dir, shared_dir
 from motorlake.sources import catalog, layout
 from motorlake.sources.readers import TableSet, read_partition
 from motorlake.sources.schemas import CORE_TABLES, DIMENSIONS, PARTITION_COLS, PARTITIONED, SCHEMAS
@@ -27,6 +27,12 @@ def _raw(spark: SparkSession, root: str) -> TableSet:
     return TableSet(spark, root)
 
 
+def _database(spark: SparkSession) -> str:
+    """The catalog schema of these jobs, created with its folder below the shared folder."""
+    catalog.ensure_schema(spark, DATABASE, f"{shared_dir(spark)}/motorlake/catalog/{DATABASE}.db")
+    return DATABASE
+
+
 PARALLEL_TABLES = 4
 
 
@@ -67,7 +73,7 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
 def load_dimensions(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     return loads.load_dimensions(spark, {t: raw.path(t) for t in DIMENSIONS}, new_run_dir(spark, "dimensions"),
-                                 DATABASE)
+                                 _database(spark))
 
 
 def _load(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -105,7 +111,7 @@ def create_partitioned_table(spark: SparkSession, root: str) -> DataFrame:
     """Copy the stored work orders into the catalog table ``warehouse.fact_work_orders`` by rok, miesiac."""
     table = "fact_work_orders"
     df = _raw(spark, root)[table]
-    out = catalog.create_table_as(spark, df, f"{DATABASE}.{table}", partition_by=PARTITION_COLS,
+    out = catalog.create_table_as(spark, df, f"{_database(spark)}.{table}", partition_by=PARTITION_COLS,
                                   path=f"{new_run_dir(spark, 'catalog')}/{table}")
     return out.select(*SCHEMAS[table].fieldNames())
 
@@ -114,6 +120,7 @@ def register_external_tables(spark: SparkSession, root: str) -> DataFrame:
     """Declare catalog tables over the twelve table folders; rows visible and partitions per table."""
     out = new_run_dir(spark, "external")
     stage_tables(spark, root, out)
+    _database(spark)
     rows = []
     for table in CORE_TABLES:
         parts = PARTITION_COLS if table in PARTITIONED else ()
@@ -138,7 +145,7 @@ def zorder_work_orders(spark: SparkSession, root: str, files_per_partition: int
     """
     table = "fact_work_orders"
     base = new_run_dir(spark, "zorder")
-    name = f"{DATABASE}.{table}"
+    name = f"{_database(spark)}.{table}"
     current = catalog.create_table_as(spark, _raw(spark, root)[table], name, PARTITION_COLS, f"{base}/{table}")
     months = current.select(*PARTITION_COLS).distinct().count()
     rows = current.count()

@@ -13,8 +13,10 @@ def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def ensure_schema(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
+def ensure_schema(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create the catalog schema if missing, optionally with its folder on shared storage."""
+    where = "" if location is None else " LOCATION '" + location.replace("'", "\\'") + "'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}{where}")
 
 
 def create_table_as(spark: SparkSession, df: DataFrame, name: str, partition_by=(), path: str | None = None,
