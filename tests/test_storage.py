@@ -187,3 +187,19 @@ def test_sql_on_files_reads_a_parquet_path(spark, sf0001):
     got = sql_on_files(spark, path, "COUNT(*) AS n, COUNT(DISTINCT work_order_id) AS k").first()
     src = TableSet(spark, sf0001)["fact_work_orders"]
     assert (got.n, got.k) == (src.count(), src.select("work_order_id").distinct().count())
+
+
+def test_merge_moves_a_key_out_of_its_only_partition(spark):
+    schema = SCHEMAS["fact_work_orders"]
+    import datetime as dt
+
+    def row(k, day, status):
+        return (k, f"WO-{k:08d}", 1, 1, 1, 1, day, day, status, 1000, "", day.year, day.month)
+
+    target = spark.createDataFrame([row(1, dt.date(2021, 1, 5), "nowe"), row(2, dt.date(2021, 2, 5), "nowe")], schema)
+    path = os.path.join(_tmp(), "wo")
+    write_partitioned(target, path)
+    batch = spark.createDataFrame([row(1, dt.date(2021, 2, 9), "zakonczone")], schema)
+    merged = sorted((r.work_order_id, r.rok, r.miesiac, r.status)
+                    for r in loads.merge_by_key(spark, path, "fact_work_orders", batch).collect())
+    assert merged == [(1, 2021, 2, "zakonczone"), (2, 2021, 2, "nowe")]
