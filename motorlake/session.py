@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,10 @@ def shared_dir(spark: SparkSession) -> str:
         d = None  # sessions without a local SparkContext (Spark Connect) only expose the conf
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and spark.conf.get("spark.master", "").split("[")[0] == "local":
+        # Driver and tasks share one machine here, so a folder of its own serves as shared storage.
+        d = tempfile.mkdtemp(prefix="motorlake-")
+        spark.sparkContext.setCheckpointDir(d)
     if not d:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
