@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import bpe, exact_dedup, groups, language, mixing
+from motorlake.llm import bpe, exact_dedup, groups, language, mixing, near_dedup
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no recognisable language, and write the predicted language into ``lang``."""
     model = language.train(docs)
-    known = language.identify(docs, model, carry=docs.columns).filter(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    known = language.identify(docs, model, carry=docs.columns, names=("_lang", "_score")).filter(F.col("_lang") != language.UNKNOWN)
+    return known.withColumn("lang", F.col("_lang")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,6 +24,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of every group of near copies."""
+    return near_dedup.drop_near_copies(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as their source's share of the mix asks for."""
     return mixing.take(docs)
@@ -37,6 +42,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 STAGES = [
     ("language", keep_known_languages),
     ("exact copies", drop_exact_copies),
+    ("near copies", drop_near_copies),
     ("source mix", mix_sources),
     ("encoding", encode_texts),
 ]

@@ -22,16 +22,37 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def attach(rows: DataFrame, groups: DataFrame, digest: str, size: str, total: int, unique: str) -> DataFrame:
-    """Left join of ``rows`` to ``groups`` on a ``digest`` of fixed length that no hot group can hold up.
+def attach(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int, unique: str) -> DataFrame:
+    """Left join of ``rows`` to ``groups`` on ``key`` that no hot group can hold up.
 
-    ``groups`` has one row per digest, ``size`` counts its rows, and ``total`` all rows.  Groups above one
-    in ``HOT_SHARE`` rows are at most that many, so they are broadcast; their rows then pass through the
-    shuffled join for the other groups under digests of their own, made longer by the ``unique`` column.
+    ``groups`` has one row per key, ``size`` counts its rows, and ``total`` all rows.  Groups above one in
+    ``HOT_SHARE`` rows are at most that many, so they are broadcast; their rows then pass through the
+    shuffled join for the other groups under salts of their own, made from the ``unique`` column.
     """
-    values = [c for c in groups.columns if c != digest]
-    hot = groups.filter(F.col(size) * HOT_SHARE > total).select(digest, F.struct(*values).alias("_hot"))
-    cold = groups.filter(F.col(size) * HOT_SHARE <= total).select(F.col(digest).alias("_own"), F.struct(*values).alias("_cold"))
-    own = F.when(F.col("_hot").isNull(), F.col(digest)).otherwise(F.concat(digest, F.col(unique).cast("string").cast("binary")))
-    joined = rows.join(F.broadcast(hot), digest, "left").withColumn("_own", own).join(cold, "_own", "left")
+    values = [c for c in groups.columns if c != key]
+    hot = groups.filter(F.col(size) * HOT_SHARE > total).select(key, F.struct(*values).alias("_hot"))
+    # The salt of the other groups is 0, written so that the optimiser does not drop it from the join key.
+    cold = groups.filter(F.col(size) * HOT_SHARE <= total).select(key, (F.col(size) * 0).cast("long").alias("_salt"), F.struct(*values).alias("_cold"))
+    salt = F.when(F.col("_hot").isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(unique))
+    joined = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).join(cold, [key, "_salt"], "left")
     return joined.select(*rows.columns, *(F.coalesce(F.col(f"_hot.{c}"), F.col(f"_cold.{c}")).alias(c) for c in values))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of the undirected ``edges`` (a, b): every node with the smallest node of its component.
+
+    Alternates two steps until nothing changes: each node links its larger neighbours to the least of its
+    neighbourhood, then its smaller ones.  The number of rounds grows with the logarithm of the longest path,
+    edges never multiply, and minima are formed before the shuffle, so a node with very many edges is harmless.
+    """
+    links = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = store(links, "links")
+    state = None
+    while state != (state := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()):
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("to"))
+        larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("to").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("to"))
+        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("to").alias("b")).filter("a <> b")
+        links = store(smaller.union(least).distinct(), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

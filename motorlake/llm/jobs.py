@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import bpe, exact_dedup, language, mixing
+from motorlake.llm import bpe, exact_dedup, language, mixing, near_dedup
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -42,3 +42,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     model = language.train(docs.filter(~F.col("held_out")))
     return language.identify(docs, model, carry=("doc_id", "held_out"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document its class of near copies and the number of documents linked to it."""
+    return near_dedup.find_near_copies(_table(spark, root, "documents"))

@@ -138,20 +138,21 @@ def score_texts(model: LanguageModel, texts: Sequence[str]) -> tuple[list[str],
             np.where(letters, posterior[np.arange(len(texts)), best], 0.0))
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``carry`` columns of every row with ``lang_pred`` and ``score`` (0 to 1).
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", carry: Sequence[str] = ("doc_id",),
+             names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The ``carry`` columns of every row with the predicted language and its score (0 to 1), under ``names``.
 
     A text that is NULL or holds no letter gets ``und`` and score 0, as does every text when the
     model knows no language.  Repeated rows are scored alike; other columns are not read.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(*carry, F.coalesce(F.col(text), F.lit("")).alias("_scored_text"))
-    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    names = schema.names
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())])
+    columns = schema.names
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, scores = score_texts(known.value, batch.column(batch.num_columns - 1).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(best, pa.string()), pa.array(scores, pa.float64())], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(best, pa.string()), pa.array(scores, pa.float64())], columns)
 
     return rows.mapInArrow(score, schema)
