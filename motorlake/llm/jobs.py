@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import bpe, exact_dedup, language, mixing, near_dedup
+from motorlake.llm import bpe, exact_dedup, language, lattice, mixing, near_dedup
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,3 +47,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document its class of near copies and the number of documents linked to it."""
     return near_dedup.find_near_copies(_table(spark, root, "documents"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every embedding the number of close vectors of its label and the component that they form."""
+    return lattice.find_near_vectors(_table(spark, root, "embeddings"))

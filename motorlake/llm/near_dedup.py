@@ -12,12 +12,12 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.llm.groups import attach, components, store
+from motorlake.llm.groups import store
+from motorlake.llm.similarity import classes_of_rows, link_items
 from motorlake.llm.words import mix, shingles
 
 NGRAM = 5
@@ -65,10 +65,10 @@ def signatures(docs: DataFrame, key: str, text: str, n: int, bands: int, rows: i
                 sizes.append(len(found))
                 hashes.append(band_hashes(found, bands, rows) if len(found) else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
-                                              pa.array(hashes, pa.list_(pa.int64()))], ["key", "digest", "n_grams", "bands"])
+                                              pa.array(hashes, pa.list_(pa.int64()))], ["key", "digest", "size", "buckets"])
 
     return (docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-            .mapInArrow(sign, "key long, digest binary, n_grams long, bands array<long>"))
+            .mapInArrow(sign, "key long, digest binary, size long, buckets array<long>"))
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -89,33 +89,10 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def link_blocks(group: pd.DataFrame, n: int, similarity: float) -> pd.DataFrame:
-    """Compare two blocks of a candidate group, or one with itself.
-
-    Returns per class the number of documents that it is linked to, and the least key that it reaches by the
-    links of these blocks.
-    """
-    i, j = int(group["i"].iloc[0]), int(group["j"].iloc[0])
-    group = group.sort_values("key")
-    sets = [shingles(t, n) for t in group["text"]]
-    keys, copies, block = (group[c].to_numpy() for c in ("key", "copies", "block"))
-    left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
-    size = np.array([len(s) for s in sets], float)
-    common = overlaps([sets[k] for k in left], [sets[k] for k in right])
-    linked = common * (1 + similarity) >= similarity * (size[left, None] + size[right]) - 1e-6
-    if i == j:
-        np.fill_diagonal(linked, False)
-    links, least = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    links[left] += linked @ copies[right]
-    if i != j:
-        links[right] += copies[left] @ linked
-    before = None
-    while before is None or (before != least).any():
-        before = least.copy()
-        least[left] = np.minimum(least[left], np.where(linked, least[right], len(keys)).min(axis=1, initial=len(keys)))
-        least[right] = np.minimum(least[right], np.where(linked, least[left][:, None], len(keys)).min(axis=0, initial=len(keys)))
-        least = least[least]
-    return pd.DataFrame({"key": keys, "links": links, "to": keys[least]})
+def similar_sets(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which sets on the left and right have at least this Jaccard similarity."""
+    sizes = np.array([len(s) for s in left], float)[:, None] + np.array([len(s) for s in right])
+    return overlaps(left, right) * (1 + similarity) >= similarity * sizes - 1e-6
 
 
 def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = NGRAM,
@@ -130,34 +107,16 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", n
     bands, rows = choose_bands(similarity, recall)
     signed = store(signatures(docs, key, text, n, bands, rows), "signatures")
     total = signed.count()
-    classes = store(signed.filter("n_grams > 0").groupBy("digest").agg(
-        F.min("key").alias("first"), F.count("*").alias("copies"), F.first("n_grams").alias("n_grams"), F.first("bands").alias("bands")), "classes")
-
-    banded = classes.select(F.col("first").alias("member"), F.explode("bands").alias("band"))
-    buckets = store(banded.groupBy("band").agg(F.min("member").alias("hub"), F.count("*").alias("n")).filter("n > 1"), "buckets")
-    candidates = attach(banded, buckets, "band", "n", total, "member").filter("hub is not null").select(F.col("member").alias("a"), F.col("hub").alias("b"))
-    groups = components(candidates)
-
-    members = store(classes.select(F.col("first").alias("node"), "copies", "n_grams").join(groups, "node"), "members")
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_grams") / BLOCK_NGRAMS).alias("blocks"))
-    dealt = (attach(members, store(sizes, "sizes"), "component", "n", total, "node")
-             .withColumn("blocks", F.ceil("blocks").cast("int")).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.col("node").alias("key"), "component", "copies", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    compared = store(texts.join(dealt, "key").groupBy("component", "i", "j")
-                     .applyInPandas(lambda g: link_blocks(g, n, similarity), "key long, links long, to long"), "compared")
-    found = components(compared.select(F.col("key").alias("a"), F.col("to").alias("b")))
-
-    links = compared.groupBy(F.col("key").alias("first")).agg(F.sum("links").alias("links"))
-    known = (classes.select("digest", "first", "copies").join(links, "first", "left")
-             .join(found.withColumnRenamed("node", "first"), "first", "left")
-             .filter("copies > 1 or links > 0")
-             .select("digest", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "first").alias("class")))
-    result = attach(signed.select("key", "digest"), store(known, "linked"), "digest", "copies", total, "key")
-    class_id = F.coalesce("class", "key")
-    return result.select(F.col("key").alias(key), class_id.alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-                         (class_id == F.col("key")).alias("kept"))
+    classes = store(signed.filter("size > 0").groupBy("digest").agg(
+        F.min("key").alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("buckets").alias("buckets")), "classes")
+
+    def compare(left: list[str], right: list[str]) -> np.ndarray:
+        return similar_sets([shingles(t, n) for t in left], [shingles(t, n) for t in right], similarity)
+
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("value"))
+    links = link_items(classes, texts, total, compare, BLOCK_DOCS, BLOCK_NGRAMS)
+    found = classes_of_rows(signed, classes, links, total)
+    return found.select(F.col("key").alias(key), F.col("class").alias("class_id"), "n_links", (F.col("class") == F.col("key")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
