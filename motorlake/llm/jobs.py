@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import bpe, exact_dedup, language, lattice, mixing, near_dedup
+from motorlake.llm import bpe, exact_dedup, html_text, language, lattice, mixing, near_dedup
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """For every embedding the number of close vectors of its label and the component that they form."""
     return lattice.find_near_vectors(_table(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(_table(spark, root, "pages"))
