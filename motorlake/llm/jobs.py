@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import bpe, exact_dedup, html_text, language, lattice, mixing, near_dedup
+from motorlake.llm import bpe, exact_dedup, html_text, language, lattice, license_scan, mixing, near_dedup, secret_scan
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -57,3 +57,14 @@ def near_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(_table(spark, root, "pages"))
+
+
+def licence_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Licence statements in the documents, with their family."""
+    return license_scan.find_licences(_table(spark, root, "documents"), license_scan.train(spark))
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in the documents, look-alikes removed."""
+    model = secret_scan.train(secret_scan.labelled_findings(spark))
+    return secret_scan.find_secrets(_table(spark, root, "documents"), model, path="source")
