@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import bpe, exact_dedup, html_text, language, lattice, license_scan, mixing, near_dedup, secret_scan
+from motorlake.llm import bpe, exact_dedup, html_text, language, lattice, license_scan, mixing, near_dedup, repeats, secret_scan
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in the documents, look-alikes removed."""
     model = secret_scan.train(secret_scan.labelled_findings(spark))
     return secret_scan.find_secrets(_table(spark, root, "documents"), model, path="source")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of fifty words and more that several documents share."""
+    return repeats.find_repeats(_table(spark, root, "documents"))

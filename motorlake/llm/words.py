@@ -73,3 +73,15 @@ def shingles(text: str, n: int) -> np.ndarray:
     """The sorted set of hashed word n-grams of a text, upper and lower case being the same."""
     data = np.frombuffer(text.lower().encode(), np.uint8)
     return np.unique(ngram_hashes(word_hashes(data, *spans(data)), n))
+
+
+def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` words from each word on, where there are as many; the cost does not depend on ``n``."""
+    power, inverse, _ = _powers()
+    out = [np.zeros(0, np.uint64)]
+    for at in range(0, len(words) - n + 1, BLOCK - n):
+        piece = words[at:at + BLOCK - 1]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(piece * power[:len(piece)], dtype=np.uint64)])
+        starts = np.arange(min(len(piece) - n + 1, BLOCK - n))
+        out.append(mix((sums[starts + n] - sums[starts]) * inverse[starts]))
+    return np.concatenate(out)
