@@ -38,17 +38,21 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int,
     return joined.select(*rows.columns, *(F.coalesce(F.col(f"_hot.{c}"), F.col(f"_cold.{c}")).alias(c) for c in values))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node on the left has one link, and that to a node which has none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).filter("out + into > 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected ``edges`` (a, b): every node with the smallest node of its component.
 
-    Alternates two steps until nothing changes: each node links its larger neighbours to the least of its
-    neighbourhood, then its smaller ones.  The number of rounds grows with the logarithm of the longest path,
+    Alternates two steps until all components are stars: each node links its larger neighbours to the least of
+    its neighbourhood, then its smaller ones.  The number of rounds grows with the logarithm of the longest path,
     edges never multiply, and minima are formed before the shuffle, so a node with very many edges is harmless.
     """
-    links = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = store(links, "links")
-    state = None
-    while state != (state := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()):
+    links = store(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    while not _are_stars(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("to"))
         larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("to").alias("b")).distinct()
