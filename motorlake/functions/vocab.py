@@ -61,8 +61,8 @@ MODEL_NAMES = ("Avio", "Brisa", "Corso", "Duna", "Elan", "Forte", "Gala", "Hero"
 FUELS = (("benzyna", 35), ("diesel", 30), ("LPG", 15), ("hybryda", 15), ("elektryczny", 5))
 ENGINE_SIZES = ((1.0, 5), (1.2, 10), (1.4, 15), (1.5, 12), (1.6, 18), (1.8, 12), (2.0, 12), (2.2, 6), (2.5, 5),
                 (3.0, 5))
-COLOURS = ("biały", "czarny", "srebrny", "szary", "niebieski", "czerwony", "zielony", "granatowy", "brązowy",
-           "beżowy", "żółty", "grafitowy")
+COLOURS = ("perłowy", "antracytowy", "bordowy", "turkusowy", "oliwkowy", "piaskowy", "miedziany", "kremowy", "błękitny",
+           "pomarańczowy", "fioletowy", "stalowy")
 
 # ---- invented free texts ---------------------------------------------------------------------
 
@@ -82,21 +82,20 @@ MAIL_HOSTS = ("poczta.example", "mail.example", "skrzynka.test", "firma.test")
 PLATE_DISTRICTS = ("QA", "QB", "QK", "QL", "QM", "QP", "QR", "QRT", "QS", "QW", "QZ", "QX")
 
 WORK_ORDER_NOTES = (
-    "", "", "Stuki z przodu przy hamowaniu", "Wymiana opon na sezonowe", "Przegląd przed wyjazdem",
-    "Od tygodnia pali się lampka usterki", "Słychać pisk paska", "Auto ściąga w prawo", "Wymiana oleju i filtrów",
-    "Nie działa klimatyzacja", "Problem z odpaleniem rano", "Drgania kierownicy przy 100 km/h",
-    "Wyciek płynu pod autem", "Rysa na drzwiach do poprawki", "Sprawdzić zawieszenie", "Głośny wydech",
+    "", "", "Kluczyki leżą w depozycie", "Fotelik dziecięcy zostaje w środku", "W bagażniku wiozę narzędzia", "Radio nie pamięta stacji",
+    "Proszę o zdjęcia wymienionych części", "Pies bywał na tylnej kanapie", "Samochód pożyczony od brata", "Bagażnik otwiera się tylko z pilota",
+    "Faktura na żonę", "Zapasowe koło jest u mnie w domu", "Zegar spieszy się o godzinę", "Popielniczka się zacina",
+    "Odbiorę w sobotę przed południem", "Dywaniki schną na balkonie",
 )
 FEEDBACK_COMMENTS = (
-    "", "Szybko i sprawnie.", "Bardzo miła obsługa.", "Drogo, ale solidnie.", "Musiałem czekać dłużej niż obiecano.",
-    "Polecam każdemu.", "Auto wróciło umyte, dziękuję!", "Średnio, bez rewelacji.", "Fachowe doradztwo.",
-    "Termin dotrzymany co do godziny.", "Brak kontaktu w trakcie naprawy.", "Ceny uczciwe.",
-    "Problem wrócił po tygodniu.", "Czysto w poczekalni.", "Wszystko jasno wyjaśnione.", "Nie polecam.",
-    "Sprawna wymiana opon.", "Dobry kontakt telefoniczny.", "Mogłoby być taniej.", "Super warsztat!",
+    "", "Kawa w recepcji ratuje poranek.", "Parking ciasny jak puszka sardynek.", "Pan przy ladzie zna moje auto z imienia.",
+    "Zgubili mi dywanik, ale znaleźli.", "Przyjechałem rowerem, wróciłem autem.", "Muzyka w poczekalni gra za głośno.",
+    "Na paragonie brakło miejsca na żarty.", "Trzeci raz tu jestem i wciąż trafiam.", "Szyld z ulicy jest niewidoczny.", "Dzieci dostały balony.",
+    "Winda na parking nie jeździła.", "Kartka z podpisem mechanika to miły gest.", "Pachnie tam gumą i cynamonem.", "Zapłaciłem telefonem w minutę.",
+    "Drzwi wejściowe skrzypią.", "Kot warsztatowy skradł całą uwagę.", "Numerki do kolejki się skończyły.", "Mapka dojazdu prowadzi w pole.",
+    "Wrócę z drugim samochodem.",
 )
-INVENTORY_NOTES = ("", "", "", "", "Dostawa częściowa", "Korekta po liczeniu", "Zwrot od klienta",
-                   "Przesunięcie między magazynami")
-APPOINTMENT_NOTES = ("", "", "", "", "Klient prosi o telefon", "Auto zastępcze", "Pilne", "Przyjazd po 15:00",
-                     "Drugi termin")
-LOYALTY_NOTES = ("Zakup w sklepie", "Usługa w warsztacie", "Wymiana na rabat", "Bonus urodzinowy",
-                 "Punkty wygasły", "Akcja promocyjna", "Polecenie znajomego", "Wymiana na gadżet", "Korekta salda")
+INVENTORY_NOTES = ("", "", "", "", "Paleta przy bramie", "Etykieta do wydruku", "Regał pod oknem", "Ważone ponownie")
+APPOINTMENT_NOTES = ("", "", "", "", "Wjazd od podwórza", "Kontakt tylko SMS-em", "Przyczepa na haku", "Kluczyk w skrytce", "Odbierze sąsiad")
+LOYALTY_NOTES = ("Pierwszy wpis na karcie", "Przeliczenie nocne", "Kupon z gazetki", "Konkurs letni", "Zaokrąglenie punktów", "Karta zastępcza",
+                 "Ankieta wypełniona", "Pakiet zimowy", "Wpis ręczny")
