@@ -93,10 +93,6 @@ def integer_weights(weights: Sequence[float]) -> list[int]:
     return [i // g for i in ints]
 
 
-# Largest ticket table kept as one array literal; larger weight totals use a comparison chain.
-MAX_TICKETS = 1 << 16
-
-
 @functools.lru_cache(maxsize=64)
 def _int_array_expr(values: tuple) -> Column:
     return F.expr("array(" + ",".join(str(v) for v in values) + ")")
@@ -109,32 +105,38 @@ def literal_array(values: list) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
-def _ticket_lookup(hashed: Column, table: list) -> Column:
-    """``table[h mod len(table)]``: one hash, one array access (the array is a plan literal)."""
-    return F.element_at(literal_array(table), (F.pmod(hashed, F.lit(len(table))) + 1).cast("int"))
+def alias_table(weights: Sequence[float]) -> tuple[list[int], list[int], int]:
+    """Walker's alias table: slot ``i`` yields ``i`` below ``limits[i]`` of ``total`` tickets, else ``others[i]``."""
+    ints = integer_weights(weights)
+    total, n = sum(ints), len(ints)
+    share = [w * n for w in ints]
+    limits, others = [total] * n, list(range(n))
+    low = [i for i, x in enumerate(share) if x < total]
+    high = [i for i, x in enumerate(share) if x >= total]
+    while low and high:
+        i, j = low.pop(), high[-1]
+        limits[i], others[i] = share[i], j
+        share[j] -= total - share[i]
+        if share[j] < total:
+            low.append(high.pop())
+    return limits, others, total
 
 
 def weighted_choice(key, values: Sequence, weights: Sequence[float], tag: str, seed: int = 42) -> Column:
     """Categorical draw; weights are normalised, a repeated value adds its weights, weight 0 never occurs.
 
-    Weights are scaled to the smallest integers with the same ratios; each value fills that
-    many slots of a ticket table and the row's hash picks a slot.  The hash is computed once.
+    One hash picks a slot of the alias table and decides between the slot's two values, so the cost and the
+    table's size do not depend on how fine the weights are.
     """
     if len(values) != len(weights) or not values:
         raise ValueError("values and weights must be non-empty and of equal length")
-    ints = integer_weights(weights)
-    total = sum(ints)
+    limits, others, total = alias_table(weights)
+    n = len(values)
     h = hash52(key, tag, seed)
-    if total <= MAX_TICKETS:
-        return _ticket_lookup(h, [v for v, w in zip(values, ints) for _ in range(w)])
-    # very fine-grained weights: cumulative bounds, searched by comparison on the same ticket
-    bounds, cum = [], 0
-    for w in ints:
-        cum += w
-        bounds.append(cum)
-    t = F.pmod(h, F.lit(total))
-    idx = F.size(F.filter(literal_array(bounds), lambda b: b <= t))
-    return F.element_at(literal_array(list(values)), (idx + 1).cast("int"))
+    slot = F.pmod(h, F.lit(n))
+    ticket = F.pmod(F.floor(h / F.lit(n)), F.lit(total))
+    other = ticket >= F.element_at(literal_array(limits), (slot + 1).cast("int"))
+    return F.element_at(literal_array([*values, *(values[i] for i in others)]), (slot + 1 + other.cast("int") * n).cast("int"))
 
 
 def normal(key, tag: str, seed: int = 42) -> Column:
@@ -186,26 +188,16 @@ def seasonal_segments(start: dt.date, end: dt.date, month_weights: Sequence[floa
     return segs, cum
 
 
-def seasonal_day_table(start: dt.date, end: dt.date, month_weights: Sequence[float]) -> list[int]:
-    """Day offsets from ``start``, each repeated by its month's integer weight (the ticket table)."""
-    segs, _ = seasonal_segments(start, end, month_weights)
-    table = []
-    for off, days, w, _ in segs:
-        for d in range(days):
-            table.extend([off + d] * w)
-    return table
-
-
 def seasonal_date(key, start: dt.date, end: dt.date, month_weights: Sequence[float], tag: str, seed: int = 42) -> Column:
     """Day in ``[start, end)`` with each day's probability proportional to its month's weight.
 
-    Each day holds as many tickets as its month's integer weight (18,273 for 2020-2024 with
-    the default weights); the row's hash picks a ticket from the table, a plan literal.
+    A calendar month of the period is drawn by the weight of all its days, then a day uniform within it.
     """
-    table = seasonal_day_table(start, end, month_weights)
-    if len(table) > 4 * MAX_TICKETS:
-        raise ValueError("period and weights give too large a ticket table; use coarser weights")
-    return F.date_add(F.lit(start), _ticket_lookup(hash52(key, tag, seed), table))
+    segments, _ = seasonal_segments(start, end, month_weights)
+    # first day and number of days of a month, in one integer
+    month = weighted_choice(key, [first * 32 + days for first, days, _, _ in segments], [days * w for _, days, w, _ in segments], tag, seed)
+    day = F.pmod(hash52(key, tag + "#day", seed), month % 32)
+    return F.date_add(F.lit(start), (F.floor(month / 32) + day).cast("int"))
 
 
 def date_between(key, lo, hi, tag: str, seed: int = 42) -> Column:
