@@ -18,8 +18,3 @@ def distinct_by_key(df: DataFrame, key: str, cluster_by: str | None = None) -> D
     if cluster_by is None or cluster_by == key:
         return df.dropDuplicates([key])
     return df.repartition(F.col(cluster_by)).dropDuplicates([cluster_by, key])
-
-
-def exact_distinct(df: DataFrame) -> DataFrame:
-    """Distinct rows comparing every column (NULLs equal to each other)."""
-    return df.distinct()

@@ -1,43 +1,22 @@
-"""Join helpers: broadcast only behind a size check."""
+"""Broadcasting the small side of a join by its planned size in bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension is shipped to every task instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Planned size up to which a table is sent to every task instead of being shuffled.
+BROADCAST_BYTES = 16 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded however large the
-    input is.  Beyond the bound the join falls back to a shuffle join planned by Spark.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1`` rows)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark's statistics put ``df`` at no more than BROADCAST_BYTES; no job is run."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_BYTES
 
 
-def maybe_broadcast(df: DataFrame, small: bool | None) -> DataFrame:
-    """Broadcast when the caller has checked that ``df`` (or the table it is derived from and no
-    larger than) is small; with ``None`` the size is checked here."""
-    if small is None:
-        return bounded_broadcast(df)
-    return F.broadcast(df) if small else df
+def maybe_broadcast(df: DataFrame, small: bool | None = None) -> DataFrame:
+    """Broadcast ``df`` if it is small; otherwise Spark chooses the join.
 
-
-def join_fact_dim(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Equi-join of a large table to a dimension, broadcasting the dimension when it is small."""
-    return fact.join(bounded_broadcast(dim, max_rows), on, how)
-
-
-def join_fact_fact(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Equi-join of two large tables; Spark plans a sort-merge join on the key."""
-    return left.join(right, on, how)
+    ``small`` is the answer for a table that ``df`` is derived from and no larger than.
+    """
+    return F.broadcast(df) if (is_small(df) if small is None else small) else df

@@ -16,7 +16,7 @@ from motorlake.functions.rules import (
     base_name, div_half_up, format_code, keyword_rule, nip_valid, pesel_valid, ratio_half_up, to_cents,
 )
 from motorlake.operators.dedup import distinct_by_key
-from motorlake.operators.joins import bounded_broadcast
+from motorlake.operators.joins import maybe_broadcast
 from motorlake.operators.numbering import exclusive_prefix
 from motorlake.sources.schemas import (
     CORE_FACTS, CORE_TABLES, FOREIGN_KEYS, SHOP_ROLES, WORKSHOP_ROLES, ForeignKey, key_of,
@@ -293,7 +293,7 @@ UNION ALL SELECT 'fact_invoices', 'rok_miesiac', COUNT(data_wystawienia),
 
 def staff_site_consistency(work_orders: DataFrame, sales: DataFrame, employees: DataFrame) -> DataFrame:
     """Each order's mechanic and each sale's seller must be an employee of the same site in the right group."""
-    staff = bounded_broadcast(
+    staff = maybe_broadcast(
         employees.select(F.col("employee_id").alias("__emp"), F.col("location_id").alias("__site"), "stanowisko")
         .dropDuplicates(["__emp"])
     )

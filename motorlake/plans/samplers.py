@@ -15,7 +15,7 @@ from motorlake.functions.sampling import (
 )
 from motorlake.config import SEASONAL_MONTH_WEIGHTS
 from motorlake.functions.rules import from_cents
-from motorlake.operators.joins import bounded_broadcast
+from motorlake.operators.joins import maybe_broadcast
 from motorlake.operators.keys import fk_correlated
 from motorlake.operators.numbering import dense_rank_index, fan_out
 from motorlake.sources.schemas import SHOP_ROLES, WORKSHOP_ROLES
@@ -68,7 +68,7 @@ def sample_products_per_site(locations: DataFrame, products: DataFrame, k: int =
     sites = locations.select("location_id").where(F.col("location_id").isNotNull()).distinct()
     picks = sites.select("location_id", F.explode(sample_positions("location_id", n, k, "sample_distinct", seed))
                          .alias("__pos"))
-    chosen = picks.join(bounded_broadcast(pool), "__pos")
+    chosen = picks.join(maybe_broadcast(pool), "__pos")
     drawn = chosen.groupBy("location_id").agg(F.sort_array(F.collect_list("product_id")).alias("produkty"))
     return sites.join(drawn, "location_id", "left").select(
         "location_id", F.coalesce(F.col("produkty"), F.array().cast("array<bigint>")).alias("produkty")
