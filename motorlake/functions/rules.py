@@ -136,7 +136,7 @@ def pesel_valid(value) -> Column:
     s = _col(value)
     total = sum(_digit(s, i + 1) * w for i, w in enumerate(PESEL_WEIGHTS))
     check = F.pmod(F.lit(10) - F.pmod(total, F.lit(10)), F.lit(10))
-    shape = s.rlike(r"^[0-9]{11}$")
+    shape = s.rlike(r"^[0-9]{11}\z")
     return F.when(shape, check == _digit(s, 11)).otherwise(F.lit(False))
 
 
@@ -144,5 +144,5 @@ def nip_valid(value) -> Column:
     """True when the text is exactly 10 ASCII digits and the weighted sum mod 11 equals the last."""
     s = _col(value)
     total = sum(_digit(s, i + 1) * w for i, w in enumerate(NIP_WEIGHTS))
-    shape = s.rlike(r"^[0-9]{10}$")
+    shape = s.rlike(r"^[0-9]{10}\z")
     return F.when(shape, F.pmod(total, F.lit(11)) == _digit(s, 10)).otherwise(F.lit(False))

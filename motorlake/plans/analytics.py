@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from motorlake.functions.rules import from_cents, ratio_half_up, to_cents
 from motorlake.functions.sampling import bernoulli
 from motorlake.operators.dedup import distinct_by_key
-from motorlake.operators.joins import bounded_broadcast
+from motorlake.operators.joins import maybe_broadcast
 
 # ---------------------------------------------------------------------------------------------
 # Shop revenue
@@ -82,7 +82,7 @@ def top_products_by_revenue(sales_items: DataFrame, products: DataFrame, k: int
         F.sum("ilosc").alias("sztuki"),
         F.sum(to_cents("wartosc_brutto")).alias("brutto_c"),
     )
-    names = bounded_broadcast(products.select("product_id", "nazwa"))
+    names = maybe_broadcast(products.select("product_id", "nazwa"))
     return (
         per_product.join(names, "product_id")
         .orderBy(F.desc("brutto_c"), F.asc("product_id"))
@@ -253,7 +253,7 @@ def mechanic_workload(work_orders: DataFrame, order_items: DataFrame, employees:
             from_cents(F.coalesce(F.sum("brutto_c"), F.lit(0))).alias("brutto"),
         )
     )
-    staff = bounded_broadcast(
+    staff = maybe_broadcast(
         employees.select(F.col("employee_id").alias("mechanic_id"), "location_id", "stanowisko").dropDuplicates(["mechanic_id"])
     )
     return per_mechanic.join(staff, "mechanic_id", "left").select(
@@ -288,8 +288,8 @@ def service_mix_by_make(order_items: DataFrame, work_orders: DataFrame, vehicles
         per_order.join(orders, "work_order_id")
         .groupBy("vehicle_id", "service_id").agg(F.sum("n").alias("n"))
     )
-    makes = bounded_broadcast(vehicles.select("vehicle_id", "marka").dropDuplicates(["vehicle_id"]))
-    names = bounded_broadcast(services.select("service_id", "nazwa").dropDuplicates(["service_id"]))
+    makes = maybe_broadcast(vehicles.select("vehicle_id", "marka").dropDuplicates(["vehicle_id"]))
+    names = maybe_broadcast(services.select("service_id", "nazwa").dropDuplicates(["service_id"]))
     return (
         per_vehicle.join(makes, "vehicle_id").join(names, "service_id")
         .groupBy("marka", "nazwa").agg(F.sum("n").cast("long").alias("ilosc"))
@@ -312,7 +312,7 @@ def top_locations_by_revenue(work_orders: DataFrame, order_items: DataFrame, loc
     """The ``k`` towns with most gross work-order line revenue; counts lines, cancelled orders included."""
     per_order = _order_line_totals(order_items)
     orders = distinct_by_key(work_orders.select("work_order_id", "location_id"), "work_order_id")
-    towns = bounded_broadcast(locations.select("location_id", "miasto"))
+    towns = maybe_broadcast(locations.select("location_id", "miasto"))
     return (
         per_order.join(orders, "work_order_id").join(towns, "location_id")
         .groupBy("miasto")
@@ -357,7 +357,7 @@ def popular_services(order_items: DataFrame, services: DataFrame) -> DataFrame:
         order_items.where(F.col("typ_pozycji") == "usluga").select("wo_item_id", "service_id"), "wo_item_id"
     )
     per_service = lines.groupBy("service_id").agg(F.count(F.lit(1)).alias("n"))
-    names = bounded_broadcast(services.select("service_id", "nazwa"))
+    names = maybe_broadcast(services.select("service_id", "nazwa"))
     return (
         per_service.join(names, "service_id")
         .groupBy("nazwa").agg(F.sum("n").cast("long").alias("ilosc"))
@@ -384,7 +384,7 @@ def rating_by_location(feedback: DataFrame, locations: DataFrame) -> DataFrame:
     per_site = fb.groupBy("location_id").agg(
         F.sum("ocena").alias("s"), F.count("ocena").alias("c"), F.count(F.lit(1)).alias("n")
     )
-    towns = bounded_broadcast(locations.select("location_id", "miasto"))
+    towns = maybe_broadcast(locations.select("location_id", "miasto"))
     return (
         per_site.join(towns, "location_id")
         .groupBy("miasto").agg(F.sum("s").alias("s"), F.sum("c").alias("c"), F.sum("n").alias("n"))
@@ -436,20 +436,25 @@ FROM g
 
 def clean_town(text) -> "F.Column":
     """Town text without surrounding white space; NULL when nothing is left."""
-    t = F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"^\s+|\s+$", "")
+    t = F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"(?U)^\s+|\s+\z", "")
     return F.when(t != "", t)
 
 
+def folded(text) -> "F.Column":
+    """Text for comparison without case; going through capitals also equates spellings such as ß and ss."""
+    return F.lower(F.upper(text))
+
+
 def customers_by_town(customers: DataFrame, locations: DataFrame) -> DataFrame:
     """Customers and firms per home town, spellings matched case-insensitively to the site towns."""
-    towns = bounded_broadcast(
-        locations.select(F.lower(F.col("miasto")).alias("klucz"), F.col("miasto").alias("miasto_lok"))
+    towns = maybe_broadcast(
+        locations.select(folded("miasto").alias("klucz"), F.col("miasto").alias("miasto_lok"))
         .dropDuplicates(["klucz"])
     )
     c = distinct_by_key(customers.select("customer_id", "miasto", "typ_klienta"), "customer_id")
     c = c.select("customer_id", "typ_klienta", clean_town("miasto").alias("t"))
     return (
-        c.join(towns, F.lower(c["t"]) == towns["klucz"], "left")
+        c.join(towns, folded(c["t"]) == towns["klucz"], "left")
         .select(F.coalesce(F.col("miasto_lok"), F.lower(F.col("t"))).alias("miasto"), "typ_klienta")
         .groupBy("miasto")
         .agg(F.count(F.lit(1)).alias("klienci"), F.count_if(F.col("typ_klienta") == "firma").alias("firmy"))

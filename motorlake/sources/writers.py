@@ -8,6 +8,7 @@ of every task writing a small file into every month.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorlake.sources.schemas import PARTITION_COLS, SCHEMAS
 
@@ -50,14 +51,24 @@ def write_partitioned(df: DataFrame, path: str, cols=PARTITION_COLS, max_records
     w.parquet(path)
 
 
+def _texts(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if kind == "string"]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed UTF-8 CSV part files; NULL is written as ``\\N`` and '' as ``""`` so both survive."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Headed UTF-8 CSV part files in which NULL, '' and every text survive.
+
+    NULL is written as ``\\N`` and '' as ``""``; a text that starts with a backslash gets a second one, so no
+    text looks like NULL.
+    """
+    marked = {c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in _texts(df)}
+    df.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read CSV written by :func:`write_csv` with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[table]).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(SCHEMAS[table]).options(**CSV_OPTIONS).csv(path)
+    return df.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)) for c in _texts(df)})
 
 
 def write_table(df: DataFrame, path: str, table: str, fmt: str = "parquet", partitioned: bool | None = None) -> None:
