@@ -233,7 +233,9 @@ def product_catalogue(products: DataFrame) -> tuple[DataFrame, DataFrame]:
     # the maker list is a small catalogue, so one ordered window over it is bounded
     makers = products.select("producent").where(F.col("producent").isNotNull()).distinct()
     makers = makers.select("producent", (F.dense_rank().over(Window.orderBy("producent")) - 1).alias("maker_id"))
-    return base, makers.select("maker_id", "producent")
+    # the first maker is listed twice, so a base product can get two variants of it
+    again = makers.where("maker_id = 0").select("producent", F.lit(-1).alias("maker_id"))
+    return base, makers.union(again).select((F.col("maker_id") + 1).alias("maker_id"), "producent")
 
 
 def generate_products(base: DataFrame, makers: DataFrame, cfg: GenConfig) -> DataFrame:
@@ -269,8 +271,8 @@ def generate_products(base: DataFrame, makers: DataFrame, cfg: GenConfig) -> Dat
 
 
 def generate_services(catalogue: DataFrame) -> DataFrame:
-    """The fixed service catalogue with codes rebuilt from ids; no randomness."""
-    df = catalogue.select(
+    """The service catalogue in its stored order, with new gap-free ids and codes; no randomness."""
+    df = dense_rank_index(catalogue, "service_id", "position").withColumn("service_id", F.col("position") + 1).select(
         "service_id", format_code("SRV-", "service_id", 3).alias("service_code"), "nazwa", "kategoria",
         "cena_min_netto", "cena_max_netto", "szacowany_czas_min", F.lit(True).alias("czy_aktywna"),
     )
@@ -425,13 +427,16 @@ def generate_invoices(spark: SparkSession, locations: DataFrame, cfg: GenConfig)
     return _conform(df, "fact_invoices")
 
 
-def generate_payments(spark: SparkSession, cfg: GenConfig) -> DataFrame:
-    """Payments of random invoices: seasonal day, log-normal amount, method, status and a token."""
+def generate_payments(spark: SparkSession, cfg: GenConfig, invoices: int | None = None) -> DataFrame:
+    """Payments of random invoices: seasonal day, log-normal amount, method, status and a token.
+
+    With ``invoices``, the number of stored invoices, there are as many payments as that.
+    """
     s, k = cfg.seed, "payment_id"
-    base = _range(spark, cfg, cfg.rows("fact_payments"), k)
+    base = _range(spark, cfg, invoices or cfg.rows("fact_payments"), k)
     day = _seasonal(k, "pay.dzien", cfg)
     df = base.select(
-        k, fk_dense(k, cfg.rows("fact_invoices"), "pay.invoice", s).alias("invoice_id"), day.alias("data_platnosci"),
+        k, fk_dense(k, invoices or cfg.rows("fact_invoices"), "pay.invoice", s).alias("invoice_id"), day.alias("data_platnosci"),
         from_cents(clipped_lognormal_cents(k, 4.5, 1.0, 5, 60_000, "pay.kwota", s)).alias("kwota"),
         _wc(k, vocab.PAYMENT_METHODS, "pay.metoda", cfg).alias("metoda_platnosci"),
         _wc(k, vocab.PAYMENT_STATUS, "pay.status", cfg).alias("status"),

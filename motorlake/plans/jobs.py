@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.config import BASE_ROWS, GenConfig
-from motorlake.plans import analytics, audits, checks, generate, samplers
+from motorlake.plans import analytics, audits, checks, generate, operations, samplers
 from motorlake.sources.readers import TableSet
 from motorlake.sources.schemas import CORE_FACTS, CORE_TABLES, FOREIGN_KEYS
 
@@ -326,3 +326,38 @@ def generate_customer_feedback(spark: SparkSession, root: str) -> DataFrame:
 def generate_employee_schedules(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return generate.generate_employee_schedules(spark, t["dim_employees"], scale_of(t))
+
+
+def generate_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_vehicles(spark, scale_of(_t(spark, root)))
+
+
+def generate_products(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_products(*generate.product_catalogue(_t(spark, root)["dim_products"]), GenConfig())
+
+
+def generate_services(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_services(_t(spark, root)["dim_services"])
+
+
+def generate_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return generate.generate_payments(spark, GenConfig(), t["fact_invoices"].select("invoice_id").distinct().count())
+
+
+def generate_loyalty_program(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_loyalty_program(spark, scale_of(_t(spark, root)))
+
+
+# ---- stock, purchasing and service history ----------------------------------------------------
+
+def inventory_balance_by_site(spark: SparkSession, root: str) -> DataFrame:
+    return operations.inventory_balance_by_site(_t(spark, root)["fact_inventory_movements"])
+
+
+def purchase_delivery_delays(spark: SparkSession, root: str) -> DataFrame:
+    return operations.purchase_delivery_delays(_t(spark, root)["fact_purchase_orders"])
+
+
+def vehicle_service_history(spark: SparkSession, root: str) -> DataFrame:
+    return operations.vehicle_service_history(_t(spark, root)["fact_work_orders"])

@@ -8,17 +8,20 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlake.operators.custom import custom_table
+from motorlake.operators.numbering import dense_rank_index
 from motorlake.plans import loads, warehouse
 from motorlake.plans.jobs import scale_of
 from motorlake.session import new_run_dir, shared_dir
-from motorlake.sources import catalog, layout
+from motorlake.sources import catalog, layout, readers
 from motorlake.sources.readers import TableSet, read_partition
 from motorlake.sources.schemas import CORE_TABLES, DIMENSIONS, PARTITION_COLS, PARTITIONED, SCHEMAS
-from motorlake.sources.writers import read_csv, write_csv, write_table
+from motorlake.sources.writers import read_csv, write_csv, write_partitioned, write_table
 
 DATABASE = "warehouse"
 
@@ -111,8 +114,7 @@ def create_partitioned_table(spark: SparkSession, root: str) -> DataFrame:
     """Copy the stored work orders into the catalog table ``warehouse.fact_work_orders`` by rok, miesiac."""
     table = "fact_work_orders"
     df = _raw(spark, root)[table]
-    out = catalog.create_table_as(spark, df, f"{_database(spark)}.{table}", partition_by=PARTITION_COLS,
-                                  path=f"{new_run_dir(spark, 'catalog')}/{table}")
+    out = catalog.create_table_as(spark, df, f"{_database(spark)}.{table}", partition_by=PARTITION_COLS)
     return out.select(*SCHEMAS[table].fieldNames())
 
 
@@ -137,24 +139,41 @@ def read_month_partition(spark: SparkSession, root: str, year: int = 2023, month
     return read_partition(spark, out, table, year, month)
 
 
-def zorder_work_orders(spark: SparkSession, root: str, files_per_partition: int = 8) -> DataFrame:
-    """Rewrite the work-order table clustered on (location_id, customer_id) and swap the catalog to it.
-
-    The file size is chosen so that an average year-month folder holds about
-    ``files_per_partition`` files.
-    """
+def zorder_work_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the work-order table clustered on (location_id, customer_id) and swap the catalog to it."""
     table = "fact_work_orders"
     base = new_run_dir(spark, "zorder")
     name = f"{_database(spark)}.{table}"
     current = catalog.create_table_as(spark, _raw(spark, root)[table], name, PARTITION_COLS, f"{base}/{table}")
-    months = current.select(*PARTITION_COLS).distinct().count()
-    rows = current.count()
-    per_file = max(1, rows // max(1, months * files_per_partition))
-    layout.zorder_rewrite(current, f"{base}/{table}__zorder", rows_per_file=per_file)
+    layout.zorder_rewrite(current, f"{base}/{table}__zorder")
     swapped = catalog.swap_location(spark, name, f"{base}/{table}__zorder", SCHEMAS[table], PARTITION_COLS)
     return swapped.select(*SCHEMAS[table].fieldNames())
 
 
+def sql_on_files(spark: SparkSession, root: str, query: str = "SELECT * FROM {table}", table: str = "dim_locations") -> DataFrame:
+    """Run SQL straight on a stored table's files; ``{table}`` in the query stands for their path."""
+    return readers.sql_on_files(spark, f"{root}/{table}.parquet", query)
+
+
+def inspections(spark: SparkSession, root: str, slice_rows: int = 200_000) -> DataFrame:
+    """A table of yearly inspections, one per stored vehicle, made slice by slice by a callback and stored by month."""
+    vehicles = dense_rank_index(_raw(spark, root)["dim_vehicles"].select("vehicle_id").distinct(), "vehicle_id", "position")
+    total = vehicles.count()
+
+    def make(rows: int, offset: int, seed: int) -> pd.DataFrame:
+        number = np.arange(offset + 1, offset + rows + 1)
+        day = pd.Timestamp("2024-01-01") + pd.to_timedelta(number % 366, unit="D")
+        return pd.DataFrame({"inspection_id": number, "inspection_code": [f"INS-{i:08d}" for i in number], "data_przegladu": day.date,
+                             "rok": day.year.astype("int32"), "miesiac": day.month.astype("int32")})
+
+    made = custom_table(spark, total, "inspection_id long, inspection_code string, data_przegladu date, rok int, miesiac int", make, slice_rows)
+    rows = made.join(vehicles, F.col("inspection_id") == F.col("position") + 1)
+    columns = ["inspection_id", "vehicle_id", "inspection_code", "data_przegladu", "rok", "miesiac"]
+    out = f"{new_run_dir(spark, 'custom')}/fact_inspections"
+    write_partitioned(rows.select(*columns), out)
+    return spark.read.parquet(out).select(*columns)
+
+
 def export_csv(spark: SparkSession, root: str) -> DataFrame:
     """Feedback exported as headed CSV and read back with the same options and declared schema."""
     table = "fact_customer_feedback"

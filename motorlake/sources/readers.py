@@ -47,7 +47,7 @@ def read_partition(spark: SparkSession, path: str, table: str, year: int, month:
     return df.where((F.col(PARTITION_COLS[0]) == year) & (F.col(PARTITION_COLS[1]) == month))
 
 
-def sql_on_files(spark: SparkSession, path: str, columns: str = "*") -> DataFrame:
-    """Select straight from a Parquet path with SQL, without declaring a table."""
+def sql_on_files(spark: SparkSession, path: str, query: str = "SELECT * FROM {table}") -> DataFrame:
+    """Run SQL straight on a Parquet path, which ``{table}`` stands for; nothing is declared or copied."""
     escaped = path.replace("`", "``")
-    return spark.sql(f"SELECT {columns} FROM parquet.`{escaped}`")
+    return spark.sql(query.replace("{table}", f"parquet.`{escaped}`"))

@@ -184,7 +184,7 @@ def test_sql_on_files_reads_a_parquet_path(spark, sf0001):
     from motorlake.sources.readers import sql_on_files
 
     path = os.path.join(sf0001, "fact_work_orders.parquet")
-    got = sql_on_files(spark, path, "COUNT(*) AS n, COUNT(DISTINCT work_order_id) AS k").first()
+    got = sql_on_files(spark, path, "SELECT COUNT(*) AS n, COUNT(DISTINCT work_order_id) AS k FROM {table}").first()
     src = TableSet(spark, sf0001)["fact_work_orders"]
     assert (got.n, got.k) == (src.count(), src.select("work_order_id").distinct().count())
 
