@@ -14,8 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A run of at least twelve such characters with a digit or a capital after a small letter.
-CANDIDATE = r"(?<![\w+/=.-])(?=[\w+/=.-]*?(?:[0-9]|[a-z][A-Z]))[\w+/=.-]{12,}"
+# A run of at least twelve such characters with a digit or a capital after a small letter, and its padding.
+CANDIDATE = r"(?<![\w+/.-])(?=[\w+/.-]*?(?:[0-9]|[a-z][A-Z]))[\w+/.-]{12,}={0,2}"
 CONTEXT = 60
 
 _KEY_WORDS = "token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|bearer|authorization|auth|signing"
