@@ -441,8 +441,8 @@ def clean_town(text) -> "F.Column":
 
 
 def folded(text) -> "F.Column":
-    """Text for comparison without case; going through capitals also equates spellings such as ß and ss."""
-    return F.lower(F.upper(text))
+    """Text for comparison without case: capitals, which unlike small letters also equate ß and ss."""
+    return F.upper(text)
 
 
 def customers_by_town(customers: DataFrame, locations: DataFrame) -> DataFrame:

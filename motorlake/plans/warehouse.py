@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.config import GenConfig
 from motorlake.plans import generate as g
-from motorlake.sources.readers import read_table
-from motorlake.sources.schemas import ALL_TABLES, PARTITION_COLS, PARTITIONED, key_of
+from motorlake.sources.readers import if_stored, read_table
+from motorlake.sources.schemas import ALL_TABLES, PARTITION_COLS, PARTITIONED, SCHEMAS
 from motorlake.sources.writers import SUPPORTED_FORMATS, read_csv, write_csv, write_parquet, write_partitioned
 
 MANIFEST = "_manifest"
@@ -78,42 +78,33 @@ def table_builders(spark: SparkSession, cfg: GenConfig, cat: Catalogues, root: s
     }
 
 
-def _fingerprint(df: DataFrame, key: str, by=()) -> DataFrame:
-    """Row count and a sum of key hashes, per ``by`` group (one row when ``by`` is empty)."""
-    h = F.sum(F.xxhash64(F.col(key)).cast("decimal(38,0)")).alias("__sum")
-    aggs = [F.count(F.lit(1)).alias("__n"), h]
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+def _fingerprint(df: DataFrame, table: str, by=()) -> DataFrame:
+    """Row count and a sum of row hashes, per ``by`` group (one row when ``by`` is empty)."""
+    row = F.xxhash64(*(F.col(c) for c in SCHEMAS[table].fieldNames()))
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"), F.sum(row.cast("decimal(38,0)")).alias("__sum"))
 
 
-def _manifest_entries(spark: SparkSession, root: str, cfg: GenConfig, fmt: str = "parquet") -> dict[str, int]:
-    """Finished tables recorded for this config (a missing manifest means none)."""
-    try:
-        rows = (spark.read.schema("tabela string, wiersze bigint, config string")
-                .option("recursiveFileLookup", "true").json(f"{root}/{MANIFEST}").collect())
-    except Exception:
-        return {}
-    fp = _config_id(cfg, fmt)
-    return {r["tabela"]: r["wiersze"] for r in rows if r["config"] == fp}
+def _manifest_entries(spark: SparkSession, root: str, config: str) -> dict[str, int]:
+    """Finished tables recorded for this configuration (a missing manifest means none)."""
+    stored = if_stored(lambda: spark.read.schema("tabela string, wiersze bigint, config string")
+                       .option("recursiveFileLookup", "true").json(f"{root}/{MANIFEST}"))
+    return {} if stored is None else {r["tabela"]: r["wiersze"] for r in stored.where(F.col("config") == config).collect()}
 
 
-def _config_id(cfg: GenConfig, fmt: str = "parquet") -> str:
-    return json.dumps({"scale": str(cfg.scale), "seed": cfg.seed, "start": str(cfg.start), "end": str(cfg.end),
-                       "weights": list(cfg.month_weights), "format": fmt}, sort_keys=True)
+def _config_id(cfg: GenConfig, cat: Catalogues, fmt: str) -> str:
+    """Every setting of a build and a checksum of each catalogue it draws from."""
+    sources = {name: str(df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()[0]) for name, df in vars(cat).items()}
+    return json.dumps({"settings": asdict(cfg), "catalogues": sources, "format": fmt}, sort_keys=True, default=str)
 
 
-def _record(spark: SparkSession, root: str, table: str, rows: int, cfg: GenConfig, fmt: str = "parquet") -> None:
+def _record(spark: SparkSession, root: str, table: str, rows: int, config: str) -> None:
     """Write one manifest entry as its own small file (a table's entry is replaced on rewrite)."""
-    spark.createDataFrame([(table, rows, _config_id(cfg, fmt))], "tabela string, wiersze bigint, config string") \
+    spark.createDataFrame([(table, rows, config)], "tabela string, wiersze bigint, config string") \
         .coalesce(1).write.mode("overwrite").json(f"{root}/{MANIFEST}/{table}")
 
 
 def _stored_or_none(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame | None:
-    try:
-        df = read_csv(spark, path, table) if fmt == "csv" else read_table(spark, path, table)
-        df.limit(1).collect()
-        return df
-    except Exception:
-        return None
+    return if_stored(lambda: read_csv(spark, path, table) if fmt == "csv" else read_table(spark, path, table))
 
 
 def complete_table(spark: SparkSession, root: str, table: str, expected: DataFrame,
@@ -127,22 +118,21 @@ def complete_table(spark: SparkSession, root: str, table: str, expected: DataFra
     if fmt not in SUPPORTED_FORMATS:
         raise ValueError(f"unknown format {fmt!r}; use one of {SUPPORTED_FORMATS}")
     path = f"{root}/{table}"
-    key = key_of(table)
     stored = _stored_or_none(spark, path, table, fmt)
     if fmt == "csv":
         if stored is not None:
-            same = _fingerprint(expected, key).join(_fingerprint(stored, key), ["__n", "__sum"], "left_semi").count()
+            same = _fingerprint(expected, table).join(_fingerprint(stored, table), ["__n", "__sum"], "left_semi").count()
             if same == 1:
                 return stored.count(), False
         write_csv(expected, path)
         return read_csv(spark, path, table).count(), True
     if table in PARTITIONED:
         cols = list(PARTITION_COLS)
-        want = _fingerprint(expected, key, cols)
+        want = _fingerprint(expected, table, cols)
         if stored is None:
             write_partitioned(expected, path)
         else:
-            have = _fingerprint(stored, key, cols)
+            have = _fingerprint(stored, table, cols)
             diff = want.join(have, cols, "full_outer").where(
                 ~(want["__n"].eqNullSafe(have["__n"]) & want["__sum"].eqNullSafe(have["__sum"]))
             ).select(*cols)
@@ -162,7 +152,7 @@ def complete_table(spark: SparkSession, root: str, table: str, expected: DataFra
                 write_partitioned(expected, path)
         return read_table(spark, path, table).count(), True
     if stored is not None:
-        same = _fingerprint(expected, key).join(_fingerprint(stored, key), ["__n", "__sum"], "left_semi").count()
+        same = _fingerprint(expected, table).join(_fingerprint(stored, table), ["__n", "__sum"], "left_semi").count()
         if same == 1:
             return stored.count(), False
     write_parquet(expected, path)
@@ -173,8 +163,8 @@ def resume_build(spark: SparkSession, root: str, cfg: GenConfig, cat: Catalogues
                  parallel_tables: int = 4, fmt: str = "parquet") -> DataFrame:
     """Complete (or start) a build under ``root``: ``(tabela, wiersze, stan)`` per table.
 
-    A table recorded in the manifest for this config is 'kept' without reading it; any other
-    table is checked against the generator and completed ('rebuilt' when something was
+    A table recorded in the manifest for these settings and catalogues is 'kept' if its files still hold
+    the recorded number of rows; any other table is checked against the generator and completed ('rebuilt' when something was
     written, 'kept' when the stored files already matched).  Rerunning reports every table
     'kept' with the same row counts.
 
@@ -183,16 +173,19 @@ def resume_build(spark: SparkSession, root: str, cfg: GenConfig, cat: Catalogues
     tables are completed as concurrent Spark jobs, which keeps executors busy between small
     jobs.
     """
-    done = _manifest_entries(spark, root, cfg, fmt)
+    config = _config_id(cfg, cat, fmt)
+    done = _manifest_entries(spark, root, config)
     builders = table_builders(spark, cfg, cat, root, fmt)
     status: dict[str, tuple[int, str]] = {}
 
     def finish(table: str) -> None:
         if table in done:
-            status[table] = (done[table], "kept")
-            return
+            stored = _stored_or_none(spark, f"{root}/{table}", table, fmt)
+            if stored is not None and stored.count() == done[table]:
+                status[table] = (done[table], "kept")
+                return
         rows, wrote = complete_table(spark, root, table, builders[table](), fmt)
-        _record(spark, root, table, rows, cfg, fmt)
+        _record(spark, root, table, rows, config)
         status[table] = (rows, "rebuilt" if wrote else "kept")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:

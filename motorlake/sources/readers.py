@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,16 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in schema.fieldNames()])
 
 
+def if_stored(read) -> DataFrame | None:
+    """The table that ``read()`` gives, or None if its path does not exist; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class TableSet:
     """A folder of warehouse tables.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motorlake.sources.readers import read_table
+from motorlake.sources.readers import if_stored, read_table
 from motorlake.sources.schemas import PARTITION_COLS, SCHEMAS, key_of
 from motorlake.sources.writers import write_partitioned
 
@@ -42,15 +42,6 @@ def _months_filter(months) -> "F.Column":
     return cond
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = read_table(spark, path, TABLE)
-        df.limit(1).collect()
-        return df
-    except Exception:
-        return None
-
-
 def append_new_sales(batch: DataFrame, table_path: str) -> list[tuple[int, int]]:
     """Append the batch's sales that are not stored yet; returns the year-months the batch touches."""
     spark = batch.sparkSession
@@ -58,7 +49,7 @@ def append_new_sales(batch: DataFrame, table_path: str) -> list[tuple[int, int]]
     rows = batch.dropDuplicates([key]).persist(StorageLevel.MEMORY_AND_DISK)
     months = [(r[0], r[1]) for r in rows.select(*PARTITION_COLS).distinct().collect()]  # at most one per month
     if months:
-        stored = _stored(spark, table_path)
+        stored = if_stored(lambda: read_table(spark, table_path, TABLE))
         if stored is not None:
             seen = stored.where(_months_filter(months)).select(key)
             rows_new = rows.join(seen, key, "left_anti")

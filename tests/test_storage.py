@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from motorlake.config import GenConfig
-from motorlake.plans import loads, warehouse
+from motorlake.plans import loads, storage_jobs, warehouse
 from motorlake.sources import catalog, layout
 from motorlake.sources.readers import TableSet, read_partition, read_table
 from motorlake.sources.schemas import SCHEMAS
@@ -30,13 +30,13 @@ def test_csv_round_trip_keeps_nulls_empties_and_text(spark, odd_dir):
     # made-up comments for the test: quotes, commas, line breaks, emoji, spaces and a long text
     extra = spark.createDataFrame(
         [(10**9 + i, 1, 1, 1, None, 5, txt, "cena", "email") for i, txt in enumerate(
-            ['', None, 'a, "b"\nc', '  spaced  ', 'zażółć 🚗', 'x' * 5000, '\\N literal'])],
+            ['', None, 'a, "b"\nc', '  spaced  ', 'zażółć 🚗', 'x' * 5000, '\\N literal', '\\N', '\\', '\\\\N'])],
         SCHEMAS["fact_customer_feedback"])
     df = src.unionByName(extra)
     out = os.path.join(_tmp(), "fb")
     write_csv(df, out)
     back = read_csv(spark, out, "fact_customer_feedback")
-    assert _rows(back.where(F.col("komentarz") != "\\N literal")) == _rows(df.where(F.col("komentarz") != "\\N literal"))
+    assert _rows(back) == _rows(df)
     with open([os.path.join(out, f) for f in os.listdir(out) if f.endswith(".csv")][0], encoding="utf-8") as fh:
         assert fh.readline().startswith("feedback_id,")
 
@@ -53,30 +53,37 @@ def test_partitioned_layout_prunes_to_one_month(spark, sf001):
     assert _rows(part) == _rows(src.where((F.col("rok") == 2023) & (F.col("miesiac") == 11)))
 
 
-def test_zorder_files_cover_narrow_key_ranges(spark, sf001):
-    src = TableSet(spark, sf001)["fact_work_orders"]
-    out = os.path.join(_tmp(), "wo")
-    layout.zorder_rewrite(src, out, rows_per_file=4)
-    back = read_table(spark, out, "fact_work_orders")
-    assert _rows(back) == _rows(src)
-    folder = os.path.join(out, "rok=2022", "miesiac=3")
-    files = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet")]
-    assert len(files) >= 8
-
-    def ranges(col):
-        res = []
-        for f in files:
-            meta = pq.ParquetFile(f).metadata
-            idx = meta.schema.names.index(col)
-            st = [meta.row_group(i).column(idx).statistics for i in range(meta.num_row_groups)]
-            res.append((min(s.min for s in st), max(s.max for s in st)))
-        return res
-
-    for col in ("location_id", "customer_id"):
-        rs = ranges(col)
-        values = sorted({v for lo, hi in rs for v in (lo, hi)})
-        worst = max(sum(1 for lo, hi in rs if lo <= v <= hi) for v in values)
-        assert worst <= len(files) / 2, (col, worst, len(files))
+def test_zorder_lets_each_key_skip_half_of_the_files(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    src = TableSet(spark, root)["fact_work_orders"]
+    assert _rows(storage_jobs.zorder_work_orders(spark, root)) == _rows(src)
+    rows = spark.table("warehouse.fact_work_orders").select("rok", "miesiac", "location_id", "customer_id", F.input_file_name().alias("file"))
+    for key in ("location_id", "customer_id"):
+        files = rows.groupBy("rok", "miesiac", "file").agg(F.min(key).alias("lo"), F.max(key).alias("hi")).toPandas()
+        for _, month in files.groupby(["rok", "miesiac"]):
+            met = max(((month.lo <= v) & (v <= month.hi)).sum() for v in {*month.lo, *month.hi})
+            assert len(month) >= 8 and met <= len(month) / 2, (key, met, len(month))
+
+
+def test_copied_catalog_table_is_managed(spark, sf0001):
+    storage_jobs.create_partitioned_table(spark, sf0001)
+    facts = {r[0]: r[1] for r in spark.sql("DESCRIBE EXTENDED warehouse.fact_work_orders").collect()}
+    assert facts["Type"] == "MANAGED"
+
+
+def test_build_replaces_rows_of_other_settings_and_lost_files(spark, sf0001):
+    t, root, tables = TableSet(spark, sf0001), os.path.join(_tmp(), "build"), ("dim_customers", "dim_locations", "fact_payments")
+    cat = warehouse.Catalogues(t["dim_locations"], t["dim_services"], t["dim_products"])
+    first, second = GenConfig(scale=0.0002), GenConfig(scale=0.0002, seed=7)
+    warehouse.resume_build(spark, root, first, cat, tables)
+    again = {r.tabela: r.stan for r in warehouse.resume_build(spark, root, second, cat, tables).collect()}
+    assert again["dim_customers"] == again["fact_payments"] == "rebuilt"
+    want = _rows(warehouse.table_builders(spark, second, cat, root)["fact_payments"]())
+    assert _rows(read_table(spark, f"{root}/fact_payments", "fact_payments")) == want
+    shutil.rmtree(os.path.join(root, "fact_payments", "rok=2022"))
+    last = {r.tabela: r.stan for r in warehouse.resume_build(spark, root, second, cat, tables).collect()}
+    assert last == {"dim_customers": "kept", "dim_locations": "kept", "fact_payments": "rebuilt"}
+    assert _rows(read_table(spark, f"{root}/fact_payments", "fact_payments")) == want
 
 
 def test_storage_report_matches_the_file_system(spark, sf0001):
