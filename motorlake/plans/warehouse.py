@@ -140,10 +140,10 @@ def complete_table(spark: SparkSession, root: str, table: str, expected: DataFra
             if not bad:
                 return stored.count(), False
             stale_only = {(r[0], r[1]) for r in bad}
-            # filter by the collected list, so the write does not read the folder it replaces
-            picked = F.lit(False)
-            for y, m in sorted(stale_only, key=str):
-                picked = picked | (F.col(cols[0]).eqNullSafe(F.lit(y)) & F.col(cols[1]).eqNullSafe(F.lit(m)))
+            # filter by the collected list, so the write does not read the folder it replaces; one number per
+            # month keeps the expression of the date from being repeated for every month
+            month = F.coalesce(F.col(cols[0]) * 12 + F.col(cols[1]), F.lit(-1))
+            picked = month.isin([-1 if None in part else part[0] * 12 + part[1] for part in stale_only])
             redo = expected.where(picked)
             write_partitioned(redo, path, only_partitions_present=True)
             wanted_parts = {(r[0], r[1]) for r in want.select(*cols).collect()}
