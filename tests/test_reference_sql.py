@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from motorlake.plans import analytics, audits, checks, jobs
+from motorlake.plans import analytics, audits, checks, jobs, operations
 from tests.helpers import assert_same_rows, duckdb_views
 
 PAIRS = {
@@ -43,6 +43,9 @@ PAIRS = {
     "row_counts": (jobs.row_counts, checks.ROW_COUNTS_SQL),
     "duplicate_rows_report": (jobs.duplicate_rows_report, checks.DUPLICATE_ROWS_REPORT_SQL),
     "fk_audit": (jobs.fk_audit, checks.FK_AUDIT_SQL),
+    "inventory_balance_by_site": (jobs.inventory_balance_by_site, operations.INVENTORY_BALANCE_BY_SITE_SQL),
+    "purchase_delivery_delays": (jobs.purchase_delivery_delays, operations.PURCHASE_DELIVERY_DELAYS_SQL),
+    "vehicle_service_history": (jobs.vehicle_service_history, operations.VEHICLE_SERVICE_HISTORY_SQL),
 }
 
 
