@@ -9,16 +9,23 @@ from motorlake.session import new_run_dir
 
 # A group is hot when it holds more than one row in so many; there can be no more hot groups than this.
 HOT_SHARE = 1000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate table to the cluster's shared folder and read it back.
 
-    Later steps then start from files that outlive every executor.
+    Later steps then start from files that outlive every executor, so the shuffle files behind them are
+    removed as soon as the table is written.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
