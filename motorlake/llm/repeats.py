@@ -114,7 +114,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min_w
     matched = _in_other_documents(suffixes, "prefix", suffixes.count())
     places = store(matched.groupBy("doc").agg(F.collect_set("at").alias("matches")), "matches")
     windows = store(extended_windows(texts.join(places, "doc"), prefix, min_words), "windows")
-    repeated = _in_other_documents(windows, "words", windows.count())
+    repeated = store(_in_other_documents(windows, "words", windows.count()).drop("words"), "repeated")
 
     order = Window.partitionBy("doc").orderBy("at")
     gap = F.col("at") - F.lag("at").over(order) > min_words
