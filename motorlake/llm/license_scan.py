@@ -1,6 +1,6 @@
 """Scan for licence statements: a trained paragraph classifier, confirmed by comparison with templates.
 
-Texts are cut into lines and sentences.  Sparse word n-grams feed a logistic regression over licence
+Comment signs are taken off and wrapped lines joined; texts are then cut into lines and sentences.  Sparse word n-grams feed a logistic regression over licence
 families and a class for everything else; a prediction counts only if it is as sure as unknown text almost
 never is, and if the passage shares most of its word pairs with a known statement of that family.
 """
@@ -62,6 +62,24 @@ This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 Int
     "public domain": """Released under CC0 1.0
 This work has been dedicated to the public domain
 This is free and unencumbered software released into the public domain""",
+    "AGPL": """Licensed under the GNU Affero General Public License, version 3
+Released under the AGPL version 3
+SPDX-License-Identifier: AGPL-3.0-only
+You can redistribute it and/or modify it under the terms of the GNU Affero General Public License""",
+    "ISC": """Licensed under the ISC License
+SPDX-License-Identifier: ISC
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted""",
+    "EPL": """Licensed under the Eclipse Public License, version 2.0
+SPDX-License-Identifier: EPL-2.0
+This program and the accompanying materials are made available under the terms of the Eclipse Public License""",
+    "Boost": """Distributed under the Boost Software License, Version 1.0
+SPDX-License-Identifier: BSL-1.0""",
+    "zlib": """Licensed under the zlib License
+SPDX-License-Identifier: Zlib
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely""",
+    "all rights reserved": """All rights reserved
+Copyright by the author, all rights reserved
+Copyright 2020 by the publisher and its licensors, all rights reserved""",
     UNKNOWN: """Bring your driving license and a copy of the contract to the desk
 The license fee is due at the end of each month under the terms of your plan
 The company was licensed to sell food and drinks in the city
@@ -71,6 +89,7 @@ Software of this version runs on most machines without any change
 The general public may visit the work of the artist from May to June
 The public library is open to any person free of charge
 All rights to a refund end after thirty days
+The rights of guests are explained at the reserved table
 The above conditions are usual for this time of the year
 Copyright law protects the author of a work
 It was written by the free press and published in the north
@@ -80,8 +99,19 @@ She studied at MIT and later worked for the Mozilla foundation in the commons
 The Apache helicopter landed near the creative arts centre""",
 }
 # Every statement above holds one of these, so other passages cannot be confirmed and are not classified.
-MARKERS = r"licen[sc]e|copyright|permission|redistribut|public domain|released under|applicable law"
-_PASSAGES = r"(?<=[.!?;])\s+|\n\s*(?=[^a-z\s])|\n\s*\n"
+MARKERS = r"licen[sc]e|copyright|permission|redistribut|public domain|released under|applicable law|rights reserved"
+# The same in a text whose lines are still wrapped and commented.
+_WRAPPED_MARKERS = MARKERS.replace(" ", r"(?:\W|\brem\b|\bdnl\b)+")
+# Signs that open or close a line of a source comment, and line ends.
+_COMMENT_SIGNS = r"(?m)^[ \t]*(?:(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--+|>+|(?i:rem|dnl)\b)[ \t]*)+|(?:\*+/|--+>)[ \t\r]*(?=\n|\z)|[ \t\r]+(?=\n)"
+# A line goes on in the next one if that begins with a small letter, or if its own last word cannot end a statement.
+_WRAPS = r"\n(?:(?<=\S\n)[ \t]*(?=[a-z])|(?<=\b(?i:the|a|an|of|and|or|by|to|in|for|with|under|all|this|gnu|general|public|creative|rights)\n)[ \t]*(?=\S))"
+_PASSAGES = r"(?<=[.!?;])\s+|\s*\n\s*"
+
+
+def unwrapped(text: Column) -> Column:
+    """The text without comment signs, its wrapped lines joined by single spaces."""
+    return F.regexp_replace(F.regexp_replace(text, _COMMENT_SIGNS, ""), _WRAPS, " ")
 
 
 def terms(passage: Column) -> tuple[Column, Column]:
@@ -141,11 +171,13 @@ def find_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
     """One row per licence statement: ``key``, ``nth`` passage, ``licence``, ``confidence``, ``overlap`` and the ``passage``.
 
     ``overlap`` is the share of a known statement's word pairs that the passage holds.  Texts without a
-    statement, NULL and empty ones included, have no row.  Repeated rows are reported each.
+    statement, NULL and empty ones included, have no row.  Repeated rows are reported each.  Passages are given
+    without comment signs and line breaks.
     """
-    marked = F.filter(F.transform(F.split(text, _PASSAGES), lambda p, at: F.struct(at.alias("nth"), p.alias("passage"))),
+    marked = F.filter(F.transform(F.split("text", _PASSAGES), lambda p, at: F.struct(at.alias("nth"), p.alias("passage"))),
                       lambda p: F.lower(p["passage"]).rlike(MARKERS))
-    passages = (docs.filter(F.lower(text).rlike(MARKERS)).select(F.col(key).alias("key"), F.explode(marked).alias("found"))
+    passages = (docs.filter(F.lower(text).rlike(_WRAPPED_MARKERS)).select(F.col(key).alias("key"), unwrapped(F.col(text)).alias("text"))
+                .select("key", F.explode(marked).alias("found"))
                 .select("key", "found.nth", "found.passage"))
     judged = model.judge(passages).filter(F.col("confidence") >= model.least)
     known = statements(docs.sparkSession).filter(F.col("family") != UNKNOWN)

@@ -43,6 +43,30 @@ def test_licence_statements(spark, licences):
     assert {(r.doc_id, r.licence) for r in found} == {(1, "MIT"), (5, "MIT"), (6, "Apache")}
 
 
+BSD_NOTICE = """/*
+ * Copyright (c) 2020, Example Authors
+ * All rights reserved.
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are
+ * met:
+ */
+int main() { return 0; }"""
+
+
+def test_reserved_rights_and_commented_notices(spark, licences):
+    rows = [(1, "A story.\nAll rights reserved."), (2, "Copyright 2021 Example Press. All Rights Reserved"), (3, BSD_NOTICE),
+            (4, "# This file is released\n# under the\n# MIT license.\nimport os"), (5, "All seats are reserved.\nYour rights as a guest reserved a smile.")]
+    found = license_scan.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), licences).collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(1, "all rights reserved"), (2, "all rights reserved"), (3, "all rights reserved"), (3, "BSD"), (4, "MIT")}
+
+
+def test_every_statement_is_found(spark, licences):
+    known = [(i, line, family) for i, (family, line) in enumerate((f, x) for f, lines in license_scan.STATEMENTS.items() for x in lines.splitlines())]
+    found = license_scan.find_licences(spark.createDataFrame(known, "doc_id long, text string, family string"), licences).collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(i, family) for i, _, family in known if family != license_scan.UNKNOWN}
+
+
 def test_secrets(spark):
     model = secret_scan.train(secret_scan.labelled_findings(spark, 3000))
     fresh = secret_scan.labelled_findings(spark, 1000, seed=9).selectExpr("concat(before, candidate) as text", "is_secret", "path").collect()
