@@ -34,6 +34,13 @@ _SITE_WORDS = frozenset(
     "sidebar widget widgets footer cookie cookies consent gdpr notice notices notification alert popup modal overlay newsletter subscribe subscription "
     "signup login search share sharing social related recommended comment comments reply replies respond discussion disqus form pagination pager copyright "
     "toolbar complementary contentinfo hidden".split())
+# Whole classes, roles and ids that mark the same inside an article, where single words may belong to its subject.
+_SITE_NAMES = frozenset(
+    "ad ads adv advert adverts advertisement advertising ad-slot ad-container ad-banner adsbygoogle banner sponsor sponsored promo promotion menu nav navbar "
+    "navigation breadcrumb breadcrumbs sidebar widget newsletter newsletter-signup newsletter-form subscribe signup share sharing share-buttons sharedaddy "
+    "social-share social-links social-icons related related-posts related-articles recommended comment comments comment-list comments-area comment-respond "
+    "respond replies disqus disqus_thread pagination pager cookie-notice cookie-banner popup modal toolbar complementary contentinfo".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 # With one of these, a class describes the layout around the text rather than a part of the site.
 _LAYOUT_WORDS = frozenset("with has no without wrapper container layout page".split())
@@ -44,6 +51,23 @@ _CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def is_site_part(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
+    """Whether an element's class, role or id says that it belongs to the site rather than to the text.
+
+    Ids of headings and sections are made from their titles, and inline classes inside an article colour code or
+    mark terms, so neither says anything about the site.
+    """
+    names = {n.lower() for k in ("class", "role") for n in (attrs.get(k) or "").split()}
+    ident = (attrs.get("id") or "").lower()
+    titled = tag in _HEADINGS or tag == "section" or "section" in names
+    if in_article or tag == "article" or tag in _INLINE:
+        return not (in_article and tag in _INLINE) and bool((names if titled else names | {ident}) & _SITE_NAMES)
+    if titled and ident in _SITE_NAMES and tag not in _HEADINGS:
+        return True
+    words = {w.lower() for k in ("class", "role", *(() if titled else ("id",))) for w in _NAME_WORDS.findall(attrs.get(k) or "")}
+    return bool(words & (_SITE_WORDS | _HEADER_WORDS)) and not words & _LAYOUT_WORDS and tag not in ("html", "body", "main")
+
+
 class PageReader(HTMLParser):
     """Splits a page into blocks ``(region, rank, text)``; articles rank above other text."""
 
@@ -89,8 +113,7 @@ class PageReader(HTMLParser):
                 self.pop_to(*_CLOSES[tag])
         _, region, rank, out = self.stack[-1]
         words = {w.lower() for w in _NAME_WORDS.findall(names)} if names else frozenset()
-        site = _SITE_WORDS if rank else _SITE_WORDS | _HEADER_WORDS
-        if tag in _NO_TEXT or (tag == "header" and not rank) or (words & site and not words & _LAYOUT_WORDS and tag not in ("html", "body", "main")):
+        if tag in _NO_TEXT or (tag == "header" and not rank) or (names and is_site_part(tag, dict(attrs), rank > 0)):
             out = True
         if tag in _INLINE and not out:
             return

@@ -17,6 +17,13 @@ def test_page_without_article():
     assert [text for _, _, text in html_text.read_page(PAGE)[0]] == ["A & B c", "One two bold", "three end"]
 
 
+def test_site_words_inside_an_article():
+    page = """<article class="post tag-social"><h2 id="search-and-replace">Search</h2><section id="social-effects"><p>Effects</p></section>
+    <pre><code class="hljs">x = 1 <span class="hljs-comment"># one</span></code></pre><div class="share-buttons">Tweet</div><div id="comments">Nice</div></article>"""
+    assert [text for _, _, text in html_text.read_page(page)[0]] == ["Search", "Effects", "x = 1 # one"]
+    assert [text for _, _, text in html_text.read_page("<div><h2 id='related-work'>Related</h2><p>Work</p></div>")[0]] == ["Related", "Work"]
+
+
 def test_site_regions_are_removed(spark):
     pages = [(i, f"https://site.example/{i}", f"<div class='box'>Read our story of 1950</div><div class='text'><p>Page {i} tells {i * i}</p></div>") for i in range(20)]
     odd = [(90, None, None), (91, "not a url", ""), (92, "https://other.example/", "<article><p>x</p></arti"), (93, None, "<p>" + "long " * 100_000)]
