@@ -2,8 +2,8 @@
 
 The pages of a host are merged by the style of their regions, the path of tags, classes and ids that leads
 to them.  A region whose content and layout hardly change from page to page has low entropy: it belongs to
-the site, not to the page, and its branch is removed.  Where the markup itself says what a region is (menus,
-adverts, comments, or the article), that decides.
+the site, not to the page, and its branch is removed.  Markup that names a menu, an advert or comments decides
+by itself; an article or main element is a hint that its regions need less entropy to stay.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from motorlake.llm.groups import store
 
-# A region is judged from so many pages on, and removed below this importance (0: always the same, 1: never).
+# A region is judged from so many pages on, and removed below this importance (0: always the same, 1: never):
+# outside of the elements that mark main text, in <main>, and in <article>.
 MIN_PAGES = 5
-MIN_IMPORTANCE = 0.3
+MIN_IMPORTANCE = (0.3, 0.2, 0.1)
 
 _NO_TEXT = frozenset("head script style noscript template iframe object svg math canvas audio video select button textarea option form nav aside footer dialog menu".split())
 _IN_HEAD = frozenset("title meta link style script base noscript template".split())
@@ -69,7 +70,7 @@ def is_site_part(tag: str, attrs: dict[str, str | None], in_article: bool) -> bo
 
 
 class PageReader(HTMLParser):
-    """Splits a page into blocks ``(region, rank, text)``; articles rank above other text."""
+    """Splits a page into blocks ``(region, rank, text)``; the rank is 2 in an article, 1 in <main>, else 0."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -134,33 +135,31 @@ class PageReader(HTMLParser):
 
 
 def read_page(html: str) -> tuple[list[tuple[int, int, str]], dict[int, int]]:
-    """Blocks of the highest rank on the page, and the layout of each region."""
+    """Blocks of the page that its markup does not give to the site, and the layout of each region."""
     reader = PageReader()
     reader.feed(_CUT_TAG.sub("", html))
     reader.close()
     reader.flush()
-    best = max((rank for _, rank, _ in reader.blocks), default=0)
-    return [b for b in reader.blocks if b[1] == best], reader.layout
+    return reader.blocks, reader.layout
 
 
-_REGIONS = "array<struct<region: long, content: long, layout: long>>"
+_REGIONS = "array<struct<region: long, rank: long, content: long, layout: long>>"
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = pa.struct([("region", pa.int64()), ("text", pa.string())])
-    region = pa.struct([("region", pa.int64()), ("content", pa.int64()), ("layout", pa.int64())])
+    region = pa.struct([("region", pa.int64()), ("rank", pa.int64()), ("content", pa.int64()), ("layout", pa.int64())])
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
             blocks, regions = [], []
             for html in part.column(2).to_pylist():
                 found, layout = read_page(html)
-                contents: dict[int, int] = {}
+                contents: dict[tuple[int, int], int] = {}
                 for at, rank, text in found:
-                    if not rank:
-                        contents[at] = crc32(text.encode(), contents.get(at, 0))
+                    contents[at, rank] = crc32(text.encode(), contents.get((at, rank), 0))
                 blocks.append([(at, text) for at, _, text in found])
-                regions.append([(at, c, layout.get(at, 0)) for at, c in contents.items()])
+                regions.append([(at, rank, c, layout.get(at, 0)) for (at, rank), c in contents.items()])
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(blocks, pa.list_(block)), pa.array(regions, pa.list_(region))],
                                              ["key", "url", "blocks", "regions"])
 
@@ -169,16 +168,17 @@ def unimportant_regions(parsed: DataFrame) -> DataFrame:
     """Per host, the regions whose content and layout are nearly the same on all pages.
 
     Importance is the entropy of a region's contents, or of its layouts if that is larger, divided by that of
-    a region which differs on every page.  Regions inside an article are never listed.
+    a region which differs on every page.  Regions of articles are judged too, by a lower bound.
     """
-    seen = parsed.select("host", F.explode("regions").alias("r")).select("host", "r.region", F.explode(F.array(
+    seen = parsed.select("host", F.explode("regions").alias("r")).select("host", "r.region", "r.rank", F.explode(F.array(
         F.struct(F.lit("content").alias("kind"), F.col("r.content").alias("value")),
         F.struct(F.lit("layout").alias("kind"), F.col("r.layout").alias("value")))).alias("v"))
-    counts = seen.groupBy("host", "region", "v.kind", "v.value").agg(F.count("*").alias("n"))
-    spread = counts.groupBy("host", "region", "kind").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
+    counts = seen.groupBy("host", "region", "rank", "v.kind", "v.value").agg(F.count("*").alias("n"))
+    spread = counts.groupBy("host", "region", "rank", "kind").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
     importance = F.max((F.log("pages") - F.col("same") / F.col("pages")) / F.log("pages"))
-    return (spread.filter(F.col("pages") >= MIN_PAGES).groupBy("host", "region").agg(importance.alias("importance"))
-            .filter(F.col("importance") < MIN_IMPORTANCE).groupBy("host").agg(F.collect_list("region").alias("site")))
+    least = F.element_at(F.array(*map(F.lit, MIN_IMPORTANCE)), F.col("rank").cast("int") + 1)
+    return (spread.filter(F.col("pages") >= MIN_PAGES).groupBy("host", "region", "rank").agg(importance.alias("importance"))
+            .filter(F.col("importance") < least).groupBy("host").agg(F.collect_list("region").alias("site")))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -32,6 +32,13 @@ def test_site_regions_are_removed(spark):
     assert [found[i].text for i in (90, 91, 92)] == ["", "", "x"] and found[93].n_chars == 499_999
 
 
+def test_text_beside_an_article_card_stays(spark):
+    html = "<main><h1>Title {0}</h1><div class='body'><p>Body {0}</p></div><article class='card'><p>Read this next</p></article></main>"
+    pages = [(i, "https://cards.example/", html.format(i)) for i in range(12)]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i}\nBody {i}" for i in range(12)}
+
+
 def test_every_statement_holds_a_marker():
     known = [line for family, lines in license_scan.STATEMENTS.items() if family != license_scan.UNKNOWN for line in lines.splitlines()]
     assert all(re.search(license_scan.MARKERS, line.lower()) for line in known)
