@@ -169,8 +169,9 @@ def unimportant_regions(parsed: DataFrame) -> DataFrame:
 
     Importance is the entropy of a region's contents, or of its layouts if that is larger, divided by that of
     a region which differs on every page.  Regions of articles are judged too, by a lower bound.
+    Pages of equal content count once, so copies of a page do not make its text look like the site's.
     """
-    seen = parsed.select("host", F.explode("regions").alias("r")).select("host", "r.region", "r.rank", F.explode(F.array(
+    seen = parsed.select("host", "regions").distinct().select("host", F.explode("regions").alias("r")).select("host", "r.region", "r.rank", F.explode(F.array(
         F.struct(F.lit("content").alias("kind"), F.col("r.content").alias("value")),
         F.struct(F.lit("layout").alias("kind"), F.col("r.layout").alias("value")))).alias("v"))
     counts = seen.groupBy("host", "region", "rank", "v.kind", "v.value").agg(F.count("*").alias("n"))

@@ -39,6 +39,13 @@ def test_text_beside_an_article_card_stays(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Title {i}\nBody {i}" for i in range(12)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    pages = [(i, "https://same.example/", "<div><p>Equal</p></div>") for i in range(6)]
+    pages += [(100 + i, None, f"<div><p>Text {max(i, 80)}</p></div>") for i in range(100)]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: "Equal" if i < 100 else f"Text {max(i - 100, 80)}" for i, _, _ in pages}
+
+
 def test_every_statement_holds_a_marker():
     known = [line for family, lines in license_scan.STATEMENTS.items() if family != license_scan.UNKNOWN for line in lines.splitlines()]
     assert all(re.search(license_scan.MARKERS, line.lower()) for line in known)
