@@ -13,8 +13,13 @@ from motorlake.llm import bpe, exact_dedup, groups, language, mixing, near_dedup
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no recognisable language, and write the predicted language into ``lang``."""
+    """Drop texts that are NULL or hold no letter, and write the predicted language into ``lang``.
+
+    Without any labelled document there is nothing to predict from, and ``lang`` stays NULL.
+    """
     model = language.train(docs)
+    if not model.labels:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     known = language.identify(docs, model, carry=docs.columns, names=("_lang", "_score")).filter(F.col("_lang") != language.UNKNOWN)
     return known.withColumn("lang", F.col("_lang")).select(*docs.columns)
 
