@@ -45,6 +45,14 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int,
     return joined.select(*rows.columns, *(F.coalesce(F.col(f"_hot.{c}"), F.col(f"_cold.{c}")).alias(c) for c in values))
 
 
+def without_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows of ``docs``, those that agree in key and text reduced to one of them."""
+    value = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+    if docs.select(F.col(key).alias("key"), value.alias("value")).groupBy("key", "value").count().filter("count > 1").isEmpty():
+        return docs
+    return docs.withColumn("_value", value).dropDuplicates([key, "_value"]).select(*docs.columns)
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node on the left has one link, and that to a node which has none."""
     ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(links.select("b", F.lit(0), F.lit(1)))

@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.llm.groups import store
@@ -118,20 +118,20 @@ def _cuts(portions: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["members", "size_class", "repeats", "cut"])
 
 
-def mix(docs: DataFrame, weigh: Callable[[Iterable[str | None]], Mapping[str | None, float]] = cyclic_weights,
-        key: str = "doc_id", text: str = "text", sources: str = "source", seed: int = 0) -> tuple[DataFrame, dict, dict]:
-    """How often the mix takes each document: ``(key, members, size, copies)``, targets and source sizes.
-
-    ``sources`` is a string column, or an array of strings for documents that belong to several sources.
-    A document's size is its number of words; NULL and empty texts have none and are taken as their set is.
-    NULL is a source like any other.  The draw depends on ``key`` and ``seed`` alone, so reruns agree.
-    """
-    spark = docs.sparkSession
+def _drawn_by(docs: DataFrame, key: str, text: str, sources: str, seed: int) -> dict[str, Column]:
+    """What decides how often a row is taken: its set of sources, its size and the portion that it belongs to."""
     members = F.array_sort(F.array_distinct(sources)) if docs.schema[sources].dataType.typeName() == "array" else F.array(sources)
     size = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long")
-    sized = store(docs.select(F.col(key).alias("key"), F.to_json(F.struct(members.alias("s")), {"ignoreNullFields": "false"}).alias("members"), members.alias("sources"), size.alias("size"))
-                  .withColumn("size_class", F.length(F.bin("size")))
-                  .withColumn("portion", F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(PORTIONS)).cast("int")), "sizes")
+    return {"members": F.to_json(F.struct(members.alias("s")), {"ignoreNullFields": "false"}), "sources": members, "size": size,
+            "portion": F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(PORTIONS)).cast("int")}
+
+
+def _plan(docs: DataFrame, weigh: Callable[[Iterable[str | None]], Mapping[str | None, float]] = cyclic_weights, key: str = "doc_id",
+          text: str = "text", sources: str = "source", seed: int = 0) -> tuple[DataFrame, DataFrame, dict, dict]:
+    """The rows with what decides their draw, the cut of every set and size class, targets and source sizes."""
+    spark = docs.sparkSession
+    sized = store(docs.select(F.col(key).alias("key"), *(c.alias(n) for n, c in _drawn_by(docs, key, text, sources, seed).items()))
+                  .withColumn("size_class", F.length(F.bin("size"))), "sizes")
     portions = store(sized.groupBy("members", "size_class", "portion").agg(F.first("sources").alias("sources"), F.sum("size").alias("words")), "portions")
     sets = portions.groupBy("members").agg(F.first("sources").alias("sources"), F.sum("words").alias("words")).orderBy("members").collect()
     sizes: dict[str | None, int] = defaultdict(int)
@@ -144,13 +144,32 @@ def mix(docs: DataFrame, weigh: Callable[[Iterable[str | None]], Mapping[str | N
                                             "rate": pa.array([t / s["words"] if s["words"] else 1.0 for s, t in zip(sets, taken)], pa.float64())}))
     cuts = (portions.drop("sources").join(rates, "members").groupBy("members")
             .applyInPandas(_cuts, "members string, size_class int, repeats int, cut int"))
+    return sized, cuts, targets, dict(sizes)
+
+
+def mix(docs: DataFrame, weigh: Callable[[Iterable[str | None]], Mapping[str | None, float]] = cyclic_weights,
+        key: str = "doc_id", text: str = "text", sources: str = "source", seed: int = 0) -> tuple[DataFrame, dict, dict]:
+    """How often the mix takes each document: ``(key, members, size, copies)``, targets and source sizes.
+
+    ``sources`` is a string column, or an array of strings for documents that belong to several sources.
+    A document's size is its number of words; NULL and empty texts have none and are taken as their set is.
+    NULL is a source like any other.  The draw depends on ``key`` and ``seed`` alone, so reruns agree.
+    """
+    sized, cuts, targets, sizes = _plan(docs, weigh, key, text, sources, seed)
     copies = F.col("repeats") + (F.col("portion") < F.col("cut")).cast("int")
     drawn = sized.join(cuts, ["members", "size_class"]).select(F.col("key").alias(key), "sources", "size", copies.alias("copies"))
-    return drawn, targets, dict(sizes)
+    return drawn, targets, sizes
+
 
+def take(docs: DataFrame, key: str = "doc_id", text: str = "text", sources: str = "source", seed: int = 0, **options) -> DataFrame:
+    """The mixed corpus: every row as often as the mix takes it, in the columns of ``docs``.
 
-def take(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, in the columns of ``docs``."""
-    drawn = mix(docs, key=key, **options)[0].filter("copies > 0").select(key, F.col("copies").alias("_copies"))
-    repeated = docs.join(drawn, key).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(*docs.columns)
+    The cuts, a few for each set of sources, are brought to the rows, so repeated keys do not multiply.
+    """
+    cuts = _plan(docs, key=key, text=text, sources=sources, seed=seed, **options)[1]
+    cuts = cuts.select(*(F.col(c).alias(f"_{c}") for c in cuts.columns))
+    by = _drawn_by(docs, key, text, sources, seed)
+    rows = docs.withColumns({"_set": by["members"], "_class": F.length(F.bin(by["size"])), "_portion": by["portion"]})
+    drawn = rows.join(F.broadcast(cuts), (F.col("_set") == F.col("_members")) & (F.col("_class") == F.col("_size_class")))
+    copies = F.col("_repeats") + (F.col("_portion") < F.col("_cut")).cast("int")
+    return drawn.withColumn("_copies", copies).filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.llm.groups import store
+from motorlake.llm.groups import store, without_repeats
 from motorlake.llm.similarity import classes_of_rows, link_items
 from motorlake.llm.words import mix, shingles
 
@@ -120,5 +120,9 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", n
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The documents without the near copies of a document that stays, in all their columns."""
+    """The documents without the near copies of a document that stays, in all their columns.
+
+    Rows that repeat a document with its key are one document.
+    """
+    docs = without_repeats(docs, key, text)
     return docs.join(find_near_copies(docs, key, text, **options).filter(~F.col("kept")).select(key), key, "left_anti").select(*docs.columns)

@@ -55,6 +55,15 @@ def test_exact_copies(spark, texts):
     assert exact_dedup.find_copies(rows.limit(0)).isEmpty()
 
 
+def test_repeated_rows_leave_one(spark):
+    rows = spark.createDataFrame([(1, "one two three four five six")] * 3 + [(2, "onetwo three four five six"), (3, "other words"), (3, "more words"), (4, None), (4, None)],
+                                 "doc_id long, text string")
+    want = [(1, "one two three four five six"), (3, "more words"), (3, "other words"), (4, None)]
+    assert sorted(map(tuple, exact_dedup.drop_copies(rows).collect()), key=str) == want
+    assert exact_dedup.find_copies(rows).filter("kept").count() == 4
+    assert near_dedup.drop_near_copies(rows.filter("doc_id = 1")).count() == 1
+
+
 def test_near_copies(spark, texts):
     sets = {i: set(shingles(t or "", 5).tolist()) for i, t in texts}
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]

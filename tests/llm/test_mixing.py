@@ -36,3 +36,10 @@ def test_draw_meets_targets_and_repeats(spark):
     assert sorted(map(str, mixing.mix(docs)[0].collect())) == sorted(map(str, rows))
     assert mixing.take(docs).columns == docs.columns
     assert mixing.take(docs.limit(0)).isEmpty()
+    taken = Counter(r.doc_id for r in mixing.take(docs).collect())
+    assert taken == Counter({r.doc_id: r.copies for r in rows if r.copies})
+
+
+def test_repeated_rows_do_not_multiply(spark):
+    docs = spark.range(40).selectExpr("id % 10 as doc_id", "'some words' as text", "'a' as source")
+    assert mixing.take(docs).count() == 40
