@@ -1,4 +1,4 @@
-"""Scan for secrets: candidates by their shape, false positives removed by a random forest.
+"""Scan for secrets: candidates by their shape or by the key word they are assigned to, false positives removed by a random forest.
 
 Long strings that mix letters and digits are mostly harmless: numbers, checksums, host names, placeholders.
 The forest tells them from credentials by length, character transitions, the share covered by dictionary
@@ -14,15 +14,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A run of at least twelve such characters with a digit or a capital after a small letter, and its padding.
-CANDIDATE = r"(?<![\w+/.-])(?=[\w+/.-]*?(?:[0-9]|[a-z][A-Z]))[\w+/.-]{12,}={0,2}"
+# The value after a key word, up to its closing quote or, without quotes, to the next white space.
+_ASSIGNED = r"(?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)[\"'`]?\s{0,3}(?:=>|:=|[=:])\s{0,3}"
+_VALUE = "|".join([*(rf"(?<={q}){_ASSIGNED}{q})[^{q}\n]+" for q in "\"'`"), rf"(?<=[=:>\s]){_ASSIGNED})[^\s\"'`=:>][^\s\"'`,;]*"])
+# Or a run of at least twelve such characters with a digit or a capital after a small letter, and its padding.
+CANDIDATE = _VALUE + r"|(?<![\w+/.-])(?=[\w+/.-]*?(?:[0-9]|[a-z][A-Z]))[\w+/.-]{12,}={0,2}"
 CONTEXT = 60
 
 _KEY_WORDS = "token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|bearer|authorization|auth|signing"
 _HARMLESS_WORDS = "commit|checksum|sha-?[0-9]+|md5|digest|revision|uuid|guid|etag|version|build|order|invoice|phone|isbn|number|mail|host|url"
 _DICTIONARY = ("your|example|sample|test|dummy|placeholder|change|here|insert|xxx+|key|token|secret|password|user|name|mail|host|server|local|file|path|"
                "lib|src|bin|index|main|data|page|site|image|release|version|final|draft|report|python|java|script|module|package|com|org|net|html|json|txt")
-_FEATURES = ["length", "runs", "distinct", "digits", "dictionary", "only_hex", "only_digits", "dots", "test_path", "key_words", "harmless_words", "assigned", "quoted"]
+# Code that reads a value from elsewhere or leaves it open, and words that stand for a value.
+_EXPRESSION = r"^[$<{(\[%*]|[(\[{]|^[A-Za-z_]+(\.[A-Za-z_]+)+$|^[*.x]+$"
+_PLAIN_WORDS = r"(?i)^(none|null|nil|true|false|undefined|string|str|text|required|optional|empty|unknown|reset|expired|invalid|missing|the|a|an|is|not|must|your|enter|please)\b"
+_FEATURES = ["length", "runs", "distinct", "digits", "dictionary", "only_hex", "only_digits", "dots", "test_path", "key_words", "harmless_words", "assigned", "quoted",
+             "usual_characters", "spaces", "expression", "plain_word"]
 
 
 def features(candidate: Column, before: Column, path: Column) -> list[Column]:
@@ -33,14 +40,16 @@ def features(candidate: Column, before: Column, path: Column) -> list[Column]:
     share = lambda pattern, text: (size - F.length(F.regexp_replace(text, pattern, ""))) / size
     found = [size, F.length(kinds) / size, F.size(F.array_distinct(F.split(candidate, ""))), share("[0-9]", candidate), share(_DICTIONARY, F.lower(candidate)),
              candidate.rlike("^[0-9a-fA-F]+$"), candidate.rlike("^[0-9.+-]+$"), share("[./]", candidate), F.lower(path).rlike("test|example|fixture|sample|docs?/"),
-             near.rlike(_KEY_WORDS), near.rlike(rf"\b({_HARMLESS_WORDS})\b"), before.rlike(r"[=:]\s*[\"'`]?$"), before.rlike("[\"'`]$")]
+             near.rlike(_KEY_WORDS), near.rlike(rf"\b({_HARMLESS_WORDS})\b"), before.rlike(r"[=:]\s*[\"'`]?$"), before.rlike("[\"'`]$"),
+             share(r"[\w\s+/.=-]", candidate), share(r"\s", candidate), candidate.rlike(_EXPRESSION), candidate.rlike(_PLAIN_WORDS)]
     return [c.cast("double").alias(n) for c, n in zip(found, _FEATURES)]
 
 
 def labelled_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> DataFrame:
     """Made-up findings with their verdicts: (candidate, before, path, is_secret).
 
-    Half are random credentials where code or chat would show them, half are look-alikes.
+    Half are random credentials where code or chat would show them, half are look-alikes.  A quarter of both are
+    values of any form after a key word: passwords and passphrases, or code, placeholders and plain words.
     """
     def pick(tag: str, options: list[Column]) -> Column:
         return F.element_at(F.array(*options), (F.pmod(F.xxhash64("id", F.lit(f"{seed}{tag}")), F.lit(len(options))) + 1).cast("int"))
@@ -65,10 +74,22 @@ def labelled_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> D
         F.concat(F.left(digits, F.lit(4)), F.lit("-01-15T10.30.00"))])
     plain_before = texts("prose", "see the |of and to |in commit |checksum: |sha1 |md5 = |order number |call |at |build |revision |etag: \"|digest = \"|from user@|, der |la de ")
     placeholder = F.concat(texts("fake", "your-api-key-here-|example_token_|xxxxxxxxxxxxxxxx|changeme-password-|test-secret-key-"), F.left(digits, F.lit(2)))
+    some = "river|candle|orange|window|silver|tiger|planet|garden|copper|winter|monkey|rocket|violin|marble|forest|pepper"
+    gap = texts("gap", " |-||_")
+    chosen = pick("chosen", [
+        F.concat(F.left(base, F.lit(4)), texts("s1", "!|&|#|$|@|%|^|*"), F.substring(base, 9, 3), texts("s2", "!|?|#|~|@|"), F.left(digits, F.lit(2))),
+        F.concat(texts("w1", some), F.left(digits, F.lit(2)), texts("s3", "!|?|#||")),
+        F.concat(texts("w1", some), gap, texts("w2", some), gap, texts("w3", some)),
+        F.concat(texts("w1", some), gap, texts("w2", some), gap, texts("w3", some), gap, texts("w4", some))])
+    open_value = texts("open", "None|null|true|false|string|required|optional|undefined|********|<password>|${PASSWORD}|os.environ['TOKEN']|getpass.getpass()|"
+                               "process.env.TOKEN|config.get('secret')|self.token|request.form|changeme|your password here|enter your password|password|example|"
+                               "must|the user name|reset|invalid token|{{ secret }}|test|placeholder|xxxxxxxx")
+    value_before = F.concat(texts("lead", "|the |and set |config |export |of "), texts("key", "token|api_key|secret|client_secret|password|PASSWORD|passphrase"), texts("open sign", " = \"|=\"|: \"|\": \""))
+    value = F.pmod(F.xxhash64("id", F.lit(f"{seed}value")), F.lit(4)) == 0
     truth = F.pmod(F.xxhash64("id", F.lit(f"{seed}truth")), F.lit(10))
     return spark.range(rows).select(
-        F.when(truth < 5, secret).when(truth < 6, placeholder).otherwise(plain).alias("candidate"),
-        F.when(truth == 0, bearer).when(truth < 6, secret_before).otherwise(plain_before).alias("before"),
+        F.when(value, F.when(truth < 5, chosen).otherwise(open_value)).when(truth < 5, secret).when(truth < 6, placeholder).otherwise(plain).alias("candidate"),
+        F.when(value, value_before).when(truth == 0, bearer).when(truth < 6, secret_before).otherwise(plain_before).alias("before"),
         texts("path", "src/app|web|config/prod|notes|tests/unit|docs/guide").alias("path"), (truth < 5).cast("int").alias("is_secret"))
 
 

@@ -95,3 +95,12 @@ def test_secrets(spark):
     found = {r.doc_id for r in secret_scan.find_secrets(docs, model, path="path").collect()}
     right = sum((i in found) == bool(r.is_secret) for i, r in enumerate(fresh))
     assert right > 970 and not found & {5000, 5001}
+
+
+def test_assigned_values_of_any_form(spark):
+    # The credentials are made up for this test.
+    secrets = ['password = "S3cr&t!pass#2024"', "pwd: 'tulip42!'", '{"secret": "correct horse battery staple"}', "DB_PASSWORD=Qz7!m&Kp", 'passphrase = "lanternmeadowcastle"']
+    plain = ["password = None", 'token = os.environ["TOKEN"]', 'password: "your password here"', "The secret: the cake was sold", "password = getpass.getpass()"]
+    docs = spark.createDataFrame(list(enumerate(secrets + plain)), "doc_id long, text string")
+    found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.labelled_findings(spark))).collect()
+    assert {r.doc_id: r.secret for r in found} == {0: "S3cr&t!pass#2024", 1: "tulip42!", 2: "correct horse battery staple", 3: "Qz7!m&Kp", 4: "lanternmeadowcastle"}
