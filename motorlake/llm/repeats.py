@@ -1,9 +1,9 @@
-"""Passages that repeat across documents, by sparse suffix arrays.
+"""Passages that repeat across documents, by hashes of retained suffixes.
 
 Of all suffixes only those at minimisers are retained: the positions of the least word n-gram in some window.
-Equal passages select equal positions, so sorting the retained suffixes by their first words brings repeats
-together, and each is compared with its neighbours.  Matches are then extended to the left and right, word by
-word, to find exactly which text of at least ``min_words`` words another document holds too.
+Equal passages select equal positions, so grouping the retained suffixes by a hash of their first words brings
+repeats together.  Around every match, all runs of ``min_words`` words that reach over it are hashed and grouped
+in turn, to find exactly which text another document holds too.
 """
 
 from __future__ import annotations
