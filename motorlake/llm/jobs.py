@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import bpe, exact_dedup, html_text, language, lattice, license_scan, mixing, near_dedup, repeats, secret_scan
+from motorlake.llm import (bpe, exact_dedup, html_text, importance, language, lattice, license_scan, mixing, near_dedup, repeats,
+                           secret_scan, substrings, vector_codes)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -73,3 +76,22 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of fifty words and more that several documents share."""
     return repeats.find_repeats(_table(spark, root, "documents"))
+
+
+def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that thirteen-word passages of earlier documents leave, with a digest of the rest."""
+    left = substrings.remove_repeats(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_codes_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Short code and coding error of every embedding, the error of its label and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(_table(spark, root, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return (vector_codes.with_group_error(coded)
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def target_resample(spark: SparkSession, root: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark texts: one in twenty, with weights and ranks of all."""
+    return importance.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

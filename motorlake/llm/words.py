@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -85,3 +87,16 @@ def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
         starts = np.arange(min(len(piece) - n + 1, BLOCK - n))
         out.append(mix((sums[starts + n] - sums[starts]) * inverse[starts]))
     return np.concatenate(out)
+
+
+def record_batches(rows: Iterator[tuple[np.ndarray, ...]], names: list[str], size: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    """Join the arrays of many documents to batches of moderate size."""
+    waiting, held = [], 0
+    for row in rows:
+        waiting.append(row)
+        held += len(row[0])
+        if held >= size:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names)
+            waiting, held = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names)
