@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.llm.groups import store
-from motorlake.llm.words import record_batches, spans, window_hashes, word_hashes
+from motorlake.llm.words import mix, record_batches, spans, window_hashes, word_hashes
 
 WINDOW = 13
+# Anchors are told apart by so many bits, which makes their rows shorter; what they lead to is compared in full.
+ANCHOR_BITS = (1 << 48) - 1
 
 
 def _runs(text: pa.Scalar, n: int) -> np.ndarray:
@@ -29,38 +31,36 @@ def _runs(text: pa.Scalar, n: int) -> np.ndarray:
 
 
 def word_runs(texts: DataFrame, n: int, step: int) -> DataFrame:
-    """(words, doc, at): a hash of the ``n`` words from every ``step``-th word on."""
+    """(words, doc): a hash of the ``n`` words from every ``step``-th word on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[np.ndarray, ...]]:
             for batch in batches:
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    found = _runs(text, n)[::step]
-                    yield found, np.full(len(found), key), np.arange(0, len(found) * step, step, dtype=np.int32)
-        return record_batches(rows(), ["words", "doc", "at"])
+                    found = _runs(text, n)[::step] & ANCHOR_BITS
+                    yield found, np.full(len(found), key)
+        return record_batches(rows(), ["words", "doc"])
 
-    return texts.select("doc", "text").mapInArrow(run, "words long, doc long, at int")
+    return texts.select("doc", "text").mapInArrow(run, "words long, doc long")
 
 
 def windows_around(texts: DataFrame, block: int, window: int) -> DataFrame:
-    """(head, tail, doc, version, at): every window that covers a whole block at one of the positions ``places``.
+    """(words, doc, version, at): every window that covers one of the blocks whose hashes are in ``anchors``.
 
-    Head and tail are hashes of the first and the last ``block`` words, which together cover the window.
+    ``words`` combines the hashes of the first and the last ``block`` words, which together cover the window.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[np.ndarray, ...]]:
             for batch in batches:
-                for key, version, text, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
+                for key, version, text, anchors in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
                     found = _runs(text, block)
-                    covered = np.zeros(len(found) + window, np.int32)
-                    starts = places.values.to_numpy()
-                    starts = starts[starts < len(found)]
-                    np.add.at(covered, np.maximum(starts - (window - block), 0), 1)
-                    np.add.at(covered, starts + 1, -1)
-                    at = np.flatnonzero(np.cumsum(covered)[:max(0, len(found) - (window - block))] > 0)
-                    yield found[at], found[at + window - block], np.full(len(at), key), np.full(len(at), version), at.astype(np.int32)
-        return record_batches(rows(), ["head", "tail", "doc", "version", "at"])
+                    before = np.concatenate([[0], np.cumsum(np.isin(found & ANCHOR_BITS, anchors.values.to_numpy()))])
+                    inside = window - block + 1  # blocks in a window
+                    at = np.flatnonzero(before[inside:] > before[:-inside])
+                    words = mix(mix(found[at].view(np.uint64)) + found[at + inside - 1].view(np.uint64)).view(np.int64)
+                    yield words, np.full(len(at), key), np.full(len(at), version), at.astype(np.int32)
+        return record_batches(rows(), ["words", "doc", "version", "at"])
 
-    return texts.select("doc", "version", "text", "places").mapInArrow(run, "head long, tail long, doc long, version long, at int")
+    return texts.select("doc", "version", "text", "anchors").mapInArrow(run, "words long, doc long, version long, at int")
 
 
 def _without_repeats(texts: DataFrame, window: int) -> DataFrame:
@@ -96,15 +96,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     """
     block = (window + 1) // 2
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    index = store(word_runs(texts, block, block).groupBy("words").agg(F.min("doc").alias("first")), "blocks")
-    hits = store(word_runs(texts, block, 1).join(index, "words").filter("doc > first").select("words", "doc", "at"), "hits")
+    blocks = store(word_runs(texts, block, block), "blocks")
+    index = store(blocks.groupBy("words").agg(F.min("doc").alias("first")), "block-index")
+    hits = store(word_runs(texts, block, 1).join(index.hint("shuffle_hash"), "words").filter("doc > first").select("words", "doc"), "hits")
     # The earlier documents must show their windows too, around the blocks that were hit.
-    anchors = word_runs(texts, block, block).join(hits.select("words").distinct(), "words")
-    places = hits.union(anchors.select(*hits.columns)).groupBy("doc").agg(F.collect_set("at").alias("places"))
+    hit = blocks.join(hits.select("words").distinct(), "words", "left_semi")
+    anchors = hits.union(hit).groupBy("doc").agg(F.collect_set("words").alias("anchors"))
 
     versions = texts.withColumn("version", F.xxhash64("text"))
-    windows = store(windows_around(versions.join(places, "doc"), block, window), "windows")
-    shared = store(windows.groupBy("head", "tail").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last"), "shared")
-    repeats = (windows.join(shared, ["head", "tail"]).filter("doc > first").groupBy("doc", "version").agg(F.collect_set("at").alias("repeats")))
-    left = _without_repeats(versions.join(store(repeats, "repeats"), ["doc", "version"], "left"), window)
+    windows = store(windows_around(versions.join(anchors, "doc"), block, window), "windows")
+    shared = store(windows.groupBy("words").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last").drop("last"), "shared")
+    repeats = store(windows.join(shared.hint("shuffle_hash"), "words").filter("doc > first").select("doc", "version", "at"), "repeats")
+    repeats = repeats.groupBy("doc", "version").agg(F.collect_list("at").alias("repeats"))
+    left = _without_repeats(versions.join(repeats, ["doc", "version"], "left"), window)
     return left.select(F.col("doc").alias(key), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))
