@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.config import BASE_ROWS, GenConfig
-from motorlake.plans import analytics, audits, checks, generate, operations, samplers
+from motorlake.plans import analytics, audits, baskets, checks, forecast, generate, operations, samplers
 from motorlake.sources.readers import TableSet
 from motorlake.sources.schemas import CORE_FACTS, CORE_TABLES, FOREIGN_KEYS
 
@@ -361,3 +361,19 @@ def purchase_delivery_delays(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_service_history(spark: SparkSession, root: str) -> DataFrame:
     return operations.vehicle_service_history(_t(spark, root)["fact_work_orders"])
+
+
+def match_appointments_to_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return operations.match_appointments_to_orders(t["fact_appointments"], t["fact_work_orders"])
+
+
+# ---- demand -----------------------------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(_t(spark, root)["fact_sales_items"])
+
+
+def forecast_category_demand(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return forecast.forecast_category_demand(t["fact_sales_items"], t["fact_sales_transactions"], t["dim_products"])

@@ -1,10 +1,12 @@
-"""Running the business: stock levels, supplier delays and the service history of vehicles."""
+"""Running the business: stock levels, supplier delays, appointments and the service history of vehicles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorlake.operators.asof import next_event
+
 
 def inventory_balance_by_site(movements: DataFrame) -> DataFrame:
     """Net movement and closing stock per site, product and day with a movement.
@@ -72,3 +74,23 @@ SELECT work_order_id, vehicle_id, lag(work_order_id) OVER v AS poprzednie_id,
        km < max(km) OVER (PARTITION BY vehicle_id ORDER BY d, work_order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS przebieg_cofniety
 FROM o WINDOW v AS (PARTITION BY vehicle_id ORDER BY d, work_order_id)
 """
+
+
+def match_appointments_to_orders(appointments: DataFrame, orders: DataFrame) -> DataFrame:
+    """For every appointment the work order that followed it: same vehicle and site, received on the day or next after it.
+
+    Nothing in the data links the two.  Neither status nor customer is compared, and there is no limit on the wait.
+    """
+    visits = appointments.select("appointment_id", "vehicle_id", "location_id", F.to_date("data_wizyty").alias("dzien"))
+    received = orders.select("work_order_id", "vehicle_id", "location_id", F.col("data_przyjecia").alias("dzien"))
+    found = next_event(visits, received, ["vehicle_id", "location_id"], "appointment_id", "work_order_id", "dzien")
+    return found.select("appointment_id", "work_order_id", F.datediff("event_dzien", "dzien").alias("dni"))
+
+
+MATCH_APPOINTMENTS_TO_ORDERS_SQL = """
+WITH a AS (SELECT DISTINCT appointment_id, vehicle_id, location_id, data_wizyty::DATE AS d FROM fact_appointments),
+     o AS (SELECT DISTINCT work_order_id, vehicle_id, location_id, data_przyjecia AS d FROM fact_work_orders)
+SELECT a.appointment_id, (arg_min(o.work_order_id, (o.d, o.work_order_id)))::BIGINT AS work_order_id, date_diff('day', a.d, min(o.d))::INT AS dni
+FROM a LEFT JOIN o ON o.vehicle_id = a.vehicle_id AND o.location_id = a.location_id AND o.d >= a.d
+GROUP BY a.appointment_id, a.d
+"""

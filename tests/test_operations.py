@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from motorlake.operators.asof import next_event
 from motorlake.plans import operations
 
 D = dt.date
@@ -29,3 +30,21 @@ def test_history_compares_with_the_highest_known_mileage(spark):
     df = spark.createDataFrame(rows, "work_order_id long, vehicle_id long, data_przyjecia date, przebieg_przy_przyjeciu long")
     got = sorted(tuple(r) for r in operations.vehicle_service_history(df).collect())
     assert got == [(1, 9, 3, 4, None), (2, 9, 1, 0, True), (3, 9, None, None, None), (4, 9, 2, 31, False), (5, 8, None, None, None)]
+
+
+def test_appointments_find_the_next_order_of_their_vehicle_and_site(spark):
+    T = dt.datetime
+    visits = [(1, 7, 5, T(2024, 1, 2, 15)), (1, 7, 5, T(2024, 1, 2, 15)), (2, 7, 5, T(2024, 1, 4, 8)), (3, 7, 6, T(2024, 1, 1, 9)), (4, 7, 5, T(2024, 2, 1, 9)), (5, None, 5, T(2024, 1, 1, 9))]
+    orders = [(9, 7, 5, D(2024, 1, 2)), (8, 7, 5, D(2024, 1, 2)), (8, 7, 5, D(2024, 1, 2)), (2, 7, 5, D(2024, 1, 7)), (1, 7, 5, D(2023, 1, 1)), (3, None, 5, D(2024, 3, 1))]
+    found = operations.match_appointments_to_orders(
+        spark.createDataFrame(visits, "appointment_id long, vehicle_id long, location_id long, data_wizyty timestamp_ntz"),
+        spark.createDataFrame(orders, "work_order_id long, vehicle_id long, location_id long, data_przyjecia date"))
+    assert sorted(map(tuple, found.collect())) == [(1, 8, 0), (2, 2, 3), (3, None, None), (4, None, None), (5, None, None)]
+
+
+def test_the_next_event_costs_one_shuffle(spark):
+    rows = spark.range(100).selectExpr("id", "id % 5 as g", "id as at")
+    found = next_event(rows, rows.withColumnRenamed("id", "event"), ["g"], "id", "event", "at")
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert found.count() == 100 and found.filter("event = id").count() == 100
+    assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from motorlake.plans import analytics, audits, checks, jobs, operations
+from motorlake.plans import analytics, audits, baskets, checks, jobs, operations
 from tests.helpers import assert_same_rows, duckdb_views
 
 PAIRS = {
@@ -46,6 +46,8 @@ PAIRS = {
     "inventory_balance_by_site": (jobs.inventory_balance_by_site, operations.INVENTORY_BALANCE_BY_SITE_SQL),
     "purchase_delivery_delays": (jobs.purchase_delivery_delays, operations.PURCHASE_DELIVERY_DELAYS_SQL),
     "vehicle_service_history": (jobs.vehicle_service_history, operations.VEHICLE_SERVICE_HISTORY_SQL),
+    "match_appointments_to_orders": (jobs.match_appointments_to_orders, operations.MATCH_APPOINTMENTS_TO_ORDERS_SQL),
+    "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
 }
 
 
