@@ -250,6 +250,13 @@ def sample_positions(key, n, k: int, tag: str, seed: int = 42) -> Column:
     return F.sort_array(F.aggregate(steps, F.array().cast("array<long>"), step))
 
 
+def shuffled(values, key, tag: str, seed: int = 42) -> Column:
+    """The distinct integers of the array ``values`` in a random order of the row's own; every order is equally likely."""
+    salt = F.lit(tag_salt(seed, tag + "#order"))
+    ranked = F.transform(_col(values), lambda v: F.struct(F.xxhash64(salt, _col(key), v).alias("rank"), v.alias("value")))
+    return F.transform(F.array_sort(ranked), lambda x: x["value"])
+
+
 def optional_value(present: Column, value: Column, absent) -> Column:
     """The value where ``present``, else the absent marker (NULL, '' or 0)."""
     return F.when(present, value).otherwise(F.lit(absent))

@@ -56,8 +56,6 @@ MAKES = (
     ("Hestia", 6), ("Iveno", 5), ("Jorvik", 5), ("Kalmar", 4), ("Lorenzi", 4), ("Mistral", 4), ("Norda", 3),
     ("Orsini", 3), ("Pavona", 2), ("Quando", 2), ("Rivet", 2), ("Solvay", 2), ("Tarven", 2),
 )
-# Model names: make i gets the first 6 + (i mod 3) names of this list.
-MODEL_NAMES = ("Avio", "Brisa", "Corso", "Duna", "Elan", "Forte", "Gala", "Hero")
 FUELS = (("benzyna", 35), ("diesel", 30), ("LPG", 15), ("hybryda", 15), ("elektryczny", 5))
 ENGINE_SIZES = ((1.0, 5), (1.2, 10), (1.4, 15), (1.5, 12), (1.6, 18), (1.8, 12), (2.0, 12), (2.2, 6), (2.5, 5),
                 (3.0, 5))
@@ -99,3 +97,8 @@ INVENTORY_NOTES = ("", "", "", "", "Paleta przy bramie", "Etykieta do wydruku",
 APPOINTMENT_NOTES = ("", "", "", "", "Wjazd od podwórza", "Kontakt tylko SMS-em", "Przyczepa na haku", "Kluczyk w skrytce", "Odbierze sąsiad")
 LOYALTY_NOTES = ("Pierwszy wpis na karcie", "Przeliczenie nocne", "Kupon z gazetki", "Konkurs letni", "Zaokrąglenie punktów", "Karta zastępcza",
                  "Ankieta wypełniona", "Pakiet zimowy", "Wpis ręczny")
+
+
+def model_names(make: str, n: int) -> list[str]:
+    """The first ``n`` models of a make: its initial, which no other make has, and a size."""
+    return [f"{make[0]}{10 * (i + 1)}" for i in range(n)]

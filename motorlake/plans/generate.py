@@ -22,7 +22,7 @@ from motorlake.functions.rules import (
     slug, vat_cents,
 )
 from motorlake.functions.sampling import (
-    bernoulli, clipped_lognormal_cents, date_between, sample_positions, seasonal_date, seeded_uniform,
+    bernoulli, clipped_lognormal_cents, date_between, sample_positions, shuffled, seasonal_date, seeded_uniform,
     time_of_day, uniform_cents, uniform_choice, uniform_date, uniform_index, uniform_int, uniform_real,
     weighted_choice,
 )
@@ -200,7 +200,7 @@ def generate_vehicles(spark: SparkSession, cfg: GenConfig) -> DataFrame:
     makes = [m for m, _ in vocab.MAKES]
     model_lists = F.create_map(*[
         x for i, m in enumerate(makes)
-        for x in (F.lit(m), F.array(*[F.lit(f"{n}") for n in vocab.MODEL_NAMES[: 6 + i % 3]]))
+        for x in (F.lit(m), F.array(*[F.lit(n) for n in vocab.model_names(m, 6 + i % 3)]))
     ])
     make = _wc(k, vocab.MAKES, "veh.marka", cfg)
     models = F.element_at(model_lists, make)
@@ -245,7 +245,8 @@ def generate_products(base: DataFrame, makers: DataFrame, cfg: GenConfig) -> Dat
     b = base.select("base_id", "nazwa_bazowa", "kategoria", uniform_int("base_id", 2, 6, "prd.n", s).alias("n"))
     small = _small(base, makers)
     rows = fan_out(b.select("base_id", "n"), "base_id", "n", "product_id", "nr", small=small)
-    picks = b.select("base_id", sample_positions("base_id", n_makers, 6, "prd.makers", s).alias("__pos"))
+    # Variants take the first of these, so the makers drawn must not stand in the order of their names.
+    picks = b.select("base_id", shuffled(sample_positions("base_id", n_makers, 6, "prd.makers", s), "base_id", "prd.makers", s).alias("__pos"))
     rows = rows.join(maybe_broadcast(b, small), "base_id").join(maybe_broadcast(picks, small), "base_id")
     rows = rows.withColumn("maker_id", F.element_at(F.col("__pos"), F.col("nr")))
     rows = rows.join(maybe_broadcast(makers, small), "maker_id", "left")

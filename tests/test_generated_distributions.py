@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from motorlake.config import GenConfig
 from motorlake.plans import audits
@@ -44,3 +46,20 @@ def test_sales_methods_and_hours(spark, dims):
 def test_feedback_ratings_and_work_order_months(spark, dims):
     _assert_close(audits.rating_share_audit(g.generate_customer_feedback(spark, dims[0], GenConfig(scale=0.02))))
     _assert_close(audits.seasonality_audit(g.generate_work_orders(spark, dims[0], dims[1], CFG)))
+
+
+def test_each_make_has_models_of_its_own(spark):
+    lists = g.generate_vehicles(spark, CFG).groupBy("marka").agg(F.collect_set("model").alias("m")).collect()
+    assert len(lists) == 20 and all(6 <= len(r.m) <= 8 for r in lists)
+    assert len({m for r in lists for m in r.m}) == sum(len(r.m) for r in lists)
+
+
+def test_product_makers_are_drawn_evenly(spark, sf001):
+    base, makers = g.product_catalogue(TableSet(spark, sf001)["dim_products"])
+    found = Counter()
+    for seed in range(8):
+        found.update(r.producent for r in g.generate_products(base, makers, GenConfig(seed=seed)).select("producent").collect())
+    n, listed = found.total(), Counter(r.producent for r in makers.collect())
+    for maker, times in listed.items():
+        p = times / listed.total()
+        assert abs(found[maker] / n - p) <= 5 * math.sqrt(p * (1 - p) / n), maker
