@@ -2,8 +2,8 @@
 
 A vector is projected at random to blocks of eight dimensions, and every block is decoded to the nearest
 point of the E8 lattice; the points of all blocks name its cell.  Several tables with projections of their
-own, and the cells next to a vector's own one, make it likely that close vectors meet.  Groups of vectors
-that meet are then compared in full, block by block, so that memory stays bounded and no pair is written out.
+own, and the cells next to a vector's own one, make it likely that close vectors meet.  Vectors that
+meet in a cell are compared in full, block by block, so that memory stays bounded and no pair is written out.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ TABLES = 8
 BLOCKS = 3
 PROBES = 2
 SCALE = 1.6
-BLOCK_VECTORS = 2000
+BLOCK_VECTORS = 500
 
 
 def _halves_point(x: np.ndarray) -> np.ndarray:
@@ -111,11 +111,11 @@ def hash_vectors(vectors: DataFrame, key: str, vector: str, label: str) -> DataF
                 for k, unit, buckets_of in zip(own, block, found):
                     digests[rows[k]] = hashlib.blake2b(unit.tobytes() + labels[rows[k]].tobytes(), digest_size=16).digest()
                     buckets[rows[k]] = np.unique(buckets_of)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))], ["key", "digest", "buckets"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))], ["key", "check", "digest", "buckets"])
 
     rows = vectors.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(label).cast("long"), F.lit(0)).alias("label"),
-                          F.when(F.col(label).isNotNull(), F.col(vector)).alias("vector"))
-    return rows.mapInArrow(run, "key long, digest binary, buckets array<long>")
+                          F.when(F.col(label).isNotNull(), F.col(vector)).alias("vector"), F.xxhash64(label, vector).alias("check"))
+    return rows.mapInArrow(run, "key long, check long, digest binary, buckets array<long>")
 
 
 def find_near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
@@ -125,12 +125,14 @@ def find_near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "em
     Vectors are linked when their labels are equal and their cosine, in double precision, is at least
     ``similarity``.  ``component_id`` is the smallest key reachable by links, and the vector of that key is
     ``kept``.  Vectors without label, and vectors that are NULL or zero or hold NULL or non-finite components,
-    are linked with nothing.  Only the three named columns are read.
+    are linked with nothing.  Every row counts as a vector: a repeated row is linked to the other one, and different
+    vectors under one key are compared each but share a component.  Only the three named columns are read.
     """
     hashed = store(hash_vectors(vectors, key, vector, label), "cells")
     total = hashed.count()
     classes = store(hashed.filter("digest is not null").groupBy("digest").agg(
-        F.min("key").alias("first"), F.count("*").alias("copies"), F.lit(1).alias("size"), F.first("buckets").alias("buckets")), "vectors")
+        F.min(F.struct("key", "check")).alias("first"), F.count("*").alias("copies"), F.lit(1).alias("size"), F.first("buckets").alias("buckets"))
+        .select("digest", "first.*", "copies", "size", "buckets"), "vectors")
 
     def compare(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
         a, b = unit_vectors([v[1:] for v in left])[1], unit_vectors([v[1:] for v in right])[1]
@@ -140,7 +142,7 @@ def find_near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "em
         return alike & np.array([[len(u) == len(v) and u @ v >= similarity for v in b] for u in a])
 
     labelled = F.concat(F.array(F.col(label).cast("double")), F.col(vector).cast("array<double>"))
-    values = vectors.select(F.col(key).cast("long").alias("key"), labelled.alias("value"))
+    values = vectors.select(F.col(key).cast("long").alias("key"), F.xxhash64(label, vector).alias("check"), labelled.alias("value"))
     links = link_items(classes, values, total, compare, BLOCK_VECTORS, BLOCK_VECTORS)
     found = classes_of_rows(hashed, classes, links, total)
     return found.select(F.col("key").alias(key), "n_links", F.col("class").alias("component_id"), (F.col("class") == F.col("key")).alias("kept"))

@@ -1,8 +1,8 @@
 """Near-duplicate documents: an n-gram Jaccard join by MinHash banding.
 
 Texts with the same set of word n-grams form one class and take part once.  Classes whose signatures agree
-in a whole band are candidates; every candidate group is then compared on the full n-gram sets, block by
-block, so that a group of any size needs bounded memory and no pair is ever written out.
+in a whole band are compared on their full n-gram sets, block by block, so that a band shared by very many texts
+needs bounded memory and no pair is ever written out.
 """
 
 from __future__ import annotations
@@ -17,17 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.llm.groups import store, without_repeats
-from motorlake.llm.similarity import classes_of_rows, link_items
+from motorlake.llm.similarity import classes_of_rows, link_items, overlaps
 from motorlake.llm.words import mix, shingles
 
 NGRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.995
 MAX_HASHES = 128
-# Documents and n-grams of one block of a candidate group; two blocks are compared in one task.
-BLOCK_DOCS = 2000
-BLOCK_NGRAMS = 2_000_000
-_CELLS = 1 << 22
+# Documents and n-grams of one block of a bucket; two blocks are compared in one task.
+BLOCK_DOCS = 500
+BLOCK_NGRAMS = 1_000_000
 
 
 def choose_bands(similarity: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -55,38 +54,20 @@ def band_hashes(ngrams: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, key: str, text: str, n: int, bands: int, rows: int) -> DataFrame:
-    """Per document: digest and size of its n-gram set, and its band hashes (none for a text without words)."""
+    """Per document: a hash of its text, digest and size of its n-gram set, and its band hashes (none for a text without words)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, sizes, hashes = [], [], []
-            for value in batch.column(1):
+            for value in batch.column(2):
                 found = shingles(value.as_py(), n)
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 sizes.append(len(found))
                 hashes.append(band_hashes(found, bands, rows) if len(found) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
-                                              pa.array(hashes, pa.list_(pa.int64()))], ["key", "digest", "size", "buckets"])
-
-    return (docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-            .mapInArrow(sign, "key long, digest binary, size long, buckets array<long>"))
-
-
-def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Number of common elements of every set on the left with every set on the right."""
-    columns, where = np.unique(np.concatenate([*left, *right]), return_inverse=True)
-    owner = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in (*left, *right)])
-    shared = np.bincount(where, minlength=len(columns))[where] > 1
-    owner, where = owner[shared], np.unique(where[shared], return_inverse=True)[1]
-    order = np.argsort(where, kind="stable")
-    owner, where = owner[order], where[order]
-    common = np.zeros((len(left), len(right)), np.float32)
-    width = max(1, _CELLS // (len(left) + len(right)))
-    for low in range(0, int(where[-1]) + 1 if len(where) else 0, width):
-        a, b = np.searchsorted(where, [low, low + width])
-        cells = np.zeros((len(left) + len(right), width), np.float32)
-        cells[owner[a:b], where[a:b] - low] = 1
-        common += cells[:len(left)] @ cells[len(left):].T
-    return common
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
+                                              pa.array(hashes, pa.list_(pa.int64()))], ["key", "check", "digest", "size", "buckets"])
+
+    return (docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("check"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+            .mapInArrow(sign, "key long, check long, digest binary, size long, buckets array<long>"))
 
 
 def similar_sets(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -102,26 +83,30 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", n
     Two documents are linked when the Jaccard similarity of their sets of word n-grams is at least
     ``similarity``.  ``class_id`` is the smallest key reachable by links, ``n_links`` the number of other
     documents linked directly, and the document whose key is the class id is ``kept``.  Texts without words,
-    NULL included, are linked with nothing.  Only ``key`` (an integer) and ``text`` are read.
+    NULL included, are linked with nothing.  Every row counts as a document: a repeated row is a copy linked to the
+    other one, and different texts under one key are compared each but share a class.  Only ``key`` (an integer) and
+    ``text`` are read.
     """
     bands, rows = choose_bands(similarity, recall)
     signed = store(signatures(docs, key, text, n, bands, rows), "signatures")
     total = signed.count()
     classes = store(signed.filter("size > 0").groupBy("digest").agg(
-        F.min("key").alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("buckets").alias("buckets")), "classes")
+        F.min(F.struct("key", "check")).alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("buckets").alias("buckets"))
+        .select("digest", "first.*", "copies", "size", "buckets"), "classes")
 
     def compare(left: list[str], right: list[str]) -> np.ndarray:
         return similar_sets([shingles(t, n) for t in left], [shingles(t, n) for t in right], similarity)
 
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("value"))
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("check"), F.col(text).alias("value"))
     links = link_items(classes, texts, total, compare, BLOCK_DOCS, BLOCK_NGRAMS)
     found = classes_of_rows(signed, classes, links, total)
     return found.select(F.col("key").alias(key), F.col("class").alias("class_id"), "n_links", (F.col("class") == F.col("key")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The documents without the near copies of a document that stays, in all their columns.
+    """One document of every class of near copies, in all its columns: that with the smallest key.
 
+    A class holds all that links reach, so a text may go that resembles the one that stays only by way of others.
     Rows that repeat a document with its key are one document.
     """
     docs = without_repeats(docs, key, text)

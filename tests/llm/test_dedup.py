@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from motorlake.llm import exact_dedup, lattice, near_dedup, repeats
+from motorlake.llm.similarity import link_items
 from motorlake.llm.words import shingles
 
 DRAW = random.Random(5)
@@ -78,6 +79,37 @@ def test_blocks_of_a_large_group_give_the_same_links(spark, texts, monkeypatch):
     assert sorted(near_dedup.find_near_copies(rows).collect()) == whole and all(r.n_links == 39 for r in whole)
 
 
+def test_pairs_are_compared_once_where_they_first_meet(spark):
+    """Items in a chain of buckets: only neighbours meet, twice each, and nothing else is compared."""
+    buckets = {k: [k, k + 1, 1000 + k, 1001 + k] for k in range(40)} | {k: [500] for k in range(100, 130)}
+    classes = spark.createDataFrame([(k, 0, 1, 1, b) for k, b in buckets.items()], "key long, check long, copies long, size int, buckets array<long>")
+    values = classes.selectExpr("key", "check", "key as value")
+    compared = spark.sparkContext.accumulator(0)
+
+    def compare(left, right):
+        compared.add(len(left) * len(right))
+        return np.abs(np.subtract.outer(np.array(left), np.array(right))) <= 1
+
+    found = {r.key: (r.links, r["class"]) for r in link_items(classes, values, 70, compare, 8, 100).collect()}
+    assert found == {k: (2 - (k in (0, 39, 100, 129)), k // 100 * 100) for k in buckets}
+    # Both orders of a pair within a block count, and so does an item with itself.
+    assert compared.value <= 39 * 4 + 30 * 30
+
+
+def test_rows_that_share_a_key(spark, texts):
+    a, b = texts[0][1], texts[1][1]
+    rows = spark.createDataFrame([(1, a), (1, b), (2, a + " end"), (3, b + " end"), (3, b + " end"), (4, texts[2][1])], "doc_id long, text string")
+    found = sorted(map(tuple, near_dedup.find_near_copies(rows).collect()))
+    assert found == [(1, 1, 1, True), (1, 1, 2, True), (2, 1, 1, False), (3, 1, 2, False), (3, 1, 2, False), (4, 4, 0, True)]
+    vectors = spark.createDataFrame([(5, [1.0, 0.0], 1), (5, [0.0, 1.0], 1), (6, [0.01, 1.0], 1), (6, [0.01, 1.0], 1)], "vec_id long, embedding array<double>, label int")
+    assert sorted(map(tuple, lattice.find_near_vectors(vectors).collect())) == [(5, 0, 5, True), (5, 2, 5, True), (6, 2, 5, False), (6, 2, 5, False)]
+
+
+def test_empty_tables(spark):
+    assert near_dedup.find_near_copies(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+    assert lattice.find_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).isEmpty()
+
+
 def test_banding_reaches_its_recall():
     bands, rows = near_dedup.choose_bands(0.8, 0.995)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.995 and bands * rows <= near_dedup.MAX_HASHES
