@@ -25,8 +25,9 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(where, kind="stable")
     owner, where = owner[order], where[order]
     common = np.zeros((len(left), len(right)), np.float32)
-    width = max(1, _CELLS // (len(left) + len(right)))
-    for low in range(0, int(where[-1]) + 1 if len(where) else 0, width):
+    n = int(where[-1]) + 1 if len(where) else 0
+    width = max(1, min(n, _CELLS // (len(left) + len(right))))
+    for low in range(0, n, width):
         a, b = np.searchsorted(where, [low, low + width])
         cells = np.zeros((len(left) + len(right), width), np.float32)
         cells[owner[a:b], where[a:b] - low] = 1
@@ -83,7 +84,8 @@ def link_items(classes: DataFrame, values: DataFrame, total: int, compare: Compa
     met = attach(dealt.select("key", "check", "copies", "bucket"), store(buckets, "buckets"), "bucket", "n", total, "key").filter("n is not null")
     members = store(met.groupBy("key", "check").agg(F.first("copies").alias("copies"), F.collect_list(F.struct("bucket", "blocks")).alias("met")), "members")
 
-    tasks = (values.join(members, ["key", "check"]).select("*", F.explode("met").alias("at"))
+    # Sorted joins at every size: members grow with the data, and so would a broadcast that Spark plans for few of them.
+    tasks = (values.join(members.hint("merge"), ["key", "check"]).select("*", F.explode("met").alias("at"))
              .withColumn("earlier", F.transform(F.filter("met", lambda m: m["bucket"] < F.col("at.bucket")), lambda m: m["bucket"]))
              .withColumn("block", F.pmod(F.xxhash64("key", "check"), F.col("at.blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("at.blocks") - 1)))
