@@ -46,6 +46,31 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.page_id: r.text for r in found} == {i: "Equal" if i < 100 else f"Text {max(i - 100, 80)}" for i, _, _ in pages}
 
 
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_names_of_site_parts_and_of_subjects(outer):
+    gone = ["cookie-consent", "notice", "alert", "post-comments", "ad-unit", "newsletterSignup", "related_posts"]
+    kept = ["alert-levels", "hidden-gems", "banner-history", "content-sidebar-wrap", "no-sidebar", "entry-header"]
+    page = f"<{outer}>" + "".join(f"<div class='{n}'><p>{n}</p></div>" for n in gone + kept) + f"<div id='hidden-gems'>by id</div></{outer}>"
+    assert [text for _, _, text in html_text.read_page(page)[0]] == [*kept, "by id"]
+
+
+def test_a_line_that_every_article_repeats(spark):
+    html = "<article><h1>Title {0}</h1><h2>Summary</h2><p>Text {0}</p><p>Follow us on our channel</p></article>"
+    near = "<article><p>Long story</p><p>of many parts</p><p>that ends</p><p>in year {0}</p></article>"
+    pages = [(i, "https://lines.example/", html.format(i)) for i in range(9)] + [(100 + i, "https://near.example/", near.format(i)) for i in range(40)]
+    rows = spark.createDataFrame([(*p, "x", 1) for p in pages] + [(0, *pages[0][1:], "x", 1)], "page_id long, url string, html string, host string, n int")
+    found = html_text.extract_text(rows).collect()
+    want = {i: f"Title {i}\nSummary\nText {i}" if i < 100 else f"Long story\nof many parts\nthat ends\nin year {i - 100}" for i, _, _ in pages}
+    assert {r.page_id: r.text for r in found} == want and len(found) == 50
+    assert html_text.extract_text(rows.limit(0)).isEmpty()
+
+
+def test_three_pages_are_enough_to_know_a_repeated_region(spark):
+    pages = [(i, "https://few.example/", f"<div class='box'>Read our story of 1950</div><div class='text'><p>Page {i}</p></div>") for i in range(3)]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Page {i}" for i in range(3)}
+
+
 def test_every_statement_holds_a_marker():
     known = [line for family, lines in license_scan.STATEMENTS.items() if family != license_scan.UNKNOWN for line in lines.splitlines()]
     assert all(re.search(license_scan.MARKERS, line.lower()) for line in known)
