@@ -160,18 +160,17 @@ def inspections(spark: SparkSession, root: str, slice_rows: int = 200_000) -> Da
     vehicles = dense_rank_index(_raw(spark, root)["dim_vehicles"].select("vehicle_id").distinct(), "vehicle_id", "position")
     total = vehicles.count()
 
-    def make(rows: int, offset: int, seed: int) -> pd.DataFrame:
+    def make(rows: int, offset: int) -> pd.DataFrame:
         number = np.arange(offset + 1, offset + rows + 1)
         day = pd.Timestamp("2024-01-01") + pd.to_timedelta(number % 366, unit="D")
         return pd.DataFrame({"inspection_id": number, "inspection_code": [f"INS-{i:08d}" for i in number], "data_przegladu": day.date,
                              "rok": day.year.astype("int32"), "miesiac": day.month.astype("int32")})
 
-    made = custom_table(spark, total, "inspection_id long, inspection_code string, data_przegladu date, rok int, miesiac int", make, slice_rows)
-    rows = made.join(vehicles, F.col("inspection_id") == F.col("position") + 1)
     columns = ["inspection_id", "vehicle_id", "inspection_code", "data_przegladu", "rok", "miesiac"]
-    out = f"{new_run_dir(spark, 'custom')}/fact_inspections"
-    write_partitioned(rows.select(*columns), out)
-    return spark.read.parquet(out).select(*columns)
+    schema = "inspection_id long, inspection_code string, data_przegladu date, rok int, miesiac int"
+    stored = custom_table(spark, f"{_database(spark)}.fact_inspections", total, schema, make, slice_rows, PARTITION_COLS,
+                          finish=lambda rows: rows.join(vehicles, F.col("inspection_id") == F.col("position") + 1).select(*columns))
+    return stored.select(*columns)
 
 
 def export_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -7,8 +7,9 @@ declared schema.  Each micro-batch is applied with ``foreachBatch`` in an idempo
   the year-month partitions the batch touches (partition pruning keeps that read small), so
   a replayed batch after a restart appends nothing twice and late rows land in their own
   month however late they are;
-* monthly counts are recomputed exactly for the touched months only, from the
-  de-duplicated table, and replace those month partitions of the counts table.
+* monthly counts are kept by the stream itself: its state holds the sales and customers seen
+  per month and site and the totals so far, so no batch reads earlier sales again.  Only the
+  totals that a batch changed are put into the counts table.
 
 Progress is kept in the checkpoint folder, so a stopped query restarts where it left off.
 """
@@ -82,19 +83,37 @@ def start_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoi
     return w.start()
 
 
-def start_monthly_counts(spark: SparkSession, source_dir: str, table_path: str, counts_path: str,
-                         checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Stream sales into ``table_path`` and keep ``counts_path`` (by rok, miesiac) up to date per batch."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        months = append_new_sales(batch, table_path)
-        if not months:
-            return
-        stored = read_table(batch.sparkSession, table_path, TABLE).where(_months_filter(months))
-        counts = monthly_counts(stored).select("rok", "miesiac", "location_id", "transakcje", "klienci")
-        write_partitioned(counts, counts_path, only_partitions_present=True)
-
-    w = sales_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(apply)
+def running_counts(sales: DataFrame) -> DataFrame:
+    """``monthly_counts`` over a stream: every sale and every known customer of a month and site counts when first seen.
+
+    Repeated sales change nothing, and late ones count for their own month however late they are, since the state
+    is never dropped.  It grows by one key per sale, so a long-running stream should use the RocksDB state store.
+    """
+    seen = F.array(F.struct(F.lit("sale").alias("kind"), F.col("transaction_id").alias("id")), F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id")))
+    first = (sales.select("rok", "miesiac", "location_id", F.explode(seen).alias("seen")).select("rok", "miesiac", "location_id", "seen.*")
+             .filter("kind = 'sale' or id <> 0").dropDuplicates(["rok", "miesiac", "location_id", "kind", "id"]))
+    return first.groupBy("rok", "miesiac", "location_id").agg(F.count_if(F.col("kind") == "sale").alias("transakcje"), F.count_if(F.col("kind") == "customer").alias("klienci"))
+
+
+def put_counts(changed: DataFrame, counts_path: str) -> None:
+    """Replace the counts of the (month, site) groups in ``changed``; doing it again changes nothing."""
+    spark = changed.sparkSession
+    changed = changed.checkpoint()  # the groups of one batch: at most one row per month and site
+    months = [(r[0], r[1]) for r in changed.select(*PARTITION_COLS).distinct().collect()]
+    if not months:
+        return
+    stored = if_stored(lambda: read_counts(spark, counts_path))
+    if stored is not None:
+        others = stored.where(_months_filter(months)).join(changed, [*PARTITION_COLS, "location_id"], "left_anti")
+        changed = changed.unionByName(others).checkpoint()  # the write must not read the files that it replaces
+    write_partitioned(changed, counts_path, only_partitions_present=True)
+
+
+def start_monthly_counts(spark: SparkSession, source_dir: str, counts_path: str, checkpoint_dir: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Stream sales files and keep the counts table ``counts_path`` (by rok, miesiac) up to date per batch."""
+    counts = running_counts(sales_stream(spark, source_dir, max_files_per_trigger))
+    w = counts.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: put_counts(batch, counts_path))
     w = w.option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()

@@ -33,11 +33,12 @@ def test_ingest_each_sale_once_across_restarts(spark, odd_dir):
 
 def test_running_counts_equal_batch_counts(spark, odd_dir):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    inbox, table, counts, ckpt = f"{base}/inbox", f"{base}/t", f"{base}/c", f"{base}/ck"
+    inbox, counts, ckpt = f"{base}/inbox", f"{base}/c", f"{base}/ck"
     waves, rows = _waves(spark, odd_dir, inbox)
     for w in waves:
         w.repartition(3).write.mode("append").parquet(inbox)
-        sales.start_monthly_counts(spark, inbox, table, counts, ckpt, max_files_per_trigger=2).awaitTermination()
+        sales.start_monthly_counts(spark, inbox, counts, ckpt, max_files_per_trigger=2).awaitTermination()
+    sales.start_monthly_counts(spark, inbox, counts, ckpt).awaitTermination()  # a restart without new files
     got = sorted(sales.read_counts(spark, counts).collect())
     want = sorted(sales.monthly_counts(rows.dropDuplicates(["transaction_id"]))
                   .select("rok", "miesiac", "location_id", "transakcje", "klienci").collect())
