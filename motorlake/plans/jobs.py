@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.config import BASE_ROWS, GenConfig
-from motorlake.plans import analytics, audits, baskets, checks, forecast, generate, operations, samplers
+from motorlake.plans import accounts, analytics, audits, baskets, checks, forecast, generate, operations, samplers
 from motorlake.sources.readers import TableSet
 from motorlake.sources.schemas import CORE_FACTS, CORE_TABLES, FOREIGN_KEYS
 
@@ -377,3 +377,16 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 def forecast_category_demand(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return forecast.forecast_category_demand(t["fact_sales_items"], t["fact_sales_transactions"], t["dim_products"])
+
+
+# ---- accounts ---------------------------------------------------------------------------------
+
+def product_profitability(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return accounts.product_profitability(t["dim_products"], t["fact_sales_items"], t["fact_work_order_items"])
+
+
+def customer_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return accounts.customer_profile(t["dim_customers"], t["dim_vehicles"], t["fact_work_orders"], t["fact_work_order_items"],
+                                     t["fact_sales_transactions"], t["fact_sales_items"], t["fact_customer_feedback"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from motorlake.operators.custom import custom_table
 from motorlake.operators.numbering import dense_rank_index
-from motorlake.plans import loads, warehouse
+from motorlake.plans import accounts, loads, warehouse
 from motorlake.plans.jobs import scale_of
 from motorlake.session import new_run_dir, shared_dir
 from motorlake.sources import catalog, layout, readers
@@ -108,6 +108,21 @@ def load_customer_feedback(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "fact_customer_feedback")
 
 
+def load_supporting_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, stock movements, appointments and purchase orders as catalog tables; written, repeated and rejected rows."""
+    raw = _raw(spark, root)
+    tables = ("fact_payments", "fact_inventory_movements", "fact_appointments", "fact_purchase_orders")
+    return loads.load_facts(spark, {t: raw.path(t) for t in tables}, new_run_dir(spark, "supporting"), _database(spark))
+
+
+def invoice_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Settlement of every invoice; payments without an invoice go to a table of their own in the catalog."""
+    raw = _raw(spark, root)
+    strays = accounts.payments_without_invoice(raw["fact_payments"], raw["fact_invoices"])
+    catalog.create_table_as(spark, strays, f"{_database(spark)}.payments_without_invoice")
+    return accounts.invoice_settlement(raw["fact_invoices"], raw["fact_payments"])
+
+
 # ---- catalog and layouts --------------------------------------------------------------------
 
 def create_partitioned_table(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from motorlake.plans import analytics, audits, baskets, checks, jobs, operations
+from motorlake.plans import accounts, analytics, audits, baskets, checks, jobs, operations, storage_jobs
 from tests.helpers import assert_same_rows, duckdb_views
 
 PAIRS = {
@@ -48,6 +48,9 @@ PAIRS = {
     "vehicle_service_history": (jobs.vehicle_service_history, operations.VEHICLE_SERVICE_HISTORY_SQL),
     "match_appointments_to_orders": (jobs.match_appointments_to_orders, operations.MATCH_APPOINTMENTS_TO_ORDERS_SQL),
     "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "invoice_settlement": (storage_jobs.invoice_settlement, accounts.INVOICE_SETTLEMENT_SQL),
+    "product_profitability": (jobs.product_profitability, accounts.PRODUCT_PROFITABILITY_SQL),
+    "customer_profile": (jobs.customer_profile, accounts.CUSTOMER_PROFILE_SQL),
 }
 
 
