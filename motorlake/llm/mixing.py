@@ -109,7 +109,7 @@ def _cuts(portions: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("portion")
         owed += part * own["words"].sum()
         reached = own["words"].cumsum()
-        below = int((reached <= owed).sum())
+        below = int((reached <= owed).sum()) if part else 0  # texts without words would all fit
         taken = float(reached.iloc[below - 1]) if below else 0.0
         if below < len(own) and reached.iloc[below] - owed < owed - taken:
             taken, below = float(reached.iloc[below]), below + 1

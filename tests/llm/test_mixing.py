@@ -43,3 +43,10 @@ def test_draw_meets_targets_and_repeats(spark):
 def test_repeated_rows_do_not_multiply(spark):
     docs = spark.range(40).selectExpr("id % 10 as doc_id", "'some words' as text", "'a' as source")
     assert mixing.take(docs).count() == 40
+
+
+def test_texts_without_words_stop_at_the_cap_too(spark):
+    docs = spark.range(1200).selectExpr("id as doc_id", "if(id % 6 = 0, '', 'some words') as text", "if(id < 12, 'a', 'b') as source")
+    drawn, targets, sizes = mixing.mix(docs)
+    assert targets["a"] == 3 * sizes["a"]
+    assert {r.copies for r in drawn.collect() if r.sources == ["a"]} == {3}
