@@ -50,50 +50,80 @@ def share_out(total: int, weights: Mapping[str | None, float], sizes: Mapping[st
     return {s: float(t) for s, t in targets.items()}
 
 
+class _Network:
+    """Flow from sets of documents (from node 2 on) over their sources to the end; nodes 0 and 1 are start and end."""
+
+    def __init__(self, nodes: int) -> None:
+        self.out: list[list[int]] = [[] for _ in range(nodes)]
+        self.to: list[int] = []
+        self.left: list[int] = []  # capacity left; edge i ^ 1 is the reverse of edge i
+
+    def edge(self, a: int, b: int, capacity: int) -> int:
+        for x, y, c in ((a, b, capacity), (b, a, 0)):
+            self.out[x].append(len(self.to))
+            self.to.append(y)
+            self.left.append(c)
+        return len(self.to) - 2
+
+    def _levels(self) -> list[int]:
+        """Steps from the start to every node that can still be reached, -1 for the others."""
+        level = [-1] * len(self.out)
+        level[0], queue = 0, deque([0])
+        while queue:
+            at = queue.popleft()
+            for e in self.out[at]:
+                if self.left[e] and level[self.to[e]] < 0:
+                    level[self.to[e]] = level[at] + 1
+                    queue.append(self.to[e])
+        return level
+
+    def fill(self) -> None:
+        """Add flow until no path from start to end has capacity left, along all shortest paths at a time."""
+        while (level := self._levels())[1] >= 0:
+            tried, path, at = [0] * len(self.out), [], 0
+            while True:
+                if at == 1:
+                    amount = min(self.left[e] for e in path)
+                    for e in path:
+                        self.left[e] -= amount
+                        self.left[e ^ 1] += amount
+                    full = next(i for i, e in enumerate(path) if not self.left[e])
+                    at = self.to[path[full] ^ 1]
+                    del path[full:]
+                elif tried[at] < len(self.out[at]):
+                    e = self.out[at][tried[at]]
+                    if self.left[e] and level[self.to[e]] == level[at] + 1:
+                        path.append(e)
+                        at = self.to[e]
+                    else:
+                        tried[at] += 1
+                elif path:
+                    at = self.to[path.pop() ^ 1]
+                    tried[at] += 1
+                else:
+                    break
+
+
 def route(supplies: Sequence[tuple[Sequence[str | None], int]], quotas: Mapping[str | None, float]) -> list[int]:
     """Words taken from each set of sources by a min-cost flow that fills the quotas.
 
-    ``supplies`` holds the sources and the words of each set.  A set can give MAX_REPEATS times its words,
-    at a marginal cost that rises in steps.  Successive cheapest paths are augmented until none is left.
+    ``supplies`` holds the sources and the words of each set.  A set can give MAX_REPEATS times its words, at a
+    marginal cost that rises in steps.  Only what leaves the start has a cost, and more flow never takes back what a set
+    gives already; so filling the network at the lowest cost first, then opening one step after the other, is optimal.
     """
-    start, end = 0, 1
-    node = {s: 2 + i for i, s in enumerate(quotas)}
-    first = 2 + len(node)
-    edges: list[list[int]] = []  # [to, capacity left, cost]; edge i ^ 1 is the reverse of edge i
-    out = defaultdict(list)
-
-    def edge(a: int, b: int, capacity: int, cost: int) -> None:
-        for x, y, c, k in ((a, b, capacity, cost), (b, a, 0, -cost)):
-            out[x].append(len(edges))
-            edges.append([y, c, k])
-
-    for source, quota in quotas.items():
-        edge(node[source], end, round(quota), 0)
+    source = {s: 2 + len(supplies) + i for i, s in enumerate(quotas)}
+    network = _Network(2 + len(supplies) + len(source))
+    given = [network.edge(0, 2 + i, 0) for i in range(len(supplies))]
     for i, (members, words) in enumerate(supplies):
-        for step in range(MAX_REPEATS * STEPS):
-            edge(start, first + i, words * (step + 1) // STEPS - words * step // STEPS, step)
-        for source in members:
-            edge(first + i, node[source], MAX_REPEATS * words, 0)
-    while True:
-        cost, via, queue = {start: 0}, {}, deque([start])
-        while queue:
-            at = queue.popleft()
-            for e in out[at]:
-                to, capacity, price = edges[e]
-                if capacity > 0 and cost[at] + price < cost.get(to, 1 << 60):
-                    cost[to], via[to] = cost[at] + price, e
-                    queue.append(to)
-        if end not in cost:
-            break
-        path, at = [], end
-        while at != start:
-            path.append(via[at])
-            at = edges[via[at] ^ 1][0]
-        amount = min(edges[e][1] for e in path)
-        for e in path:
-            edges[e][1] -= amount
-            edges[e ^ 1][1] += amount
-    return [sum(edges[e ^ 1][1] for e in out[start] if edges[e][0] == first + i) for i in range(len(supplies))]
+        for s in members:
+            network.edge(2 + i, source[s], MAX_REPEATS * words)
+    for s, quota in quotas.items():
+        network.edge(source[s], 1, round(quota))
+    for step in range(MAX_REPEATS * STEPS):
+        for e, (_, words) in zip(given, supplies):
+            network.left[e] += words * (step + 1) // STEPS - words * step // STEPS
+        network.fill()
+    return [network.left[e ^ 1] for e in given]
 
 
 def _cuts(portions: pd.DataFrame) -> pd.DataFrame:

@@ -149,3 +149,27 @@ def test_repeated_passages(spark, texts):
         want |= {(i, w[a][0], w[b + 49][1], b - a + 50) for a, b in zip(starts, ends)}
     found = repeats.find_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.start, r.end, r.n_words) for r in found} == want and want
+
+
+def test_neighbours_across_ranges(spark):
+    """A hash that fills several sorted ranges, documents that repeat their own hashes, and single rows."""
+    hashes = [(7, d, a) for d in range(400) for a in range(3)] + [(k, k % 5, a) for k in range(20, 300) for a in range(2)] + [(k, 99, 0) for k in range(20, 300, 3)]
+    docs = defaultdict(set)
+    for k, d, _ in hashes:
+        docs[k].add(d)
+    want = sorted((k, d, a, min(docs[k])) for k, d, a in hashes if len(docs[k]) > 1)
+    rows = spark.createDataFrame(hashes, "words long, doc long, at int")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.execution.arrow.maxRecordsPerBatch")}
+    try:
+        for partitions, size in ((1, 7), (13, 5), (60, 10_000)):
+            for key, value in zip(before, (partitions, "false", size)):
+                spark.conf.set(key, value)
+            assert sorted(map(tuple, repeats.in_other_documents(rows).collect())) == want
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_no_repeats_in_an_empty_table_or_beside_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, None, 5, "x"), (2, "", 6, None)], "doc_id long, text string, at int, first string")
+    assert repeats.find_repeats(docs).isEmpty() and repeats.find_repeats(docs.limit(0)).isEmpty()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from itertools import chain, combinations, product
 
 from motorlake.llm import mixing
 
@@ -23,6 +25,37 @@ def test_flow_uses_shared_documents_for_the_short_source():
     assert taken[0] >= 75 and taken[2] <= 40
 
 
+def test_flow_costs_no_more_than_any_other():
+    """Every amount that each set could give, against the flow: it fills as much as possible at the least cost."""
+    rng = random.Random(5)
+    for _ in range(25):
+        names = ["a", "b", None]
+        supplies = [(rng.sample(names, rng.randint(1, 3)), rng.choice([0, 4, 8])) for _ in range(3)]
+        quotas = {s: float(rng.randint(0, 20)) for s in names}
+        steps = [[k for k in range(12) for _ in range(words // 4)] for _, words in supplies]
+
+        def cost(taken):
+            return -sum(taken), sum(sum(s[:t]) for s, t in zip(steps, taken))
+
+        def fits(taken):
+            groups = chain.from_iterable(combinations(range(3), n) for n in (1, 2, 3))
+            return all(sum(taken[i] for i in g) <= sum(quotas[s] for s in set().union(*(supplies[i][0] for i in g))) for g in groups)
+
+        best = min(cost(t) for t in product(*(range(len(s) + 1) for s in steps)) if fits(t))
+        taken = mixing.route(supplies, quotas)
+        assert fits(taken) and cost(taken) == best
+
+
+def test_flow_over_many_sources():
+    rng = random.Random(6)
+    names = [f"host{i}" for i in range(10_000)]
+    supplies = [([s], rng.randint(1, 10**6)) for s in names] + [(rng.sample(names, 2), rng.randint(1, 10**6)) for _ in range(5_000)]
+    quotas = {s: float(rng.randint(1, 10**6)) for s in names}
+    taken = mixing.route(supplies, quotas)
+    assert all(0 <= t <= 3 * words for t, (_, words) in zip(taken, supplies))
+    assert 0.9 * sum(quotas.values()) < sum(taken) <= sum(quotas.values())
+
+
 def test_draw_meets_targets_and_repeats(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "if(id = 7, null, repeat('word ', cast(1 + pmod(xxhash64(id), 90) as int))) as text",
                                         "case when id % 3 = 0 then 'hot' when id % 97 = 1 then null else concat('s', id % 5) end as source", "'x' as copies")
