@@ -129,10 +129,9 @@ def in_other_documents(rows: DataFrame) -> DataFrame:
     key = rows.columns[0]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + ", first long"
     marked = store(rows.repartitionByRange(key, "doc", "at").sortWithinPartitions(key, "doc").mapInArrow(mark_neighbours, schema), "neighbours")
-    outer = marked.filter("first is null").drop("first")
-    shared = outer.groupBy(key).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last").drop("last")
-    settled = outer.filter("at >= 0").join(F.broadcast(shared), key)
-    return marked.filter("first is not null").unionByName(settled)
+    outer = marked.filter("first is null").groupBy(key).agg(F.min("doc").alias("least"), F.max("doc").alias("greatest"))
+    settled = marked.join(F.broadcast(outer.filter("least < greatest")), key, "left").withColumn("first", F.coalesce("first", "least"))
+    return settled.filter("at >= 0 and first is not null").select(*marked.columns)
 
 
 def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
