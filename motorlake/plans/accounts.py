@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.rules import from_cents, to_cents
@@ -114,3 +114,73 @@ SELECT customer_id, coalesce(v.n, 0)::BIGINT AS pojazdy, coalesce(w.n, 0)::BIGIN
 FROM (SELECT DISTINCT customer_id FROM dim_customers) LEFT JOIN v USING (customer_id) LEFT JOIN w USING (customer_id)
      LEFT JOIN s USING (customer_id) LEFT JOIN f USING (customer_id)
 """
+
+
+def _sources(orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """What can be invoiced: every work order and every shop sale."""
+    return (orders.select(F.lit("work_order").alias("source_type"), F.col("work_order_id").alias("source_id"))
+            .union(sales.select(F.lit("sales"), "transaction_id")))
+
+
+def reconcile_billing(orders: DataFrame, order_items: DataFrame, sales: DataFrame, sales_items: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per work order and shop sale the value of its lines, what was invoiced for it and the difference.
+
+    Cancelled invoices do not count.  Orders, lines and invoices are stacked and summed by source in one aggregation, so
+    that nothing is joined and a source with very many lines is summed before the shuffle.
+    """
+    lines = [distinct_by_key(items.select(key, source, "wartosc_brutto"), key).select(
+        F.lit(kind).alias("source_type"), F.col(source).alias("source_id"), to_cents("wartosc_brutto").alias("value"))
+        for items, key, source, kind in ((order_items, "wo_item_id", "work_order_id", "work_order"), (sales_items, "sales_item_id", "transaction_id", "sales"))]
+    billed = distinct_by_key(invoices.filter("status <> 'anulowana'").select("invoice_id", "source_type", "source_id", "wartosc_brutto"), "invoice_id")
+    entries = (_sources(orders, sales).withColumn("known", F.lit(True))
+               .unionByName(lines[0].union(lines[1]), allowMissingColumns=True)
+               .unionByName(billed.select("source_type", "source_id", to_cents("wartosc_brutto").alias("billed"), F.lit(1).alias("invoice")), allowMissingColumns=True))
+    sums = entries.groupBy("source_type", "source_id").agg(
+        F.max("known").alias("known"), F.coalesce(F.sum("value"), F.lit(0)).alias("value"),
+        F.count("invoice").alias("faktury"), F.coalesce(F.sum("billed"), F.lit(0)).alias("billed"))
+    return sums.filter("known").select("source_type", "source_id", from_cents("value").alias("wartosc"), "faktury", from_cents("billed").alias("zafakturowano"),
+                                       from_cents(F.col("value") - F.col("billed")).alias("roznica"))
+
+
+def invoices_without_source(invoices: DataFrame, orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """The invoices whose work order or sale does not exist, unchanged."""
+    return distinct_by_key(invoices, "invoice_id").join(_sources(orders, sales), ["source_type", "source_id"], "left_anti").select(*invoices.columns)
+
+
+RECONCILE_BILLING_SQL = """
+WITH h AS (SELECT DISTINCT 'work_order' AS source_type, work_order_id AS source_id FROM fact_work_orders
+           UNION ALL SELECT DISTINCT 'sales', transaction_id FROM fact_sales_transactions),
+     l AS (SELECT source_type, source_id, SUM(c) AS c FROM (
+             SELECT DISTINCT 'work_order' AS source_type, work_order_id AS source_id, wo_item_id, round(wartosc_brutto * 100)::BIGINT AS c FROM fact_work_order_items
+             UNION ALL SELECT DISTINCT 'sales', transaction_id, sales_item_id, round(wartosc_brutto * 100)::BIGINT FROM fact_sales_items) GROUP BY ALL),
+     i AS (SELECT source_type, source_id, COUNT(*) AS n, SUM(c) AS c
+           FROM (SELECT DISTINCT invoice_id, source_type, source_id, round(wartosc_brutto * 100)::BIGINT AS c FROM fact_invoices WHERE status <> 'anulowana') GROUP BY ALL)
+SELECT source_type, source_id, coalesce(l.c, 0) / 100 AS wartosc, coalesce(i.n, 0)::BIGINT AS faktury, coalesce(i.c, 0) / 100 AS zafakturowano,
+       (coalesce(l.c, 0) - coalesce(i.c, 0)) / 100 AS roznica
+FROM h LEFT JOIN l USING (source_type, source_id) LEFT JOIN i USING (source_type, source_id)
+"""
+
+
+def retention_cohorts(orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """How many customers of each month's newcomers are active again in every later month, walk-ins left out.
+
+    The months of a customer are gathered as a set before the shuffle, so each customer is moved once.
+    """
+    visits = orders.select("customer_id", F.trunc("data_przyjecia", "month").alias("month"))
+    active = visits.union(sales.select("customer_id", F.trunc("data_transakcji", "month"))).filter("customer_id <> 0 and month is not null")
+    months = active.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    later = months.select(F.array_min("months").alias("kohorta"), F.explode("months").alias("month"))
+    counts = later.groupBy("kohorta", "month").agg(F.count("*").alias("aktywni"))
+    # All customers of a cohort are active in its first month.
+    everyone = F.max("aktywni").over(Window.partitionBy("kohorta"))
+    return counts.select("kohorta", F.months_between("month", "kohorta").cast("int").alias("miesiace"), "aktywni", (F.col("aktywni") / everyone).alias("udzial"))
+
+
+RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT customer_id, date_trunc('month', data_przyjecia)::DATE AS m FROM fact_work_orders WHERE customer_id <> 0
+           UNION SELECT customer_id, date_trunc('month', data_transakcji)::DATE FROM fact_sales_transactions WHERE customer_id <> 0),
+     k AS (SELECT customer_id, MIN(m) AS kohorta FROM a GROUP BY ALL),
+     n AS (SELECT kohorta, COUNT(*) AS n FROM k GROUP BY ALL)
+SELECT kohorta, date_diff('month', kohorta, m)::INT AS miesiace, COUNT(*) AS aktywni, COUNT(*) / any_value(n) AS udzial
+FROM a JOIN k USING (customer_id) JOIN n USING (kohorta) GROUP BY kohorta, m
+"""

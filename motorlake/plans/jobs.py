@@ -368,6 +368,11 @@ def match_appointments_to_orders(spark: SparkSession, root: str) -> DataFrame:
     return operations.match_appointments_to_orders(t["fact_appointments"], t["fact_work_orders"])
 
 
+def workshop_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return operations.workshop_occupancy(t["fact_work_orders"], t["dim_locations"])
+
+
 # ---- demand -----------------------------------------------------------------------------------
 
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
@@ -390,3 +395,8 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return accounts.customer_profile(t["dim_customers"], t["dim_vehicles"], t["fact_work_orders"], t["fact_work_order_items"],
                                      t["fact_sales_transactions"], t["fact_sales_items"], t["fact_customer_feedback"])
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return accounts.retention_cohorts(t["fact_work_orders"], t["fact_sales_transactions"])

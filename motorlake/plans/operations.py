@@ -1,4 +1,4 @@
-"""Running the business: stock levels, supplier delays, appointments and the service history of vehicles."""
+"""Running the business: stock levels, supplier delays, appointments, full workshops and the service history of vehicles."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.operators.asof import next_event
+from motorlake.operators.joins import maybe_broadcast
 
 
 def inventory_balance_by_site(movements: DataFrame) -> DataFrame:
@@ -94,3 +95,38 @@ SELECT a.appointment_id, (arg_min(o.work_order_id, (o.d, o.work_order_id)))::BIG
 FROM a LEFT JOIN o ON o.vehicle_id = a.vehicle_id AND o.location_id = a.location_id AND o.d >= a.d
 GROUP BY a.appointment_id, a.d
 """
+
+
+def workshop_occupancy(orders: DataFrame, locations: DataFrame) -> DataFrame:
+    """Vehicles that stand in each workshop on each day, against its service bays.
+
+    A vehicle is there from the day it is received to the day its order ends, cancelled orders aside.  Stays of a vehicle
+    that overlap are merged, then arrivals and departures are summed per day, so days are written out once for each
+    site and not for every vehicle, however long it stays.
+    """
+    stays = (orders.filter("status <> 'anulowane' and data_zakonczenia >= data_przyjecia")
+             .groupBy("location_id", "vehicle_id", F.col("data_przyjecia").alias("od")).agg(F.max("data_zakonczenia").alias("do")))
+    earlier = Window.partitionBy("location_id", "vehicle_id").orderBy("od").rowsBetween(Window.unboundedPreceding, -1)
+    # A stay counts from the day after all earlier ones of the vehicle have ended.
+    free = F.date_add(F.max("do").over(earlier), 1)
+    added = stays.withColumn("od", F.greatest("od", free)).filter("od <= do")
+    moves = added.select("location_id", F.inline(F.array(F.struct(F.col("od").alias("dzien"), F.lit(1).alias("n")),
+                                                         F.struct(F.date_add("do", 1).alias("dzien"), F.lit(-1).alias("n")))))
+    by_day = Window.partitionBy("location_id").orderBy("dzien")
+    levels = moves.groupBy("location_id", "dzien").agg(F.sum("n").alias("n")).select(
+        "location_id", "dzien", F.sum("n").over(by_day).alias("pojazdy"), F.lead("dzien").over(by_day).alias("next")).filter("pojazdy > 0")
+    days = levels.select("location_id", F.explode(F.sequence("dzien", F.date_sub("next", 1))).alias("dzien"), "pojazdy")
+    bays = locations.select("location_id", F.col("liczba_stanowisk").cast("long").alias("stanowiska")).dropDuplicates(["location_id"])
+    missing = F.when(F.col("stanowiska").isNotNull(), F.greatest(F.col("pojazdy") - F.col("stanowiska"), F.lit(0)))
+    return days.join(maybe_broadcast(bays), "location_id", "left").select("location_id", "dzien", "pojazdy", "stanowiska", missing.alias("brakuje"))
+
+
+WORKSHOP_OCCUPANCY_SQL = """
+WITH o AS (SELECT DISTINCT location_id, vehicle_id, data_przyjecia AS a, data_zakonczenia AS b FROM fact_work_orders
+           WHERE status <> 'anulowane' AND data_zakonczenia >= data_przyjecia),
+     d AS (SELECT DISTINCT location_id, vehicle_id, unnest(generate_series(a, b, INTERVAL 1 DAY))::DATE AS dzien FROM o),
+     n AS (SELECT location_id, dzien, COUNT(*) AS pojazdy FROM d GROUP BY ALL),
+     l AS (SELECT DISTINCT location_id, liczba_stanowisk::BIGINT AS stanowiska FROM dim_locations)
+SELECT location_id, dzien, pojazdy, stanowiska, CASE WHEN stanowiska IS NOT NULL THEN greatest(pojazdy - stanowiska, 0) END AS brakuje
+FROM n LEFT JOIN l USING (location_id)
+"""

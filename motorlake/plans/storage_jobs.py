@@ -123,6 +123,14 @@ def invoice_settlement(spark: SparkSession, root: str) -> DataFrame:
     return accounts.invoice_settlement(raw["fact_invoices"], raw["fact_payments"])
 
 
+def reconcile_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Value and invoices of every order and sale; invoices without either go to a table of their own in the catalog."""
+    raw = _raw(spark, root)
+    orders, sales, invoices = raw["fact_work_orders"], raw["fact_sales_transactions"], raw["fact_invoices"]
+    catalog.create_table_as(spark, accounts.invoices_without_source(invoices, orders, sales), f"{_database(spark)}.invoices_without_source")
+    return accounts.reconcile_billing(orders, raw["fact_work_order_items"], sales, raw["fact_sales_items"], invoices)
+
+
 # ---- catalog and layouts --------------------------------------------------------------------
 
 def create_partitioned_table(spark: SparkSession, root: str) -> DataFrame:

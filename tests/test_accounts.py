@@ -42,3 +42,22 @@ def test_rejected_rows_name_their_rule(spark):
     df = spark.createDataFrame(rows, loads.SCHEMAS["fact_purchase_orders"])
     found = loads.validate(df, "fact_purchase_orders").groupBy("regula").count().collect()
     assert {r.regula: r["count"] for r in found} == {None: 1, "rok": 1, "konflikt_klucza": 2, "klucz_null": 1}
+
+
+def test_orders_billed_twice_and_never(spark):
+    orders = spark.createDataFrame([(1,), (1,), (2,)], "work_order_id long")
+    sales = spark.createDataFrame([(1,)], "transaction_id long")
+    order_items = spark.createDataFrame([(1, 1, 10.1), (1, 1, 10.1), (2, 1, 5.0), (3, 9, 7.0)], "wo_item_id long, work_order_id long, wartosc_brutto double")
+    sales_items = spark.createDataFrame([(1, 1, 3.3)], "sales_item_id long, transaction_id long, wartosc_brutto double")
+    bills = [(1, "work_order", 1, "oplacona", 15.1), (2, "work_order", 1, "oczekuje", 15.1), (2, "work_order", 1, "oczekuje", 15.1),
+             (3, "sales", 1, "anulowana", 3.3), (4, "sales", 2, "anulowana", 1.0)]
+    invoices = spark.createDataFrame(bills, "invoice_id long, source_type string, source_id long, status string, wartosc_brutto double")
+    found = accounts.reconcile_billing(orders, order_items, sales, sales_items, invoices).collect()
+    assert sorted(map(tuple, found)) == [("sales", 1, 3.3, 0, 0.0, 3.3), ("work_order", 1, 15.1, 2, 30.2, -15.1), ("work_order", 2, 0.0, 0, 0.0, 0.0)]
+    assert [tuple(r) for r in accounts.invoices_without_source(invoices, orders, sales).collect()] == [bills[-1]]
+
+
+def test_newcomers_who_return(spark):
+    orders = spark.createDataFrame([(1, D(2023, 12, 31)), (1, D(2024, 2, 1)), (2, D(2023, 12, 1)), (0, D(2023, 1, 1))], "customer_id long, data_przyjecia date")
+    sales = spark.createDataFrame([(1, dt.datetime(2024, 2, 29, 23)), (3, dt.datetime(2024, 2, 1))], "customer_id long, data_transakcji timestamp")
+    assert sorted(map(tuple, accounts.retention_cohorts(orders, sales).collect())) == [(D(2023, 12, 1), 0, 2, 1.0), (D(2023, 12, 1), 2, 1, 0.5), (D(2024, 2, 1), 0, 1, 1.0)]

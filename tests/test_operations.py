@@ -48,3 +48,13 @@ def test_the_next_event_costs_one_shuffle(spark):
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert found.count() == 100 and found.filter("event = id").count() == 100
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_vehicles_in_a_workshop_count_once_a_day(spark):
+    day = lambda d: dt.date(2024, 5, d)
+    rows = [(1, 10, day(1), day(9), "zakonczone"), (1, 10, day(2), day(3), "zakonczone"), (1, 10, day(9), day(10), "nowe"), (1, 11, day(3), day(4), "nowe"),
+            (1, 12, day(3), day(4), "anulowane"), (1, 13, day(5), day(4), "nowe"), (2, 14, day(20), day(20), "nowe")]
+    orders = spark.createDataFrame(rows, "location_id long, vehicle_id long, data_przyjecia date, data_zakonczenia date, status string")
+    sites = spark.createDataFrame([(1, 1)], "location_id long, liczba_stanowisk long")
+    want = [(1, day(d), 2 if d in (3, 4) else 1, 1, int(d in (3, 4))) for d in range(1, 11)] + [(2, day(20), 1, None, None)]
+    assert sorted(map(tuple, operations.workshop_occupancy(orders, sites).collect())) == want

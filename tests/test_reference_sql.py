@@ -51,6 +51,9 @@ PAIRS = {
     "invoice_settlement": (storage_jobs.invoice_settlement, accounts.INVOICE_SETTLEMENT_SQL),
     "product_profitability": (jobs.product_profitability, accounts.PRODUCT_PROFITABILITY_SQL),
     "customer_profile": (jobs.customer_profile, accounts.CUSTOMER_PROFILE_SQL),
+    "reconcile_billing": (storage_jobs.reconcile_billing, accounts.RECONCILE_BILLING_SQL),
+    "retention_cohorts": (jobs.retention_cohorts, accounts.RETENTION_COHORTS_SQL),
+    "workshop_occupancy": (jobs.workshop_occupancy, operations.WORKSHOP_OCCUPANCY_SQL),
 }
 
 

@@ -65,6 +65,19 @@ def test_zorder_lets_each_key_skip_half_of_the_files(spark):
             assert len(month) >= 8 and met <= len(month) / 2, (key, met, len(month))
 
 
+def test_zorder_files_keep_their_size_as_partitions_grow(spark):
+    rows = spark.range(17_100).selectExpr("id", "if(id < 900, 1, if(id < 15300, 2, null)) as part", "pmod(hash(id), 500) as a", "if(id % 50 = 0, null, pmod(hash(id, 1), 9000)) as b")
+    path = os.path.join(_tmp(), "grid")
+    layout.zorder_rewrite(rows, path, ("a", "b"), ("part",), rows_per_file=100)
+    stored = spark.read.parquet(path)
+    assert _rows(stored.select("id", "part", "a", "b")) == _rows(rows)
+    files = stored.groupBy("part", F.input_file_name()).agg(F.count("*").alias("n"), F.min("a").alias("lo"), F.max("a").alias("hi")).toPandas()
+    counts = files.groupby("part").n.agg(["size", "mean"])
+    assert counts.loc[1, "size"] == 9 and counts.loc[2, "size"] == 144 and counts["mean"].tolist() == [100, 100]
+    large = files[files.part == 2]
+    assert max(((large.lo <= v) & (v <= large.hi)).sum() for v in range(500)) == 12
+
+
 def test_copied_catalog_table_is_managed(spark, sf0001):
     storage_jobs.create_partitioned_table(spark, sf0001)
     facts = {r[0]: r[1] for r in spark.sql("DESCRIBE EXTENDED warehouse.fact_work_orders").collect()}
