@@ -7,11 +7,12 @@ signature ``job(spark, root) -> DataFrame`` and is lazy until the caller acts on
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.config import BASE_ROWS, GenConfig
-from motorlake.plans import accounts, analytics, audits, baskets, checks, forecast, generate, operations, samplers
+from motorlake.plans import accounts, analytics, audits, baskets, checks, forecast, generate, operations, profile, samplers, transfers
 from motorlake.sources.readers import TableSet
 from motorlake.sources.schemas import CORE_FACTS, CORE_TABLES, FOREIGN_KEYS
 
@@ -181,6 +182,13 @@ def fk_audit(spark: SparkSession, root: str) -> DataFrame:
     return checks.fk_audit({name: t[name] for name in CORE_TABLES}, FOREIGN_KEYS)
 
 
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every column of the stored tables, one read per table."""
+    t = _t(spark, root)
+    tables = (*CORE_TABLES, "fact_payments", "fact_inventory_movements", "fact_appointments", "fact_purchase_orders")
+    return reduce(DataFrame.union, (profile.profile_columns(t[table], table) for table in tables))
+
+
 # ---- audits ---------------------------------------------------------------------------------
 
 def make_share_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -373,6 +381,11 @@ def workshop_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return operations.workshop_occupancy(t["fact_work_orders"], t["dim_locations"])
 
 
+def plan_stock_transfers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return transfers.plan_stock_transfers(t["fact_inventory_movements"], t["dim_products"], t["dim_locations"])
+
+
 # ---- demand -----------------------------------------------------------------------------------
 
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from motorlake.operators.custom import custom_table
 from motorlake.operators.numbering import dense_rank_index
-from motorlake.plans import accounts, loads, warehouse
+from motorlake.plans import accounts, loads, mart, warehouse
 from motorlake.plans.jobs import scale_of
 from motorlake.session import new_run_dir, shared_dir
 from motorlake.sources import catalog, layout, readers
@@ -131,6 +131,16 @@ def reconcile_billing(spark: SparkSession, root: str) -> DataFrame:
     return accounts.reconcile_billing(orders, raw["fact_work_order_items"], sales, raw["fact_sales_items"], invoices)
 
 
+def build_revenue_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Store all revenue lines by rok, miesiac; lines without a sale or order go to a table of their own in the catalog."""
+    raw = _raw(spark, root)
+    sources = [raw[t] for t in ("fact_sales_transactions", "fact_sales_items", "fact_work_orders", "fact_work_order_items")]
+    lines = mart.revenue_lines(*sources, *(raw[t] for t in ("dim_locations", "dim_customers", "dim_products", "dim_services")))
+    catalog.create_table_as(spark, mart.lines_without_source(*sources), f"{_database(spark)}.revenue_lines_without_source")
+    stored = catalog.create_table_as(spark, lines.hint("rebalance", *PARTITION_COLS), f"{_database(spark)}.revenue_lines", PARTITION_COLS)
+    return stored.select(*lines.columns)
+
+
 # ---- catalog and layouts --------------------------------------------------------------------
 
 def create_partitioned_table(spark: SparkSession, root: str) -> DataFrame:

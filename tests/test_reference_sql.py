@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from motorlake.plans import accounts, analytics, audits, baskets, checks, jobs, operations, storage_jobs
+from motorlake.plans import accounts, analytics, audits, baskets, checks, jobs, mart, operations, storage_jobs
 from tests.helpers import assert_same_rows, duckdb_views
 
 PAIRS = {
@@ -52,6 +52,7 @@ PAIRS = {
     "product_profitability": (jobs.product_profitability, accounts.PRODUCT_PROFITABILITY_SQL),
     "customer_profile": (jobs.customer_profile, accounts.CUSTOMER_PROFILE_SQL),
     "reconcile_billing": (storage_jobs.reconcile_billing, accounts.RECONCILE_BILLING_SQL),
+    "build_revenue_mart": (storage_jobs.build_revenue_mart, mart.REVENUE_LINES_SQL),
     "retention_cohorts": (jobs.retention_cohorts, accounts.RETENTION_COHORTS_SQL),
     "workshop_occupancy": (jobs.workshop_occupancy, operations.WORKSHOP_OCCUPANCY_SQL),
 }
