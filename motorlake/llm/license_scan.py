@@ -7,6 +7,8 @@ never is, and if the passage shares most of its word pairs with a known statemen
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -98,10 +100,6 @@ Copies of the form must be signed and returned to the office
 She studied at MIT and later worked for the Mozilla foundation in the commons
 The Apache helicopter landed near the creative arts centre""",
 }
-# Every statement above holds one of these, so other passages cannot be confirmed and are not classified.
-MARKERS = r"licen[sc]e|copyright|permission|redistribut|public domain|released under|applicable law|rights reserved"
-# The same in a text whose lines are still wrapped and commented.
-_WRAPPED_MARKERS = MARKERS.replace(" ", r"(?:\W|\brem\b|\bdnl\b)+")
 # Signs that open or close a line of a source comment, and line ends.
 _COMMENT_SIGNS = r"(?m)^[ \t]*(?:(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--+|>+|(?i:rem|dnl)\b)[ \t]*)+|(?:\*+/|--+>)[ \t\r]*(?=\n|\z)|[ \t\r]+(?=\n)"
 # A line goes on in the next one if that begins with a small letter, or if its own last word cannot end a statement.
@@ -109,6 +107,24 @@ _WRAPS = r"\n(?:(?<=\S\n)[ \t]*(?=[a-z])|(?<=\b(?i:the|a|an|of|and|or|by|to|in|f
 _PASSAGES = r"(?<=[.!?;])\s+|\s*\n\s*"
 
 
+def marker_words(overlap: float = OVERLAP) -> list[str]:
+    """Words of which a passage must hold one to share ``overlap`` of a known statement's word pairs.
+
+    Of every statement the longest words are taken until more pairs hold one than such a passage can lack.
+    """
+    marked = set()
+    for line in (line for family, lines in STATEMENTS.items() if family != UNKNOWN for line in lines.splitlines()):
+        words = re.findall(r"[a-z0-9]+(?:[.-][a-z0-9]+)*", line.lower())
+        pairs, chosen = set(zip(words, words[1:])), set()
+        for word in sorted(set(words), key=lambda w: (w not in marked, -len(w), w)):
+            if sum(not chosen.isdisjoint(pair) for pair in pairs) > (1 - overlap) * len(pairs) + 1e-9:
+                break
+            if len(word) > 3 or len(words) < 6:
+                chosen.add(word)
+        marked |= chosen
+    return sorted(marked)
+
+
 def unwrapped(text: Column) -> Column:
     """The text without comment signs, its wrapped lines joined by single spaces."""
     return F.regexp_replace(F.regexp_replace(text, _COMMENT_SIGNS, ""), _WRAPS, " ")
@@ -174,9 +190,10 @@ def find_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
     statement, NULL and empty ones included, have no row.  Repeated rows are reported each.  Passages are given
     without comment signs and line breaks.
     """
+    markers = r"(?<![\p{L}\p{N}])(?:" + "|".join(map(re.escape, marker_words())) + ")"
     marked = F.filter(F.transform(F.split("text", _PASSAGES), lambda p, at: F.struct(at.alias("nth"), p.alias("passage"))),
-                      lambda p: F.lower(p["passage"]).rlike(MARKERS))
-    passages = (docs.filter(F.lower(text).rlike(_WRAPPED_MARKERS)).select(F.col(key).alias("key"), unwrapped(F.col(text)).alias("text"))
+                      lambda p: F.lower(p["passage"]).rlike(markers))
+    passages = (docs.select(F.col(key).alias("key"), unwrapped(F.col(text)).alias("text"))
                 .select("key", F.explode(marked).alias("found"))
                 .select("key", "found.nth", "found.passage"))
     judged = model.judge(passages).filter(F.col("confidence") >= model.least)

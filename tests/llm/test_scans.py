@@ -71,9 +71,12 @@ def test_three_pages_are_enough_to_know_a_repeated_region(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Page {i}" for i in range(3)}
 
 
-def test_every_statement_holds_a_marker():
-    known = [line for family, lines in license_scan.STATEMENTS.items() if family != license_scan.UNKNOWN for line in lines.splitlines()]
-    assert all(re.search(license_scan.MARKERS, line.lower()) for line in known)
+def test_no_passage_without_a_marker_word_can_be_confirmed():
+    markers = license_scan.marker_words()
+    for line in (line for family, lines in license_scan.STATEMENTS.items() if family != license_scan.UNKNOWN for line in lines.splitlines()):
+        words = re.findall(r"[a-z0-9]+(?:[.-][a-z0-9]+)*", line.lower())
+        pairs = set(zip(words, words[1:]))
+        assert sum(not any(word in pair for word in markers) for pair in pairs) < license_scan.OVERLAP * len(pairs), line
 
 
 @pytest.fixture(scope="module")
