@@ -2,54 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.operators.dedup import distinct_by_key
 from motorlake.operators.joins import is_small, maybe_broadcast
+from motorlake.sources.schemas import PARTITION_COLS
 
 SALES, ORDERS = "sales", "work_order"
+AMOUNTS = ("ilosc", "wartosc_netto", "wartosc_brutto")
 
 
-def _heads(sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sales and work orders under common names, each once."""
-    sold = distinct_by_key(sales.select("transaction_id", "data_transakcji", "location_id", "customer_id"), "transaction_id")
-    ordered = distinct_by_key(orders.select("work_order_id", "data_przyjecia", "location_id", "customer_id"), "work_order_id")
-    return (sold.select(F.lit(SALES).alias("source_type"), F.col("transaction_id").alias("source_id"), F.to_date("data_transakcji").alias("data"), "location_id", "customer_id")
-            .union(ordered.select(F.lit(ORDERS), "work_order_id", "data_przyjecia", "location_id", "customer_id")))
+def _described(rows: DataFrame, tables, small: bool) -> DataFrame:
+    """``rows`` with the columns of those ``tables`` (table, key, whether it is small) that are small, or that are not."""
+    for table, key, is_small_table in tables:
+        if is_small_table == small:
+            rows = rows.join(maybe_broadcast(table, small), key, "left")
+    return rows
 
 
 def revenue_lines(sales: DataFrame, sales_items: DataFrame, orders: DataFrame, order_items: DataFrame, locations: DataFrame,
                   customers: DataFrame, products: DataFrame, services: DataFrame) -> DataFrame:
-    """One row per line that has its sale or work order, with what is known of site, customer and article.
+    """One row per line that has its sale or work order, with what is known of site, customer and article, dealt out by month.
 
-    Site and customer are joined to the sales and orders, of which there are fewer than lines.  Products and services
-    are one table of articles, so that lines meet them in one join.
+    Lines are moved with ids only: small tables of sites, customers and articles are joined after the lines have been
+    dealt out by month.  Large ones are joined before, sites and customers to the sales and orders, of which there are
+    fewer than lines.  Products and services are one table of articles, so that lines meet them in one join.
     """
     sites = distinct_by_key(locations.select("location_id", "miasto", "wojewodztwo"), "location_id")
     people = distinct_by_key(customers.select("customer_id", "typ_klienta"), "customer_id")
-    heads = (_heads(sales, orders).join(maybe_broadcast(sites, is_small(locations)), "location_id", "left")
-             .join(maybe_broadcast(people, is_small(customers)), "customer_id", "left"))
-    amounts = ("ilosc", "wartosc_netto", "wartosc_brutto")
-    sold = distinct_by_key(sales_items.select("sales_item_id", "transaction_id", "product_id", *amounts), "sales_item_id")
-    ordered = distinct_by_key(order_items.select("wo_item_id", "work_order_id", "typ_pozycji", "service_id", "product_id", *amounts), "wo_item_id")
+    goods = (distinct_by_key(products.select("product_id", "nazwa", "kategoria"), "product_id").select(F.lit(False).alias("is_service"), F.col("product_id").alias("article_id"), "nazwa", "kategoria")
+             .union(distinct_by_key(services.select("service_id", "nazwa", "kategoria"), "service_id").select(F.lit(True), "service_id", "nazwa", "kategoria")))
+    parties = [(sites, "location_id", is_small(locations)), (people, "customer_id", is_small(customers))]
+    articles = [(goods, ["is_service", "article_id"], is_small(products) and is_small(services))]
+
+    def joined(kind: str, heads: DataFrame, key: str, day: str, lines: DataFrame, line: str, is_service: Column, article: Column) -> DataFrame:
+        heads = distinct_by_key(heads.select(F.col(key).alias("source_id"), F.to_date(day).alias("data"), "location_id", "customer_id"), "source_id")
+        lines = distinct_by_key(lines.select(F.col(line).alias("item_id"), F.col(key).alias("source_id"), is_service.alias("is_service"), article.alias("article_id"), *AMOUNTS), "item_id")
+        return lines.join(_described(heads, parties, small=False), "source_id").withColumn("source_type", F.lit(kind))
+
     is_service = F.coalesce(F.col("typ_pozycji") == "usluga", F.lit(False))
-    lines = (sold.select(F.lit(SALES).alias("source_type"), F.col("sales_item_id").alias("item_id"), F.col("transaction_id").alias("source_id"),
-                         F.lit(False).alias("is_service"), F.col("product_id").alias("article_id"), *amounts)
-             .union(ordered.select(F.lit(ORDERS), "wo_item_id", "work_order_id", is_service, F.when(is_service, F.col("service_id")).otherwise(F.col("product_id")), *amounts)))
-    articles = (distinct_by_key(products.select("product_id", "nazwa", "kategoria"), "product_id").select(F.lit(False).alias("is_service"), F.col("product_id").alias("article_id"), "nazwa", "kategoria")
-                .union(distinct_by_key(services.select("service_id", "nazwa", "kategoria"), "service_id").select(F.lit(True), "service_id", "nazwa", "kategoria")))
-    small = is_small(products) and is_small(services)
-    rows = lines.join(heads, ["source_type", "source_id"]).join(maybe_broadcast(articles, small), ["is_service", "article_id"], "left")
-    return rows.select("source_type", "item_id", "source_id", "data", F.year("data").alias("rok"), F.month("data").alias("miesiac"), "location_id", "miasto", "wojewodztwo",
-                       "customer_id", "typ_klienta", "nazwa", "kategoria", *amounts)
-
-
-def lines_without_source(sales: DataFrame, sales_items: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """The lines whose sale or work order does not exist, unchanged; ``source_type`` tells which table they are from."""
-    strays = [distinct_by_key(lines, line).join(heads.select(key), key, "left_anti").select(F.lit(kind).alias("source_type"), *lines.columns)
-              for kind, lines, line, heads, key in ((SALES, sales_items, "sales_item_id", sales, "transaction_id"), (ORDERS, order_items, "wo_item_id", orders, "work_order_id"))]
-    return strays[0].unionByName(strays[1], allowMissingColumns=True)
+    rows = joined(SALES, sales, "transaction_id", "data_transakcji", sales_items, "sales_item_id", F.lit(False), F.col("product_id")).unionByName(
+        joined(ORDERS, orders, "work_order_id", "data_przyjecia", order_items, "wo_item_id", is_service, F.when(is_service, F.col("service_id")).otherwise(F.col("product_id"))))
+    rows = _described(rows, articles, small=False).withColumns({"rok": F.year("data"), "miesiac": F.month("data")})
+    rows = _described(rows.hint("rebalance", *PARTITION_COLS), parties + articles, small=True)
+    return rows.select("source_type", "item_id", "source_id", "data", "rok", "miesiac", "location_id", "miasto", "wojewodztwo",
+                       "customer_id", "typ_klienta", "nazwa", "kategoria", *AMOUNTS)
+
+
+def missing_sources(sales: DataFrame, sales_items: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The sales and work orders that lines name but that do not exist, each once; NULL if a line names none."""
+    missing = [lines.select(key).distinct().join(heads.select(key), key, "left_anti").select(F.lit(kind).alias("source_type"), F.col(key).alias("source_id"))
+               for kind, lines, heads, key in ((SALES, sales_items, sales, "transaction_id"), (ORDERS, order_items, orders, "work_order_id"))]
+    return missing[0].union(missing[1])
+
+
+def lines_without_source(sales_items: DataFrame, order_items: DataFrame, missing: DataFrame) -> DataFrame:
+    """The lines of the ``missing`` sales and work orders, unchanged; ``source_type`` tells which table they are from.
+
+    ``missing`` is best a stored table: if its size shows that it is small, lines are not shuffled to find its rows.
+    """
+    small = is_small(missing)
+
+    def strays(kind: str, lines: DataFrame, line: str, key: str) -> DataFrame:
+        sources = maybe_broadcast(missing.where(F.col("source_type") == kind).select("source_id"), small)
+        found = lines.join(sources, F.col(key).eqNullSafe(F.col("source_id")), "left_semi")
+        return distinct_by_key(found, line).select(F.lit(kind).alias("source_type"), *lines.columns)
+
+    return strays(SALES, sales_items, "sales_item_id", "transaction_id").unionByName(
+        strays(ORDERS, order_items, "wo_item_id", "work_order_id"), allowMissingColumns=True)
 
 
 REVENUE_LINES_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from motorlake.plans import accounts, loads, storage_jobs
+from motorlake.plans import accounts, loads, mart, storage_jobs
 
 D = dt.date
 
@@ -61,3 +61,53 @@ def test_newcomers_who_return(spark):
     orders = spark.createDataFrame([(1, D(2023, 12, 31)), (1, D(2024, 2, 1)), (2, D(2023, 12, 1)), (0, D(2023, 1, 1))], "customer_id long, data_przyjecia date")
     sales = spark.createDataFrame([(1, dt.datetime(2024, 2, 29, 23)), (3, dt.datetime(2024, 2, 1))], "customer_id long, data_transakcji timestamp")
     assert sorted(map(tuple, accounts.retention_cohorts(orders, sales).collect())) == [(D(2023, 12, 1), 0, 2, 1.0), (D(2023, 12, 1), 2, 1, 0.5), (D(2024, 2, 1), 0, 1, 1.0)]
+
+
+def _stored(spark, folder, **tables):
+    """The tables as files, whose sizes Spark knows, unlike those of rows given in code."""
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+
+
+def _revenue_tables(spark):
+    amounts = "ilosc long, wartosc_netto double, wartosc_brutto double"
+    sold, ordered = (1, 1, 5, 2, 10.0, 12.3), (1, 1, "usluga", 5, 0, 1, 1.0, 1.23)
+    return {
+        "sales": spark.createDataFrame([(1, dt.datetime(2024, 2, 29, 23), 3, 0)] * 2, "transaction_id long, data_transakcji timestamp_ntz, location_id long, customer_id long"),
+        "sales_items": spark.createDataFrame([sold, sold, (2, 9, *sold[2:]), (2, 9, *sold[2:]), (3, None, *sold[2:])], f"sales_item_id long, transaction_id long, product_id long, {amounts}"),
+        "orders": spark.createDataFrame([(1, D(2023, 12, 31), 4, 8)], "work_order_id long, data_przyjecia date, location_id long, customer_id long"),
+        "order_items": spark.createDataFrame([ordered, (2, 1, "czesc", 0, 5, *ordered[5:]), (3, 9, *ordered[2:])],
+                                             f"wo_item_id long, work_order_id long, typ_pozycji string, service_id long, product_id long, {amounts}"),
+        "locations": spark.createDataFrame([(3, "Opole", "opolskie")], "location_id long, miasto string, wojewodztwo string"),
+        "customers": spark.createDataFrame([(8, "firma")], "customer_id long, typ_klienta string"),
+        "products": spark.createDataFrame([(5, "Filtr", "filtry")], "product_id long, nazwa string, kategoria string"),
+        "services": spark.createDataFrame([(5, "Wymiana oleju", "serwis")], "service_id long, nazwa string, kategoria string"),
+    }
+
+
+def test_revenue_lines_with_small_and_large_tables_of_names(spark, tmp_path):
+    large = _revenue_tables(spark)
+    expected = [("sales", 1, 1, D(2024, 2, 29), 2024, 2, 3, "Opole", "opolskie", 0, None, "Filtr", "filtry", 2, 10.0, 12.3),
+                ("work_order", 1, 1, D(2023, 12, 31), 2023, 12, 4, None, None, 8, "firma", "Wymiana oleju", "serwis", 1, 1.0, 1.23),
+                ("work_order", 2, 1, D(2023, 12, 31), 2023, 12, 4, None, None, 8, "firma", "Filtr", "filtry", 1, 1.0, 1.23)]
+    for tables in (large, _stored(spark, tmp_path, **large)):
+        assert sorted(map(tuple, mart.revenue_lines(**tables).collect())) == expected
+
+
+def test_revenue_lines_are_dealt_out_by_month_before_they_get_names(spark, tmp_path):
+    rows = mart.revenue_lines(**_stored(spark, tmp_path, **_revenue_tables(spark)))
+    above, moved = rows._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert above.count("Join LeftOuter") == 3
+    assert "Join Inner" in moved
+
+
+def test_lines_without_source_are_found_without_moving_all_lines(spark, tmp_path):
+    tables = {name: df for name, df in _revenue_tables(spark).items() if name in ("sales", "sales_items", "orders", "order_items")}
+    missing = mart.missing_sources(**tables)
+    assert sorted(map(tuple, missing.collect()), key=str) == [("sales", 9), ("sales", None), ("work_order", 9)]
+    for sources in (missing, _stored(spark, tmp_path, missing=missing)["missing"]):
+        strays = mart.lines_without_source(tables["sales_items"], tables["order_items"], sources)
+        found = [(r.source_type, r.sales_item_id, r.wo_item_id, r.transaction_id, r.work_order_id, r.wartosc_brutto) for r in strays.collect()]
+        assert sorted(found, key=str) == [("sales", 2, None, 9, None, 12.3), ("sales", 3, None, None, None, 12.3), ("work_order", None, 3, None, 9, 1.23)]
+    assert "SortMergeJoin" not in strays._jdf.queryExecution().executedPlan().toString()
