@@ -44,6 +44,12 @@ def test_rejected_rows_name_their_rule(spark):
     assert {r.regula: r["count"] for r in found} == {None: 1, "rok": 1, "konflikt_klucza": 2, "klucz_null": 1}
 
 
+def test_a_task_that_validates_holds_its_rows_once(spark):
+    checked = loads.validate(spark.createDataFrame([], loads.SCHEMAS["fact_payments"]), "fact_payments")
+    keyed = checked._jdf.queryExecution().executedPlan().toString().split("HashAggregate")[0]  # rows without a key come after
+    assert (keyed.count("Window ["), keyed.count("Sort [")) == (2, 1)
+
+
 def test_orders_billed_twice_and_never(spark):
     orders = spark.createDataFrame([(1,), (1,), (2,)], "work_order_id long")
     sales = spark.createDataFrame([(1,)], "transaction_id long")
