repeated_text: shuffle texts once and compare every passage in one shuffle

Symptom: removing repeated text moved almost nine times its input through shuffles.
Evidence: on 0.51 GB of documents it wrote and read 4477 MB of shuffle data. Texts were shuffled twice, all blocks a second time to find those that were hit, and all passages twice, with their positions.
Fix: the lookup already names the first document of a block, so blocks are not read again. A passage goes through one shuffle, as a hash and its document, once for each text. Both joins with the texts use the same shuffled texts.
Effect: at 0.6 GB of input CPU 968 -> 807 s, shuffle 5.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.11 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 8159 -> 6524 s, shuffle 57.58 -> 35.50 GB, spill 15.45 -> 0.79 GB, read 42.08 -> 21.37 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 1141 -> 503 MB; with hot keys, at 0.6 GB of input CPU 577 -> 568 s, shuffle 1.81 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.65 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 101 -> 134 MB.

@@ -13,7 +13,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.llm.groups import store
@@ -43,28 +43,32 @@ def word_runs(texts: DataFrame, n: int, step: int) -> DataFrame:
     return texts.select("doc", "text").mapInArrow(run, "words long, doc long")
 
 
-def windows_around(texts: DataFrame, block: int, window: int) -> DataFrame:
-    """(words, doc, version, at): every window that covers one of the blocks whose hashes are in ``anchors``.
+def _windows(runs: np.ndarray, block: int, window: int) -> np.ndarray:
+    """Hashes of the ``window`` words from each word on: those of the first and the last ``block`` words, which together cover them."""
+    n = max(0, len(runs) - window + block)
+    return mix(mix(runs[:n].view(np.uint64)) + runs[len(runs) - n:].view(np.uint64)).view(np.int64)
 
-    ``words`` combines the hashes of the first and the last ``block`` words, which together cover the window.
-    """
+
+def windows_around(texts: DataFrame, block: int, window: int) -> DataFrame:
+    """(words, doc): a hash of every different window of a text that covers one of the blocks whose hashes are in ``anchors``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[np.ndarray, ...]]:
             for batch in batches:
-                for key, version, text, anchors in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
+                for key, text, anchors in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                    if not anchors.is_valid:
+                        continue
                     found = _runs(text, block)
                     before = np.concatenate([[0], np.cumsum(np.isin(found & ANCHOR_BITS, anchors.values.to_numpy()))])
                     inside = window - block + 1  # blocks in a window
-                    at = np.flatnonzero(before[inside:] > before[:-inside])
-                    words = mix(mix(found[at].view(np.uint64)) + found[at + inside - 1].view(np.uint64)).view(np.int64)
-                    yield words, np.full(len(at), key), np.full(len(at), version), at.astype(np.int32)
-        return record_batches(rows(), ["words", "doc", "version", "at"])
+                    words = np.unique(_windows(found, block, window)[before[inside:] > before[:-inside]])
+                    yield words, np.full(len(words), key)
+        return record_batches(rows(), ["words", "doc"])
 
-    return texts.select("doc", "version", "text", "anchors").mapInArrow(run, "words long, doc long, version long, at int")
+    return texts.select("doc", "text", "anchors").mapInArrow(run, "words long, doc long")
 
 
-def _without_repeats(texts: DataFrame, window: int) -> DataFrame:
-    """(doc, n_words, n_removed, kept): texts without the words of the windows that start at ``repeats``."""
+def _without_repeats(texts: DataFrame, block: int, window: int) -> DataFrame:
+    """(doc, n_words, n_removed, kept): texts without the words of the windows whose hashes are in ``repeats``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, gone, kept = [], [], []
@@ -72,7 +76,7 @@ def _without_repeats(texts: DataFrame, window: int) -> DataFrame:
                 words = text.as_py().split()
                 sizes.append(len(words))
                 if repeats.is_valid:
-                    starts = repeats.values.to_numpy()
+                    starts = np.flatnonzero(np.isin(_windows(_runs(text, block), block, window), repeats.values.to_numpy()))
                     covered = np.zeros(len(words) + 1, np.int32)
                     np.add.at(covered, starts, 1)
                     np.add.at(covered, starts + window, -1)
@@ -96,17 +100,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     """
     block = (window + 1) // 2
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    blocks = store(word_runs(texts, block, block), "blocks")
-    index = store(blocks.groupBy("words").agg(F.min("doc").alias("first")), "block-index")
-    hits = store(word_runs(texts, block, 1).join(index.hint("shuffle_hash"), "words").filter("doc > first").select("words", "doc"), "hits")
-    # The earlier documents must show their windows too, around the blocks that were hit.
-    hit = blocks.join(hits.select("words").distinct(), "words", "left_semi")
-    anchors = hits.union(hit).groupBy("doc").agg(F.collect_set("words").alias("anchors"))
-
-    versions = texts.withColumn("version", F.xxhash64("text"))
-    windows = store(windows_around(versions.join(anchors, "doc"), block, window), "windows")
-    shared = store(windows.groupBy("words").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last").drop("last"), "shared")
-    repeats = store(windows.join(shared.hint("shuffle_hash"), "words").filter("doc > first").select("doc", "version", "at"), "repeats")
-    repeats = repeats.groupBy("doc", "version").agg(F.collect_list("at").alias("repeats"))
-    left = _without_repeats(versions.join(repeats, ["doc", "version"], "left"), window)
+    index = store(word_runs(texts, block, block).groupBy("words").agg(F.min("doc").alias("first")), "block-index")
+    hits = store(word_runs(texts, block, 1).join(index.hint("shuffle_hash"), "words").filter("doc > first"), "hits")
+    # The first document with a block must show its windows too; all later ones with that block have hit it themselves.
+    anchors = hits.select("words", "doc").union(hits.select("words", "first").distinct()).groupBy("doc").agg(F.collect_set("words").alias("anchors"))
+
+    # Both joins keep every text, so that texts are dealt out by document once for the two.
+    windows = windows_around(texts.join(anchors, "doc", "left"), block, window)
+    repeated = windows.withColumn("first", F.min("doc").over(Window.partitionBy("words"))).filter("doc > first")
+    repeats = repeated.groupBy("doc").agg(F.collect_list("words").alias("repeats"))
+    left = _without_repeats(texts.join(repeats, "doc", "left"), block, window)
     return left.select(F.col("doc").alias(key), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))

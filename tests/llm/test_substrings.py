@@ -42,3 +42,21 @@ def test_words_of_earlier_documents_go(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], COLUMNS)).isEmpty()
+
+
+def test_rows_without_a_key_keep_their_words(spark):
+    text = " ".join(map(str, range(30)))
+    left = remove_repeats(spark.createDataFrame([(1, text, 1, "x"), (None, text, 1, "x"), (2, text, 1, "x"), (None, None, 1, "x")], COLUMNS))
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in left.collect()) == [(0, 0, 0), (0, 30, 0), (1, 30, 0), (2, 30, 30)]
+
+
+def test_texts_are_shuffled_once(spark):
+    table = spark.createDataFrame([(d, t, 1, "x") for d, t in _made_up_rows()], COLUMNS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables that are too large to broadcast
+    try:
+        left = remove_repeats(table)
+        left.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ReusedExchange" in left._jdf.queryExecution().executedPlan().toString()
