resume_warehouse_build: write generated tables without a shuffle

Symptom: completing a build shuffled every generated row before it was written.
Evidence: tables without partitions were rebalanced, only to size their files, although the generators already split rows evenly by rows_per_partition. This was about a third of all shuffled data.
Fix: each task writes the rows that it has generated. Dated tables are still dealt out by month.
Effect: at 1 GB of input CPU 894 -> 843 s, shuffle 5.79 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3418 -> 2894 s, shuffle 35.01 -> 23.61 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 966 -> 870 s, shuffle 5.79 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -155,7 +155,7 @@ def complete_table(spark: SparkSession, root: str, table: str, expected: DataFra
         same = _fingerprint(expected, table).join(_fingerprint(stored, table), ["__n", "__sum"], "left_semi").count()
         if same == 1:
             return stored.count(), False
-    write_parquet(expected, path)
+    write_parquet(expected, path, rebalance=False)  # generators split their rows by ``cfg.rows_per_partition``
     return read_table(spark, path, table).count(), True
 
 

@@ -26,9 +26,12 @@ CSV_OPTIONS = {
 SUPPORTED_FORMATS = ("parquet", "csv")
 
 
-def write_parquet(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
-    """Unpartitioned Parquet, replacing the folder; adaptive execution sizes the output files."""
-    w = df.hint("rebalance").write.mode("overwrite")
+def write_parquet(df: DataFrame, path: str, max_records_per_file: int | None = None, rebalance: bool = True) -> None:
+    """Unpartitioned Parquet, replacing the folder; adaptive execution sizes the output files.
+
+    Without ``rebalance`` rows are not shuffled: every task writes its own, which suits rows that come evenly split.
+    """
+    w = (df.hint("rebalance") if rebalance else df).write.mode("overwrite")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     w.parquet(path)

@@ -185,6 +185,14 @@ def test_resume_completes_an_interrupted_build(spark, sf001):
     assert {r.tabela: r.wiersze for r in rerun} == {k: v[0] for k, v in status.items()}
 
 
+def test_generated_rows_are_stored_as_they_are_split(spark, sf0001):
+    t, root, cfg = TableSet(spark, sf0001), _tmp(), GenConfig(scale=0.01, rows_per_partition=1000)
+    cat = warehouse.Catalogues(t["dim_locations"], t["dim_services"], t["dim_products"])
+    warehouse.resume_build(spark, root, cfg, cat, ("fact_loyalty_program",))
+    files = spark.read.parquet(f"{root}/fact_loyalty_program").groupBy(F.input_file_name()).agg(F.min("loyalty_id"), F.count("*"))
+    assert sorted(r[1:] for r in files.collect()) == [(first, 1000) for first in range(1, 5000, 1000)]
+
+
 def test_csv_build_round_trips_and_rejects_unknown_formats(spark, sf0001):
     t = TableSet(spark, sf0001)
     cat = warehouse.Catalogues(t["dim_locations"], t["dim_services"], t["dim_products"])
