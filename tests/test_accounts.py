@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from motorlake.plans import accounts, loads, mart, storage_jobs
+from motorlake.sources.readers import TableSet
 
 D = dt.date
 
@@ -50,6 +51,18 @@ def test_a_task_that_validates_holds_its_rows_once(spark):
     assert (keyed.count("Window ["), keyed.count("Sort [")) == (2, 1)
 
 
+def test_validation_reads_a_table_once(spark, sf0001):
+    checked = loads.validate(TableSet(spark, sf0001)["fact_payments"], "fact_payments")
+    assert checked._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_rows_without_a_key_are_rejected_once_each(spark):
+    rows = [(None, 1, 1, "a", 5), (None, 1, 1, "a", 5), (None, 1, 1, "b", 5), (None,) * 5, (None,) * 5, (1, 1, 1, "a", 5)]
+    df = spark.createDataFrame(rows, "feedback_id long, customer_id long, location_id long, komentarz string, ocena int")
+    found = loads.validate(df, "fact_customer_feedback").select("regula", "customer_id", "komentarz").collect()
+    assert sorted(map(tuple, found), key=repr) == [("klucz_null", 1, "a"), ("klucz_null", 1, "b"), ("klucz_null", None, None), (None, 1, "a")]
+
+
 def test_orders_billed_twice_and_never(spark):
     orders = spark.createDataFrame([(1,), (1,), (2,)], "work_order_id long")
     sales = spark.createDataFrame([(1,)], "transaction_id long")
